@@ -49,9 +49,14 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open Parquet files with the schema of table ``name``, which spares reading one to find it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one table. Its schema is declared, so opening reads no file."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Open one table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
