@@ -77,13 +77,20 @@ def sharp_manoeuvres(moving: DataFrame, tracks: Sequencer) -> DataFrame:
         .orderBy(F.unix_seconds("ts"))
         .rangeBetween(-MANOEUVRE_SECONDS, 0)
     )
-    widest = "array_max(transform(recent, r -> least(abs(r.cog - cog), 360 - abs(r.cog - cog))))"
+    recent = {
+        "slowed": F.max("sog").over(lately) - F.col("sog"),
+        "courses": F.collect_list("cog").over(lately),
+    }
+    # Unless the courses straddle north, the widest turn is to the least or the greatest of them.
+    widest = """if(array_max(courses) - array_min(courses) <= 180,
+        greatest(array_max(courses) - cog, cog - array_min(courses)),
+        array_max(transform(courses, other -> least(abs(other - cog), 360 - abs(other - cog)))))"""
     return (
         per_second.withColumn("day_no", days)
-        .withColumn("recent", F.collect_list(F.struct("sog", "cog")).over(lately))
+        .withColumns(recent)
         .where(clock.period_no("ts", clock.DAY) == F.col("day_no"))
         # A generator keeps the filter below from repeating the work on the arrays.
-        .selectExpr("*", f"stack(1, array_max(recent.sog) - sog, {widest}) AS (slowed, turned)")
+        .selectExpr("*", f"stack(1, {widest}) AS turned")
         .select(
             "fix_id",
             "mmsi",

@@ -20,14 +20,6 @@ def first_names(fixes: DataFrame) -> DataFrame:
     )
 
 
-def with_pair_names(events: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``name_a`` and ``name_b``; null for a vessel without a name."""
-    for side in "ab":
-        of_side = names.selectExpr(f"mmsi AS mmsi_{side}", f"vessel_name AS name_{side}")
-        events = events.join(of_side, f"mmsi_{side}", "left")
-    return events
-
-
 def with_labels(vessels: DataFrame, names: DataFrame) -> DataFrame:
     """Add the map ``label`` of each row's ``mmsi``."""
     label = F.expr(f"concat(coalesce(vessel_name, '{UNKNOWN_NAME}'), ' (MMSI ', mmsi, ')')")

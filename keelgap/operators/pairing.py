@@ -104,9 +104,10 @@ def join_tiles(tiled: DataFrame, condition: str, same: Sequence[str] = ()) -> Da
     tests = ["mmsi_a < mmsi_b", "_towards_a + _towards_b = 0"]
     if LATER_AXES in names:
         tests.append(f"{LATER_AXES}_a & {LATER_AXES}_b = 0")
-    tests += [f"{name}_a = {name}_b" for name in same]
+    tests += [sql(condition), *(f"{name}_a = {name}_b" for name in same)]
     # A sort-merge join spills instead of failing, and keeps the tiles spread over the tasks.
-    pairs = first.join(second.hint("merge"), "_tile").where(" AND ".join([*tests, sql(condition)]))
+    # IS TRUE keeps Spark from inferring null checks, which would compute each column twice.
+    pairs = first.join(second.hint("merge"), "_tile").where(f"({' AND '.join(tests)}) IS TRUE")
     suffixed = [name for name in names if name not in same and not name.startswith("_")]
     return pairs.selectExpr(
         *(f"{name}_a AS {name}" for name in same),

@@ -24,7 +24,7 @@ SLICE_ROWS_SETTING = "spark.keelgap.sliceRows"
 # Bounds what is collected (the cuts) and what is broadcast (one row per slice).
 MAX_CUTS = 1 << 15
 
-# An input of this size is less than a second's work for one task, however skewed it is.
+# A series of this length is a second or two of work for one task, less than cutting it costs.
 _NEVER_CUT_ROWS = 500_000
 _MIN_SLICE_ROWS = 100_000
 _MAX_SLICE_ROWS = 2_000_000
@@ -58,10 +58,10 @@ class Sequencer:
         """Find the keys that are too long for one task. Without a key, all rows are one series."""
         whole = cls((key,) if key else (), tuple(order))
         total = rows.count()
-        slice_rows = _slice_rows(rows.sparkSession, total)
-        if total <= slice_rows:
+        slice_rows, whole_rows = _limits(rows.sparkSession, total)
+        if total <= whole_rows:
             return whole
-        return replace(whole, cuts=_place_cuts(rows, whole.keys, whole.order, slice_rows))
+        return replace(whole, cuts=_place_cuts(rows, whole, slice_rows, whole_rows))
 
     def within(self, *keys: str) -> Sequencer:
         """The same cuts, with every series further divided by ``keys``."""
@@ -171,32 +171,32 @@ def arrival_order(fixes: DataFrame) -> Sequencer:
     return Sequencer.measure(fixes, "mmsi", ("fix_id",))
 
 
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    """Slices are a fraction of a shuffle partition, so hashing them fills partitions evenly."""
+def _limits(spark: SparkSession, total: int) -> tuple[int, int]:
+    """The rows of a slice, and the most rows of a series that is left whole."""
+    fewest = total // MAX_CUTS + 1
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
     if fixed:
-        wanted = int(fixed)
-    elif total <= _NEVER_CUT_ROWS:
-        wanted = total
-    else:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        even_share = total // (partitions * _SLICES_PER_PARTITION)
-        wanted = min(max(even_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    return max(wanted, total // MAX_CUTS + 1)
-
-
-def _place_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int
-) -> Cuts | None:
-    """Cut each key about every ``slice_rows`` rows; None if no key is that long."""
+        return (max(int(fixed), fewest),) * 2
+    # Slices are a fraction of a shuffle partition, so that hashing them fills partitions evenly.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even_share = total // (partitions * _SLICES_PER_PARTITION)
+    slice_rows = max(min(even_share, _MAX_SLICE_ROWS), _MIN_SLICE_ROWS, fewest)
+    return slice_rows, max(slice_rows, _NEVER_CUT_ROWS)
+
+
+def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows: int) -> Cuts | None:
+    """Cut each key of over ``whole_rows`` about every ``slice_rows``; None if there is none."""
+    keys, order = whole.keys, whole.order
     every = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, *order).sample(every / slice_rows, seed=1)
+    fraction = every / slice_rows
+    sample = rows.select(*keys, *order).sample(fraction, seed=1)
     for key in keys:
         sample = sample.where(f"{key} IS NOT NULL")
-    place = F.struct(*keys, *order)
+    place, per_key = F.struct(*keys, *order), Window.partitionBy(*keys)
     found = (
-        sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"_nth % {every} = 0")
+        sample.withColumn("_nth", F.row_number().over(per_key.orderBy(*order)))
+        .withColumn("_of", F.count("*").over(per_key))
+        .where(f"_nth % {every} = 0 AND _of > {int(whole_rows * fraction)}")
         .agg(
             F.count("*").alias("n_cuts"),
             F.to_json(F.collect_list(place), {"timeZone": "UTC"}).alias("places"),

@@ -14,7 +14,7 @@ from keelgap.operators.history import with_history
 from keelgap.operators.pairing import close_pairs
 from keelgap.operators.sequencing import Sequencer, track_order
 from keelgap.settings import DEFAULTS, Settings
-from keelgap.storage.workspace import materialise
+from keelgap.storage.workspace import materialise, small_table
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,18 @@ class Detection:
         in_areas = in_watch_areas(cleaning.valid(fixes), areas)
         return cls(cleaning.remove_jumps(in_areas, tracks, settings), tracks, settings)
 
-    def keeping_cleaned(self) -> "Detection":
-        """The same search over a stored copy of the cleaned fixes, whose number is logged."""
-        kept = materialise(self.cleaned, "cleaned")
-        log.info("%d fixes are left after cleaning", kept.count())
-        return Detection(kept, self.tracks, self.settings)
+    @classmethod
+    def keeping(cls, cleaned: DataFrame, settings: Settings = DEFAULTS) -> "Detection":
+        """Search a stored copy of cleaned fixes, and log their number."""
+        stored = materialise(cleaned, "cleaned")
+        kept = cls(stored, track_order(stored), settings)
+        log.info("%d fixes are left after cleaning", kept.n_cleaned)
+        return kept
+
+    @cached_property
+    def n_cleaned(self) -> int:
+        """The number of cleaned fixes."""
+        return self.cleaned.count()
 
     @cached_property
     def moving(self) -> DataFrame:
@@ -101,9 +108,11 @@ class Detection:
 
         Only the fixes of the few vessels concerned are read for their names.
         """
-        leaders = ranking.top(self.events().select(*PAIR, *EVENT_VALUES), self.settings.top_n)
-        found = leaders.toArrow()
-        vessels = sorted({mmsi for side in PAIR for mmsi in found[side].to_pylist()})
-        names = naming.first_names(self.cleaned.where(F.col("mmsi").isin(vessels)))
-        events = leaders.sparkSession.createDataFrame(found, leaders.schema)
-        return naming.with_pair_names(events, F.broadcast(names)).select(*TOP_EVENT_COLUMNS)
+        events = self.events().select(*PAIR, *EVENT_VALUES)
+        leaders = ranking.top(events, self.settings.top_n)
+        found = leaders.toArrow().to_pylist()
+        vessels = sorted({event[side] for event in found for side in PAIR})
+        names = dict(naming.first_names(self.cleaned.where(F.col("mmsi").isin(vessels))).collect())
+        named = [(*event.values(), *(names.get(event[side]) for side in PAIR)) for event in found]
+        schema = f"{leaders.schema.toDDL()}, name_a string, name_b string"
+        return small_table(events.sparkSession, named, schema).select(*TOP_EVENT_COLUMNS)

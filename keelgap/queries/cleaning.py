@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelgap.functions import rules
 from keelgap.operators import cleaning, quality
 from keelgap.operators.sequencing import track_order
+from keelgap.plans.detection import Detection
 from keelgap.queries.inputs import standard_search, valid_fixes, valid_tracks
 from keelgap.sources.tables import FIX_COLUMNS, read_fixes
 
@@ -58,7 +59,7 @@ def remove_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid fixes of the searched month and area without jumps, stored and counted."""
-    return standard_search(spark, data_dir).keeping_cleaned().cleaned.select(*_CLEANED)
+    return Detection.keeping(standard_search(spark, data_dir).cleaned.select(*_CLEANED)).cleaned
 
 
 def drop_service(spark: SparkSession, data_dir: str) -> DataFrame:

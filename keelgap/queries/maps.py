@@ -1,4 +1,8 @@
-"""Queries for maps: tracks around events, and traffic on a grid."""
+"""Queries for maps: tracks around events, and traffic on a grid.
+
+Layers that grow with the data are written as tables; ``sinks.map_layers`` turns any part of
+them into GeoJSON.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +13,9 @@ from keelgap.operators.contacts import PAIR
 from keelgap.operators.incidents import incident_vessels
 from keelgap.plans.detection import Detection
 from keelgap.queries.inputs import standard_search, valid_fixes
-from keelgap.sinks import map_layers
 from keelgap.sources.tables import read_table
-from keelgap.storage.workspace import materialise, new_folder
+from keelgap.storage.versioned import publish
+from keelgap.storage.workspace import new_folder
 
 _POINT = ("fix_id", "mmsi", "label", "ts", "offset_sec", "lat", "lon", "sog", "cog", "speed_band")
 _TRACK = (*PAIR, "mmsi")
@@ -37,9 +41,8 @@ def event_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = standard_search(spark, data_dir).cleaned
     vessels = incident_vessels(read_table(spark, data_dir, "incidents"))
     around = tracks.track_points(vessels, cleaned, naming.first_names(cleaned))
-    points = materialise(around.select("incident_id", *_POINT), "points")
-    map_layers.write(new_folder(spark, "incident_tracks"), points=map_layers.points(points))
-    return points
+    folder = new_folder(spark, "incident_tracks")
+    return publish(around.select("incident_id", *_POINT), f"{folder}/points")
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +56,9 @@ def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' tracks around every detected encounter, written as lines and start markers."""
     fixes = _encounter_fixes(standard_search(spark, data_dir))
-    lines = materialise(tracks.track_lines(fixes, _TRACK), "lines")
-    map_layers.write(
-        new_folder(spark, "encounter_tracks"),
-        lines=map_layers.lines(lines),
-        starts=map_layers.start_markers(lines),
-    )
+    folder = new_folder(spark, "encounter_tracks")
+    lines = publish(tracks.track_lines(fixes, _TRACK), f"{folder}/lines")
+    publish(lines.select(*_TRACK, "start_ts", "start_lat", "start_lon"), f"{folder}/starts")
     return lines
 
 

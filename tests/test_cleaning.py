@@ -86,7 +86,8 @@ def test_service_craft_are_known_by_any_part_of_their_name(spark):
 
 
 def test_keeping_the_cleaned_fixes_reports_their_number(spark, caplog):
+    search = Detection.over(frame(spark, numbered(fix(1, 0), fix(2, 0), fix(0, 0))))
     with caplog.at_level("INFO", "keelgap"):
-        kept = Detection.over(frame(spark, numbered(fix(1, 0), fix(2, 0), fix(0, 0)))).keeping_cleaned()
+        kept = Detection.keeping(search.cleaned)
     assert "2 fixes are left after cleaning" in caplog.text
     assert kept.events().count() == 1
