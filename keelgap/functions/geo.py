@@ -26,7 +26,8 @@ def distance_m(lat1: Operand, lon1: Operand, lat2: Operand, lon2: Operand) -> Co
 def _great_circle_km(*positions: Operand) -> str:
     lat1, lon1, lat2, lon2 = map(sql, positions)
     north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    shrink = f"cos(radians({lat1})) * cos(radians({lat2}))"
+    east = f"{shrink} * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     # Between antipodes rounding can push the root past 1, where asin is NaN.
     return f"{sql(2 * EARTH_RADIUS_KM)} * nanvl(asin(sqrt({north} + {east})), pi() / 2)"
 

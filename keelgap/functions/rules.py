@@ -84,19 +84,17 @@ def is_still(settings: Settings = DEFAULTS) -> Column:
     return F.expr(f"sog < {sql(settings.min_knots)}")
 
 
-def credible_speed(settings: Settings = DEFAULTS) -> Column:
-    """The reported speed, or null if no ship could make it, as with the marker 102.3."""
-    return F.expr(f"if(sog >= 0 AND sog <= {sql(settings.max_knots)}, sog, NULL)")
-
-
 def has_course(cog: str = "cog") -> Column:
     """The course is a direction, and not the 'not available' marker 360; null if it is null."""
     return F.expr(f"{cog} >= 0 AND {cog} < 360")
 
 
-def credible_course() -> Column:
-    """The reported course, or null if it is no direction."""
-    return F.when(has_course(), F.col("cog"))
+def credible_motion(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """``sog`` and ``cog`` with null for what no ship can report, such as the markers 102.3, 360."""
+    return {
+        "sog": F.expr(f"if(sog >= 0 AND sog <= {sql(settings.max_knots)}, sog, NULL)"),
+        "cog": F.when(has_course(), F.col("cog")),
+    }
 
 
 def is_service_craft(settings: Settings = DEFAULTS) -> Column:
@@ -113,7 +111,8 @@ def trimmed(text: str) -> Column:
 def speed_band() -> Column:
     """The map colour of the fix's speed."""
     bands = " ".join(f"WHEN sog <= {sql(top)} THEN '{name}'" for name, top in SPEED_COLOURS.items())
-    return F.expr(f"CASE WHEN sog IS NULL THEN '{NO_SPEED_COLOUR}' {bands} ELSE '{FAST_COLOUR}' END")
+    unknown = f"WHEN sog IS NULL THEN '{NO_SPEED_COLOUR}'"
+    return F.expr(f"CASE {unknown} {bands} ELSE '{FAST_COLOUR}' END")
 
 
 def map_cell(

@@ -71,7 +71,8 @@ def learn_forecast(moving: DataFrame, first_test_day: date = FIRST_TEST_DAY) ->
         cases.where(F.col("ts") >= split)
         .join(model, list(_CONTEXT), "left")
         .fillna(0.0, ["ahead", "aside"])
-        .withColumns({"pred_lat": pred_lat, "pred_lon": pred_lon, "held_lat": held_lat, "held_lon": held_lon})
+        .withColumns({"pred_lat": pred_lat, "pred_lon": pred_lon})
+        .withColumns({"held_lat": held_lat, "held_lon": held_lon})
     )
     errors = (
         F.avg(geo.distance_m(f"{kind}_lat", f"{kind}_lon", "true_lat", "true_lon")).alias(name)

@@ -86,4 +86,5 @@ def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
 def _outliers(assigned: DataFrame) -> list[Centre]:
     """The farthest point of each centre that has one off it, the farthest of them first."""
     farthest = assigned.where("sq_error > 0").groupBy("nth").agg(F.max(F.struct("sq_error", *AXES)))
-    return [tuple(point[1:]) for point in sorted((row[1] for row in farthest.collect()), reverse=True)]
+    by_error = sorted((point for _, point in farthest.collect()), reverse=True)
+    return [tuple(point) for _, *point in by_error]

@@ -46,7 +46,7 @@ _FEATURES = {
 
 def movement_features(valid: DataFrame, tracks: Sequencer) -> DataFrame:
     """Per vessel: its speeds, steadiness, waters and hours; -1 where there is nothing to go by."""
-    credible = valid.withColumns({"sog": rules.credible_speed(), "cog": rules.credible_course()})
+    credible = valid.withColumns(rules.credible_motion())
     return (
         tracks.with_neighbours(credible, previous=("ts", "sog", "cog"))
         .withColumns(

@@ -55,19 +55,23 @@ def learn_verdicts(
 
 def incident_features(incidents: DataFrame, valid: DataFrame) -> DataFrame:
     """Per incident: how near its vessels came, and whether they slowed, turned or fell silent."""
+    firsts = (F.expr(f"min_by({name}, fix_id) AS {name}") for name in ("lat", "lon", "sog", "cog"))
     around = materialise(
         fixes_around(incident_vessels(incidents), valid, -_WINDOW, _WINDOW)
-        .withColumns({"sog": rules.credible_speed(), "cog": rules.credible_course()})
+        .withColumns(rules.credible_motion())
         .groupBy("incident_id", "mmsi", "ts", "offset_sec")
-        .agg(*(F.expr(f"min_by({name}, fix_id) AS {name}") for name in ("lat", "lon", "sog", "cog"))),
+        .agg(*firsts),
         "incident_fixes",
     )
     nearest = (
-        close_pairs(around.select("incident_id", "mmsi", "ts", "lat", "lon"), _MEETING, ["incident_id"])
+        close_pairs(around.drop("offset_sec", "sog", "cog"), _MEETING, same=["incident_id"])
         .groupBy("incident_id")
         .agg(F.expr("min(dist_m) AS min_dist_m"))
     )
-    features = (f"round(coalesce(double({name}), {unheard}D), 3) AS {name}" for name, unheard in _FEATURES.items())
+    features = (
+        f"round(coalesce(double({name}), {unheard}D), 3) AS {name}"
+        for name, unheard in _FEATURES.items()
+    )
     return (
         incidents.join(_reactions(around), "incident_id", "left")
         .join(nearest, "incident_id", "left")
@@ -78,10 +82,12 @@ def incident_features(incidents: DataFrame, valid: DataFrame) -> DataFrame:
 def _reactions(around: DataFrame) -> DataFrame:
     phases = []
     for phase, test in (("before", _BEFORE), ("after", _AFTER)):
-        east, north = (f"sum({part}(radians(cog))) FILTER (WHERE {test})" for part in ("sin", "cos"))
+        # Sums of whole numbers do not depend on the order of the rows.
+        east = f"sum(rint(sin(radians(cog)) * 1000)) FILTER (WHERE {test})"
+        north = f"sum(rint(cos(radians(cog)) * 1000)) FILTER (WHERE {test})"
         phases += [
             F.expr(f"any({test}) AS heard_{phase}"),
-            F.expr(f"avg(sog) FILTER (WHERE {test}) AS sog_{phase}"),
+            F.expr(f"avg(rint(sog * 10)) FILTER (WHERE {test}) / 10 AS sog_{phase}"),
             F.expr(f"degrees(atan2({east}, {north})) AS cog_{phase}"),
         ]
     return (
@@ -117,7 +123,7 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
         .selectExpr(
             "sum(collisions) AS n_collisions",
             "sum(others) AS n_others",
-            "try_divide(sum(collisions * beaten), double(sum(collisions)) * sum(others)) AS roc_auc",
+            "try_divide(sum(collisions * beaten), 1D * sum(collisions) * sum(others)) AS roc_auc",
         )
         .first()
         .asDict()

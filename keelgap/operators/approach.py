@@ -89,8 +89,8 @@ def _place_legs(legs: DataFrame, within_m: float) -> DataFrame:
     understated = "radians(abs(lat_rate) * (t1 - t0)) / greatest(cos(radians(lat0)), 0.01D)"
     ends["margin"] = F.expr(f"{sql(within_m)} * (0.5D + {understated}) + 1")
     extents = [
-        grid.Extent(f"least({a}_0, {a}_1) - margin", f"greatest({a}_0, {a}_1) + margin", _LEG_CELL_M)
-        for a in "xyz"
+        grid.Extent(f"least({both}) - margin", f"greatest({both}) + margin", _LEG_CELL_M)
+        for both in ("x_0, x_1", "y_0, y_1", "z_0, z_1")
     ]
     extents.append(grid.Extent("t_0", "t_1", _LEG_CELL_SECONDS))
     placed = grid.cover(pieces.withColumns(ends), extents)

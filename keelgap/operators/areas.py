@@ -33,8 +33,9 @@ def _with_circles(valid: DataFrame, areas: DataFrame) -> DataFrame:
         cells = F.broadcast(cells)
 
     position = geo.cartesian()
-    placed = valid.withColumns(position).withColumn(grid.CELL, grid.cell_of(list(position), extents))
-    return placed.drop(*position).join(cells, grid.CELL).where(_inside()).drop(grid.CELL)
+    home = grid.cell_of(list(position), extents)
+    placed = valid.withColumns(position).withColumn(grid.CELL, home).drop(*position)
+    return placed.join(cells, grid.CELL).where(_inside()).drop(grid.CELL)
 
 
 def _inside(prefix: str = "") -> Column:
@@ -48,8 +49,8 @@ def daily_traffic(valid: DataFrame, areas: DataFrame, settings: Settings = DEFAU
     """Per area and UTC day: fixes, vessels, vessels under way and the mean speed under way."""
     per_vessel = (
         in_watch_areas(valid, areas)
-        .withColumns({"day": clock.utc_day(), "sog": F.when(rules.is_under_way(settings), F.col("sog"))})
-        .groupBy("area_id", "day", "mmsi")
+        .withColumn("sog", F.when(rules.is_under_way(settings), F.col("sog")))
+        .groupBy("area_id", clock.utc_day().alias("day"), "mmsi")
         .agg(F.expr("count(*) AS n"), F.expr("count(sog) AS n_sog"), F.expr("sum(sog) AS sum_sog"))
     )
     return per_vessel.groupBy("area_id", "day").agg(
@@ -76,8 +77,8 @@ def harbour_passages(
     valid: DataFrame, areas: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each time a vessel lay still in one harbour and next in another, with the ``seconds``."""
-    always = F.expr("CAST(NULL AS date)")
-    harbours = areas.where("kind = 'harbour'").withColumns({"start_date": always, "end_date": always})
+    always_watched = dict.fromkeys(("start_date", "end_date"), F.expr("date(NULL)"))
+    harbours = areas.where("kind = 'harbour'").withColumns(always_watched)
     calls = (
         in_watch_areas(valid.where(rules.is_still(settings)), harbours)
         .groupBy("mmsi", "ts", "fix_id")

@@ -22,7 +22,9 @@ _BOXES_PER_DEGREE = 100
 _EPSILON = 1e-9
 
 
-def travelling_together(moving: DataFrame, min_similarity: float = 0.5, min_boxes: int = 3) -> DataFrame:
+def travelling_together(
+    moving: DataFrame, min_similarity: float = 0.5, min_boxes: int = 3
+) -> DataFrame:
     """Per UTC day, every pair whose traces have a Jaccard ``similarity`` of ``min_similarity``."""
     least = sql(min_similarity - _EPSILON)
     traces = materialise(
@@ -47,7 +49,10 @@ def travelling_together(moving: DataFrame, min_similarity: float = 0.5, min_boxe
 
 
 def _traces(moving: DataFrame) -> DataFrame:
-    """Per day and vessel: its number of boxes, and those it has ``shared``, the rarest first."""
+    """Per day and vessel: its number of boxes, and those it has ``shared``, the rarest first.
+
+    A trace is bounded by the boxes of one day in the search area, however many fixes made it.
+    """
     visits = (
         moving.withColumns(
             rules.world_cell(_BOXES_PER_DEGREE)
@@ -57,11 +62,9 @@ def _traces(moving: DataFrame) -> DataFrame:
         .distinct()
     )
     crowds = visits.groupBy("box").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
+    by_rarity = "sort_array(collect_list(if(crowd > 1, struct(crowd, box), NULL)))"
     return (
         visits.join(crowds, "box", "left")
         .groupBy("day", "mmsi")
-        .agg(
-            F.expr("count(*) AS n_boxes"),
-            F.expr("sort_array(collect_list(if(crowd > 1, struct(crowd, box), NULL))).box AS shared"),
-        )
+        .agg(F.expr("count(*) AS n_boxes"), F.expr(f"{by_rarity}.box AS shared"))
     )

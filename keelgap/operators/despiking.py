@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from keelgap.functions import clock, in_task
+from keelgap.functions import clock, geo, in_task
 from keelgap.operators import relay
 from keelgap.operators.batches import Arrays
 from keelgap.operators.lookups import VesselLookup
@@ -107,10 +107,15 @@ def _kept_fixes(t: np.ndarray, lat: np.ndarray, lon: np.ndarray, max_knots: floa
 def split_step(rows: Arrays, heads: State, max_knots: float) -> tuple[Arrays, State]:
     """Assign consecutive fixes of one vessel and day. The state is each track's latest fix."""
     heads, numbers = list(heads or []), []
+    # No step is shorter than its change of latitude, which rules most tracks out cheaply.
+    degrees_per_second = 1.001 * max_knots * geo.METRES_PER_SECOND_PER_KNOT / geo.METRES_PER_DEGREE
     for t, lat, lon in zip(*(rows[name].tolist() for name in _POINT)):
         for track, (head_t, head_lat, head_lon) in enumerate(heads):
+            elapsed = t - head_t or 1
+            if abs(lat - head_lat) > degrees_per_second * elapsed:
+                continue
             km = in_task.distance_km(head_lat, head_lon, lat, lon)
-            if in_task.knots(km, max(t - head_t, 1)) <= max_knots:
+            if in_task.knots(km, elapsed) <= max_knots:
                 heads[track] = [t, lat, lon]
                 numbers.append(track + 1)
                 break

@@ -28,7 +28,8 @@ _EACH_VESSEL = "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, partner)"
 def episodes(scored: DataFrame) -> DataFrame:
     """Each pair's separate meetings. A long one without any manoeuvre ``is_escort``."""
     extremes = [F.expr("min(dist_m) AS dist_m"), F.expr("max(danger_score) AS danger_score")]
-    per_piece = [F.expr("count(*) AS n"), F.expr("every(cog_points = 0 AND sog_points = 0) AS calm")]
+    calm = "cog_points = 0 AND sog_points = 0"
+    per_piece = [F.expr("count(*) AS n"), F.expr(f"every({calm}) AS calm")]
     per_episode = [F.expr("sum(n) AS n"), F.expr("every(calm) AS calm")]
     pieces = spans.pieces(scored, PAIR, "collision_ts", EPISODE_PAUSE, extremes + per_piece)
     return (
@@ -85,11 +86,8 @@ def risk_profiles(events: DataFrame, history: DataFrame) -> DataFrame:
             F.expr("min_by(partner, danger) AS worst_partner"),
         )
     )
-    return (
-        exposure.join(met, "mmsi", "left")
-        .fillna(0, ["n_partners"])
-        .selectExpr("*", f"try_divide(n_partners * {clock.HOUR}, underway_sec) AS partners_per_hour")
-    )
+    rate = f"try_divide(n_partners * {clock.HOUR}, underway_sec) AS partners_per_hour"
+    return exposure.join(met, "mmsi", "left").fillna(0, ["n_partners"]).selectExpr("*", rate)
 
 
 def by_ship_types(events: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -99,7 +97,8 @@ def by_ship_types(events: DataFrame, cleaned: DataFrame) -> DataFrame:
         events = events.join(types.toDF(f"mmsi_{side}", f"type_{side}"), f"mmsi_{side}", "left")
     return (
         events.fillna(naming.UNDEFINED_TYPE, ["type_a", "type_b"])
-        .groupBy(F.expr("least(type_a, type_b) AS type_1"), F.expr("greatest(type_a, type_b) AS type_2"))
+        .selectExpr("*", "least(type_a, type_b) AS type_1", "greatest(type_a, type_b) AS type_2")
+        .groupBy("type_1", "type_2")
         .agg(
             F.expr("count(*) AS n_pairs"),
             F.expr(f"count_if(dist_m <= {CLOSE_M}) AS n_close"),

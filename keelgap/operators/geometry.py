@@ -52,24 +52,12 @@ def with_clearance(events: DataFrame, register: DataFrame) -> DataFrame:
     )
     placed = events
     for side in "ab":
-        placed = placed.join(hulls.toDF(f"mmsi_{side}", f"hull_{side}"), f"mmsi_{side}", "left")
-    placed = placed.withColumns(
-        {f"{f}_{side}": F.expr(f"{f}(radians(cog_{side}))") for f in ("sin", "cos") for side in "ab"}
-    )
-    # From the middle of hull a to the middle of hull b; each lies off its antenna.
-    east, north = (
-        F.expr(" - ".join(f"({offset.format(s=side)})" for side in "ba"))
-        for offset in (
-            "hull_{s}.ahead * sin_{s} + hull_{s}.starboard * cos_{s}",
-            "hull_{s}.ahead * cos_{s} - hull_{s}.starboard * sin_{s}",
-        )
-    )
-    placed = placed.withColumns(
-        {
-            "east": geo.metres_east("lon_a", "lon_b", "collision_lat") + east,
-            "north": geo.metres_north("lat_a", "lat_b") + north,
-        }
-    )
+        sized = placed.join(hulls.toDF(f"mmsi_{side}", f"hull_{side}"), f"mmsi_{side}", "left")
+        placed = sized.withColumns(_heading(side))
+    # From the middle of hull a to the middle of hull b.
+    east = geo.metres_east("lon_a", "lon_b", "collision_lat") + F.expr("mid_east_b - mid_east_a")
+    north = geo.metres_north("lat_a", "lat_b") + F.expr("mid_north_b - mid_north_a")
+    placed = placed.withColumns({"east": east, "north": north})
     for own, other in ("ab", "ba"):
         placed = placed.withColumns(_seen_from(own, other)).withColumns(_gap(own, other))
 
@@ -79,6 +67,17 @@ def with_clearance(events: DataFrame, register: DataFrame) -> DataFrame:
     return placed.select(*events.columns, F.when(known, gap).alias("clearance_m"))
 
 
+def _heading(side: str) -> dict[str, Column]:
+    """The direction of a hull, and how far east and north of its antenna its middle lies."""
+    sin, cos, hull = f"sin(radians(cog_{side}))", f"cos(radians(cog_{side}))", f"hull_{side}"
+    return {
+        f"sin_{side}": F.expr(sin),
+        f"cos_{side}": F.expr(cos),
+        f"mid_east_{side}": F.expr(f"{hull}.ahead * {sin} + {hull}.starboard * {cos}"),
+        f"mid_north_{side}": F.expr(f"{hull}.ahead * {cos} - {hull}.starboard * {sin}"),
+    }
+
+
 def _seen_from(own: str, other: str) -> dict[str, Column]:
     """The other hull's middle and direction, along and across the own hull.
 

@@ -30,13 +30,8 @@ def telemetry(
     key = ["incident_id", "mmsi", "minute_no"]
     heard = (
         fixes_around(vessels, valid, -minutes * clock.MINUTE, minutes * clock.MINUTE - 1)
-        .withColumns(
-            {
-                "minute_no": F.expr(f"int(floor(offset_sec / {clock.MINUTE}))"),
-                "sog": rules.credible_speed(settings),
-                "cog": rules.credible_course(),
-            }
-        )
+        .withColumn("minute_no", F.expr(f"int(floor(offset_sec / {clock.MINUTE}))"))
+        .withColumns(rules.credible_motion(settings))
         .select(*key, "ts", "fix_id", "sog", "cog")
     )
     every_minute = vessels.selectExpr(

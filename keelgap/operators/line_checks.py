@@ -14,7 +14,8 @@ PLACEHOLDERS = ("Unknown", "Undefined", "Unknown value")
 
 def with_verdict(lines: DataFrame) -> DataFrame:
     """The report lines, typed, each with the ``reason`` to reject it; null if it is accepted."""
-    return daily_files.typed(daily_files.split_lines(lines)).withColumn("reason", rules.first_fault())
+    reports = daily_files.typed(daily_files.split_lines(lines))
+    return reports.withColumn("reason", rules.first_fault())
 
 
 def repaired(lines: DataFrame) -> DataFrame:

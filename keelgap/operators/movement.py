@@ -20,7 +20,8 @@ MANOEUVRE_SECONDS = clock.MINUTE
 def stops(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS) -> DataFrame:
     """Each time a vessel lay still for half an hour or more, with the place where that began."""
     per_second = cleaning.one_per_second(valid.where("sog IS NOT NULL"), tracks)
-    still = tracks.with_neighbours(per_second, previous=("ts", "sog")).where(rules.is_still(settings))
+    linked = tracks.with_neighbours(per_second, previous=("ts", "sog"))
+    still = linked.where(rules.is_still(settings))
     stayed = (F.col("prev_sog") < settings.min_knots) & (
         clock.seconds_between("prev_ts", "ts") <= STOP_PAUSE
     )

@@ -42,7 +42,8 @@ def close_pairs(
     """
     position = geo.cartesian()
     # The straight line through the earth rejects most comparisons without trigonometry.
-    chord_squared = " + ".join(f"({axis}_a - {axis}_b) * ({axis}_a - {axis}_b)" for axis in position)
+    offsets = (f"({axis}_a - {axis}_b)" for axis in position)
+    chord_squared = " + ".join(f"{offset} * {offset}" for offset in offsets)
     candidates = join_tiles(
         tiles(place(points, reach, same), opposite).withColumns(position),
         f"abs(unix_seconds(ts_a) - unix_seconds(ts_b)) <= {reach.seconds} "

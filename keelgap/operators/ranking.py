@@ -43,7 +43,7 @@ def top(events: DataFrame, n: int) -> DataFrame:
 def top_per(
     events: DataFrame, group: Sequence[str], n: int, name: str, score: str = "danger_score"
 ) -> DataFrame:
-    """The ``n`` most dangerous events of each group; every task trims its own before the shuffle."""
+    """The ``n`` most dangerous events of each group; tasks trim theirs before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*danger_order(score)))
     return events.withColumn(name, rank).where(f"{name} <= {n}")
 

@@ -82,8 +82,9 @@ def _settle(cut_rows: DataFrame, series: Sequencer, step: Step) -> dict[SliceKey
         entries, unsettled = _hand_over(tried, first_only=passes >= _GUESSING_PASSES)
         if not unsettled:
             return entries
-        numbers = ", ".join(str(number) for number in sorted({key[-1] for key in unsettled}))
-        due = stored.where(f"{series.slice_column} IN ({numbers})")
+        due = stored
+        for name, values in zip(series.partition, zip(*unsettled)):
+            due = due.where(f"{name} IN ({', '.join(map(str, set(values)))})")
 
 
 def _exit_states(

@@ -34,10 +34,28 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
-    """Where series are cut: ``applies`` holds for the rows of a cut key, ``slice_no`` is theirs."""
+    """Where series are cut.
+
+    ``applies`` holds for the rows of a cut key, ``place`` is a row's key and order as a struct,
+    and ``places`` is the sorted array of the ``count`` places after which a slice ends.
+    """
 
     applies: Column
-    slice_no: Column
+    place: Column
+    places: Column
+    count: int
+
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts before each row, by binary search; 0 for a key that is not cut."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            is_past = F.get(self.places, passed + stride - 1) < F.col("_place")
+            return F.when(is_past, passed + stride).otherwise(passed)
+
+        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+        found = F.when(F.isnull("_place"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+        placed = rows.withColumn("_place", F.when(self.applies, self.place))
+        return placed.withColumn(name, found).drop("_place")
 
 
 @dataclass(frozen=True)
@@ -81,7 +99,7 @@ class Sequencer:
         """``rows`` with all the columns of :attr:`partition`."""
         if self.cuts is None or self.slice_column in rows.columns:
             return rows
-        return rows.withColumn(self.slice_column, self.cuts.slice_no)
+        return self.cuts.with_slice(rows, self.slice_column)
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -209,16 +227,4 @@ def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows:
     schema = f"array<{sample.schema.simpleString()}>"
     places = F.sort_array(F.from_json(F.lit(found.places), schema))
     applies = F.col(keys[0]).isin(sorted(found.cut_keys)) if keys else F.lit(True)
-    return Cuts(applies, F.when(applies, _count_below(places, found.n_cuts, place)).otherwise(0))
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are smaller than ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.get(ascending, below + stride - 1) < value, below + stride
-        ).otherwise(below),
-    )
+    return Cuts(applies, place, places, found.n_cuts)

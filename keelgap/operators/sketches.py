@@ -43,13 +43,15 @@ def interval_quantiles(valid: DataFrame, tracks: Sequencer) -> DataFrame:
     """The median, 90th and 99th percentile of report intervals, by transmitter class and speed."""
     intervals = (
         tracks.with_neighbours(valid, previous=("ts",))
-        .withColumns({"gap": clock.seconds_between("prev_ts", "ts"), "speed_band": rules.speed_band()})
+        .withColumn("gap", clock.seconds_between("prev_ts", "ts"))
         .where("gap > 0")
     )
     quantiles = f"approx_percentile(gap, array(0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY})"
-    return intervals.groupBy("mobile_type", "speed_band").agg(
+    return intervals.groupBy("mobile_type", rules.speed_band().alias("speed_band")).agg(
         F.expr("count(*) AS n_intervals"),
-        *(F.expr(f"{quantiles}[{nth}] AS {name}") for nth, name in enumerate(("p50", "p90", "p99"))),
+        F.expr(f"{quantiles}[0] AS p50"),
+        F.expr(f"{quantiles}[1] AS p90"),
+        F.expr(f"{quantiles}[2] AS p99"),
     )
 
 

@@ -45,7 +45,12 @@ class Noise:
     drift: float = 0.15
 
 
-def smooth(per_second: DataFrame, noise: Noise = Noise(), settings: Settings = DEFAULTS) -> DataFrame:
+USUAL_NOISE = Noise()
+
+
+def smooth(
+    per_second: DataFrame, noise: Noise = USUAL_NOISE, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated lat, lon, sog and cog at each fix, from the fixes before and after it.
 
     The input has one fix per vessel and second. ``position_sd_m`` and ``speed_sd_knots`` are the
@@ -56,7 +61,7 @@ def smooth(per_second: DataFrame, noise: Noise = Noise(), settings: Settings = D
         for name, east, north in zip(_VELOCITY, _EAST, _NORTH)
     }
     measured = (
-        per_second.withColumns({"sog": rules.credible_speed(settings), "cog": rules.credible_course()})
+        per_second.withColumns(rules.credible_motion(settings))
         .withColumns(geo.cartesian() | geo.ground_velocity())
         .withColumns(along_axes)
         .withColumn("period", F.explode(clock.periods_touched("ts", -_OVERLAP, _OVERLAP, _PERIOD)))
@@ -78,8 +83,9 @@ def _as_reports(estimated: DataFrame) -> DataFrame:
         for direction in (_EAST, _NORTH)
     )
     knot = sql(geo.METRES_PER_SECOND_PER_KNOT)
+    position = ("degrees(atan2(z, hypot(x, y))) AS lat", "degrees(atan2(y, x)) AS lon")
     return (
-        estimated.selectExpr("*", "degrees(atan2(z, hypot(x, y))) AS lat", "degrees(atan2(y, x)) AS lon")
+        estimated.selectExpr("*", *position)
         .selectExpr("*", f"{east} AS v_east", f"{north} AS v_north")
         .selectExpr(
             "fix_id",
@@ -126,7 +132,8 @@ def estimate(rows: Arrays, bounds: np.ndarray, noise: Noise, max_knots: float) -
         cov[now - 1] += gain @ (cov[now] - expected_cov[now]) @ gain.mT
 
     residual = np.linalg.norm(state[:, 0] - position, axis=1)
-    values = (*state[:, 0].T, *state[:, 1].T, np.sqrt(cov[:, 0, 0]), np.sqrt(cov[:, 1, 1]), residual)
+    spread = np.sqrt(np.diagonal(cov, axis1=1, axis2=2))
+    values = (*state[:, 0].T, *state[:, 1].T, *spread.T, residual)
     result = {name: rows[name] for name in ("fix_id", "mmsi", "t")} | dict(zip(_ESTIMATES, values))
     in_own_period = rows["t"] // _PERIOD == rows["period"]
     return {name: column[in_own_period] for name, column in result.items()}

@@ -23,8 +23,13 @@ def pieces(
     )
 
 
-def joined(spans: DataFrame, keys: Sequence[str], pause: int, totals: Sequence[Column]) -> DataFrame:
-    """Join the spans of a key that overlap or lie at most ``pause`` seconds apart."""
+def joined(
+    spans: DataFrame, keys: Sequence[str], pause: int, totals: Sequence[Column]
+) -> DataFrame:
+    """Join the spans of a key that overlap or lie at most ``pause`` seconds apart.
+
+    The input is :func:`pieces` or earlier results, so a key has about one row per pause at most.
+    """
     in_time = Window.partitionBy(*keys).orderBy("start_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = clock.seconds_between("_reached", "start_ts") <= pause

@@ -16,7 +16,7 @@ from keelgap.storage.versioned import VersionedTable, by_day
 _IDENTITY = re.compile(r"(file_name=.*|[^/]*)$")
 _SOURCE_FILE = (
     "coalesce(nullif(regexp_extract(_metadata.file_path, 'file_name=([^/]*)/'), ''), "
-    "_metadata.file_name)"
+    "_metadata.file_name) AS source_file"
 )
 
 
@@ -41,8 +41,9 @@ class DailyArchive:
         by_identity = {_IDENTITY.search(path).group(): path for path in offered}
         new = {name: path for name, path in by_identity.items() if name not in loaded}
         if new or not self.table.exists():
-            cells = daily_files.read_cells(spark, [_literal(path) for path in new.values()] or pattern)
-            rows = daily_files.typed(cells.withColumn("source_file", F.expr(_SOURCE_FILE)), decimal_comma)
+            paths = [_literal(path) for path in new.values()]
+            cells = daily_files.read_cells(spark, paths or pattern).selectExpr("*", _SOURCE_FILE)
+            rows = daily_files.typed(cells, decimal_comma)
             self.table.append(rows, files=sorted(loaded | new.keys()))
         return len(new)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.sources import replay
 from keelgap.sources.tables import read_fixes, read_table
-from keelgap.storage.workspace import new_folder
+from keelgap.storage.workspace import new_folder, temporary_folder
 from keelgap.streaming.area_counts import AreaCounts
 from keelgap.streaming.encounters import LiveEncounters, ProximityAlerts
 from keelgap.streaming.live_table import LiveTable
@@ -16,10 +16,11 @@ _DELIVERIES = 2
 
 
 def _replayed(table: LiveTable, data_dir: str) -> DataFrame:
-    spark, staged, inbox = table.spark, f"{table.path}/staged", f"{table.path}/inbox"
-    replay.stage_fixes(read_fixes(spark, data_dir), staged, _DELIVERIES)
-    for _ in replay.deliver(spark, staged, inbox, _DELIVERIES):
-        table.catch_up(replay.stream_fixes(spark, inbox))
+    spark = table.spark
+    with temporary_folder(spark, "feed") as feed:
+        replay.stage_fixes(read_fixes(spark, data_dir), f"{feed}/staged", _DELIVERIES)
+        for _ in replay.deliver(spark, f"{feed}/staged", f"{feed}/inbox", _DELIVERIES):
+            table.catch_up(replay.stream_fixes(spark, f"{feed}/inbox"))
     return table.read()
 
 

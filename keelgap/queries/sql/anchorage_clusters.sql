@@ -5,7 +5,8 @@ dense AS (SELECT y, x, count(*) AS n_vessels FROM berths GROUP BY ALL HAVING n_v
 reached AS (
     SELECT y, x, [y, x] AS origin FROM dense
     UNION
-    SELECT d.y, d.x, origin FROM reached r JOIN dense d ON abs(d.y - r.y) <= 1 AND abs(d.x - r.x) <= 1
+    SELECT d.y, d.x, origin
+    FROM reached r JOIN dense d ON abs(d.y - r.y) <= 1 AND abs(d.x - r.x) <= 1
     WHERE origin < [d.y, d.x]),
 cells AS (SELECT y, x, min(origin) AS first_cell FROM reached GROUP BY ALL),
 totals AS (

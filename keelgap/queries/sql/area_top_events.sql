@@ -26,7 +26,8 @@ passes AS (
                                ORDER BY round(dist_m, 3), a.ts, b.ts, a.fix_id, b.fix_id) = 1)
 SELECT area_id,
        row_number() OVER (PARTITION BY area_id
-                          ORDER BY danger_score DESC, round(dist_m, 3), mmsi_a, mmsi_b) AS event_rank,
+                          ORDER BY danger_score DESC, round(dist_m, 3), mmsi_a, mmsi_b)
+           AS event_rank,
        * EXCLUDE (area_id)
 FROM passes
 QUALIFY event_rank <= 5

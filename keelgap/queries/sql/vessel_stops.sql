@@ -1,7 +1,8 @@
 WITH once AS (
     SELECT * FROM filter_valid WHERE sog IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY mmsi, ts ORDER BY fix_id) = 1),
-gaps AS (SELECT *, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY mmsi ORDER BY ts) AS gap FROM once),
+gaps AS (
+    SELECT *, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY mmsi ORDER BY ts) AS gap FROM once),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 900 OR sog >= 1) OVER (PARTITION BY mmsi ORDER BY ts) AS run
     FROM gaps)

@@ -6,7 +6,8 @@ numbered AS (
     SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY ts)
               - row_number() OVER (PARTITION BY mmsi, bound_for ORDER BY ts) AS run
     FROM declared)
-SELECT mmsi, min(ts) AS valid_from, lead(min(ts)) OVER (PARTITION BY mmsi ORDER BY min(ts)) AS valid_to,
+SELECT mmsi, min(ts) AS valid_from,
+       lead(min(ts)) OVER (PARTITION BY mmsi ORDER BY min(ts)) AS valid_to,
        bound_for AS destination, count(*) AS n_reports
 FROM numbered
 GROUP BY mmsi, bound_for, run

@@ -127,7 +127,8 @@ class VersionedTable:
             folders[part] = [*folders.get(part, ()), path]
         number = current.number + 1
         changed_in = current.changed_in | dict.fromkeys([*dropped, *written], number)
-        version = Version(number, rows.schema.jsonValue(), folders, changed_in, current.notes | notes)
+        schema = rows.schema.jsonValue()
+        version = Version(number, schema, folders, changed_in, current.notes | notes)
         self._versions.publish_text(_file_name(number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> dict[int, str]:

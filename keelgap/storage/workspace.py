@@ -45,17 +45,26 @@ def materialise(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, whatever was materialised inside; for jobs that run many times."""
-    folder = OwnFolder(spark, shared_root(spark), "scratch")
-    outer = _scratch_path.set(folder.path)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder, removed with its content on leaving."""
+    folder = OwnFolder(spark, shared_root(spark), label)
     try:
-        yield
+        yield folder.path
     finally:
-        _scratch_path.reset(outer)
         folder.remove()
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, whatever was materialised inside."""
+    with temporary_folder(spark, "scratch") as path:
+        outer = _scratch_path.set(path)
+        try:
+            yield
+        finally:
+            _scratch_path.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory and disk for a while; lost blocks are recomputed."""

@@ -36,7 +36,8 @@ class ProximityAlerts(LiveTable):
 
     def prepare(self, fixes: DataFrame) -> DataFrame:
         under_way = cleaning.under_way(cleaning.valid(fixes), self.settings)
-        return under_way.where(rules.in_circle(self.settings.area)).select("mmsi", "ts", "lat", "lon")
+        in_area = under_way.where(rules.in_circle(self.settings.area))
+        return in_area.select("mmsi", "ts", "lat", "lon")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         new = materialise(batch.distinct(), "batch", self.spark)
@@ -52,9 +53,10 @@ class ProximityAlerts(LiveTable):
 
     def _stored_around(self, new: DataFrame) -> DataFrame:
         reach, position = self.settings.contact, geo.cartesian()
+        cell_seconds = max(reach.seconds * _RECALL_CELL_PER_REACH, 1)
         extents = [
             *grid.cube(reach.metres, reach.metres * _RECALL_CELL_PER_REACH),
-            grid.around("unix_seconds(ts)", reach.seconds, max(reach.seconds * _RECALL_CELL_PER_REACH, 1)),
+            grid.around("unix_seconds(ts)", reach.seconds, cell_seconds),
         ]
         days = F.explode(clock.periods_touched("ts", -reach.seconds, reach.seconds, clock.DAY))
         stored = self._positions.read(day for (day,) in new.select(days).distinct().collect())

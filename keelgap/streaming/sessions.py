@@ -49,7 +49,8 @@ class Trips(LiveTable):
 
     def prepare(self, fixes: DataFrame) -> DataFrame:
         under_way = cleaning.under_way(cleaning.valid(fixes), self.settings)
-        return under_way.selectExpr("mmsi", "ts", "1L AS n_fixes", "sog AS sum_sog", "sog AS max_sog")
+        as_totals = ("1L AS n_fixes", "sog AS sum_sog", "sog AS max_sog")
+        return under_way.selectExpr("mmsi", "ts", *as_totals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         totals = ("sum(n_fixes) AS n_fixes", "sum(sum_sog) AS sum_sog", "max(max_sog) AS max_sog")
@@ -77,7 +78,8 @@ class SilenceAlerts(LiveTable):
         return self._table("spans", by_week("end_ts"))
 
     def prepare(self, fixes: DataFrame) -> DataFrame:
-        return cleaning.valid(fixes).selectExpr("mmsi", "ts", "struct(ts, fix_id, lat, lon, sog) AS last")
+        as_last = "struct(ts, fix_id, lat, lon, sog) AS last"
+        return cleaning.valid(fixes).selectExpr("mmsi", "ts", as_last)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         _extend_spans(self._spans, batch, batch_id, [F.expr("max(last) AS last")])
@@ -90,8 +92,8 @@ class SilenceAlerts(LiveTable):
         silences = (
             in_time.with_neighbours(heard, following=("start_ts",))
             .where(f"unix_seconds(end_ts) < {now - PAUSE}")
-            .selectExpr(
-                "mmsi", "end_ts AS last_ts", "last.lat", "last.lon", "last.sog", "next_start_ts AS resumed_ts"
-            )
+            .select("mmsi", "end_ts", "last.lat", "last.lon", "last.sog", "next_start_ts")
+            .withColumnsRenamed({"end_ts": "last_ts", "next_start_ts": "resumed_ts"})
         )
-        return silences.where(rules.is_under_way(self.settings) & rules.in_circle(self.settings.area))
+        in_area = silences.where(rules.in_circle(self.settings.area))
+        return cleaning.under_way(in_area, self.settings)

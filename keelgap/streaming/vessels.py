@@ -97,7 +97,8 @@ class ScreenedFixes(LiveTable):
             .when(cleaning.is_jump(self.settings), "jump")
             .otherwise("ok")
         )
-        return compared.where("is_new").withColumns(step).select("fix_id", "mmsi", status.alias("status"))
+        judged = compared.where("is_new").withColumns(step)
+        return judged.select("fix_id", "mmsi", status.alias("status"))
 
     def _newest_of(self, fixes: DataFrame) -> DataFrame:
         newest = fixes.groupBy("mmsi").agg(F.expr(f"max({self._NEWNESS}) AS fix"))

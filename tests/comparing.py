@@ -22,7 +22,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def ask(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
     """The result of a statement, or of the plain SQL of the query with that name."""
-    return connection.sql(plain_sql.statement(sql) if plain_sql.has_statement(sql) else sql).to_arrow_table()
+    statement = plain_sql.statement(sql) if plain_sql.has_statement(sql) else sql
+    return connection.sql(statement).to_arrow_table()
 
 
 def replace_fixes(connection: duckdb.DuckDBPyConnection, sql: str) -> None:

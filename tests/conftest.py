@@ -59,6 +59,14 @@ def rough_dir(rough_tables, tmp_path_factory) -> str:
     return building.write_tables(tmp_path_factory.mktemp("rough"), **rough_tables)
 
 
+@pytest.fixture(params=["sample data", "skewed data in slices"])
+def setting(request, spark, cramped, data_root, rough_dir) -> tuple[SparkSession, str]:
+    """A session and a data folder."""
+    if request.param == "sample data":
+        return spark, f"{data_root}/sf0.01"
+    return cramped, rough_dir
+
+
 @pytest.fixture
 def data(tmp_path_factory):
     """Write the given rows as a data folder; tables left out are empty."""

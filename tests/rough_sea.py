@@ -23,7 +23,7 @@ SHARED = 501
 
 _SPEEDS = (None, 0.0, 0.1, 0.9, 1.0, 3.0, 5.0, 5.0, 7.0, 12.0, 12.0, 12.1, 45.0, 45.1, 102.3)
 _COURSES = (None, 0.0, 10.0, 15.0, 15.1, 30.0, 45.1, 165.0, 180.0, 350.0, 360.0)
-_NAMES = (None, "", "  ", " Ærø ", "ALBA, II", "ALBA@@", "ALBA", "ALBA", "NORA", "Caesar", "pilot 3")
+_NAMES = (None, "", "  ", " Ærø ", "ALBA, II", "ALBA@@", "ALBA", "ALBA", "NORA", "Caesar", "pilot")
 _TYPES = (None, "Undefined", "Cargo", "Tanker", "cargo")
 
 
@@ -58,7 +58,8 @@ def _fixes(chance: random.Random) -> list[dict]:
         times = range(-600, 600, 10 + 5 * nth)
         rows += [_row(SHARED, night, t, place(5 * t, 0, origin)) for t in times]
     for mmsi in (601, 602):
-        rows += [_row(mmsi, night, t, place(9000 + 5 * t, mmsi % 2 * 40)) for t in range(0, 900, 20)]
+        abeam = mmsi % 2 * 40
+        rows += [_row(mmsi, night, t, place(9000 + 5 * t, abeam)) for t in range(0, 900, 20)]
 
     rows += [row | {"mmsi": 900 + nth // 2} for nth, row in enumerate(chance.sample(rows, 12))]
     rows += chance.choices(rows, k=len(rows) // 15)
@@ -97,7 +98,8 @@ def _milling(chance: random.Random, mmsi: int, midnight: datetime, origin: tuple
 
 
 def _at_pole(chance: random.Random, row: dict) -> dict:
-    return row | {"lat": 90 - chance.randint(0, 12) / 10_000, "lon": float(chance.randint(-180, 180))}
+    lat = 90 - chance.randint(0, 12) / 10_000
+    return row | {"lat": lat, "lon": float(chance.randint(-180, 180))}
 
 
 def _moored(chance: random.Random, mmsi: int, midnight: datetime) -> list[dict]:

@@ -19,6 +19,7 @@ def stopped_at_write(nth: int) -> Iterator[None]:
             raise OSError("stopped by the test")
         publish(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", failing)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -50,7 +50,8 @@ def test_the_period_holds_its_first_and_last_second(spark):
 def test_a_fix_must_lie_in_both_circle_and_box(spark):
     centre, near_edge = fix(1, 0), fix(1, 0, north=92_400)
     only_in_circle, only_in_box = fix(1, 0, north=92_550), fix(1, 0, north=80_000, east=80_000)
-    inside = cleaning.in_scope(frame(spark, numbered(centre, near_edge, only_in_circle, only_in_box)))
+    fixes = numbered(centre, near_edge, only_in_circle, only_in_box)
+    inside = cleaning.in_scope(frame(spark, fixes))
     assert_rows(inside.select("fix_id", "dist_center_km"), [(1, 0.0), (2, 92.4)])
 
 

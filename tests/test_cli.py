@@ -51,6 +51,7 @@ def test_live_and_count_follow_an_inbox(spark, rough_dir, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("fixes", FIXES), tmp_path / "in/first.parquet")
     cli.main(["live", "trips", f"{tmp_path}/in", f"{tmp_path}/a"], spark)
-    cli.main(["count", f"{rough_dir}/watch_areas.parquet", f"{tmp_path}/in", f"{tmp_path}/b"], spark)
+    areas = f"{rough_dir}/watch_areas.parquet"
+    cli.main(["count", areas, f"{tmp_path}/in", f"{tmp_path}/b"], spark)
     assert Trips(spark, tmp_path / "a").read().count() == 2
     assert VersionedTable(spark, tmp_path / "b/counts").read().where("area_id = 1").count() == 4

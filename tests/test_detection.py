@@ -3,6 +3,7 @@
 from itertools import chain
 
 from keelgap.operators import naming, scoring
+from keelgap.operators.contacts import PAIR
 from keelgap.plans.detection import Detection
 from keelgap.queries import maps
 from keelgap.settings import Reach, ScorePoints, Settings
@@ -46,7 +47,7 @@ def test_contacts_end_at_30_seconds_and_150_metres(spark):
         *(fix(7, 3000), fix(8, 3000, north=150.01)),
     ).moments()
     assert_rows(
-        moments.selectExpr("mmsi_a", "mmsi_b", "fix_id_a", "fix_id_b", "dt_sec", "round(dist_m, 3)"),
+        moments.selectExpr(*PAIR, "fix_id_a", "fix_id_b", "dt_sec", "round(dist_m, 3)"),
         [(1, 2, 1, 2, 30, 0.0), (5, 6, 7, 6, 0, 149.99)],
     )
 
@@ -119,13 +120,14 @@ def test_settings_change_reach_points_and_length_of_the_list(spark):
 
 
 def test_a_vessel_is_named_by_its_first_name_that_is_not_blank(spark):
-    names = [(1, 0, None), (1, 1, "  "), (1, 3, "LATER"), (1, 2, " ærø  ii@ "), (2, 0, ""), (3, 0, "\t")]
+    names = [(1, 0, None), (1, 1, "  "), (1, 3, "LATER"), (1, 2, " ærø  ii@ ")]
+    names += [(2, 0, ""), (3, 0, "\t")]
     fixes = frame(spark, numbered(*(fix(mmsi, t, name=name) for mmsi, t, name in names)))
     assert_rows(naming.first_names(fixes), [(1, "ærø  ii@"), (3, "\t")])
 
 
 def test_tracks_reach_exactly_ten_minutes_either_side(spark, data):
-    fixes = numbered(*(fix(1, seconds) for seconds in (-601, -600, 600, 601)), fix(2, 0, name="NORA"))
+    fixes = numbered(*(fix(1, t) for t in (-601, -600, 600, 601)), fix(2, 0, name="NORA"))
     incidents = [
         {"incident_id": 1, "mmsi_a": 1, "mmsi_b": 1, "ts": at(0)},
         {"incident_id": 2, "mmsi_a": None, "mmsi_b": 2, "ts": at(60)},

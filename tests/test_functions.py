@@ -62,14 +62,15 @@ def test_days_and_periods_are_utc_also_before_1970(spark):
 def test_quick_rounding_equals_sparks_own(spark):
     chance = random.Random(0)
     halves = [n / 1000 for n in range(-3005, 3005, 10)]
-    others = [round(chance.uniform(0, 50), 1) - round(chance.uniform(0, 50), 3) for _ in range(2000)]
+    others = [chance.randint(0, 500) / 10 - chance.randint(0, 50_000) / 1000 for _ in range(2000)]
     values = spark.createDataFrame([(x,) for x in [*halves, *others, 1e308, None]], "x double")
     assert values.where(~round_half_up("x", 2).eqNullSafe(F.round("x", 2))).isEmpty()
     assert_rows(evaluate(spark, millimetres(1.0004), millimetres(1.0006)), [(1000, 1001)])
 
 
 def test_speed_bands_include_their_upper_limit(spark):
-    bands = {None: "blue", 0.1: "darkblue", 1.0: "red", 5.0: "orange", 12.0: "yellow", 12.1: "green"}
+    bands = {None: "blue", 0.1: "darkblue", 1.0: "red", 5.0: "orange", 12.0: "yellow"}
+    bands[12.1] = "green"
     fixes = frame(spark, [fix(1, 0, sog=sog) for sog in bands])
     assert_rows(fixes.select(rules.speed_band(), "sog"), [(b, sog) for sog, b in bands.items()])
 

@@ -55,16 +55,18 @@ def test_clearance_between_random_hulls(spark, data):
             reports.append({"report_id": mmsi, "mmsi": mmsi, "ts": at(0)} | sizes)
             hulls.append(outline(antenna, cog, sizes))
         expected[2 * nth + 1] = gap(*hulls)
-    fixes[0]["cog"], fixes[3]["cog"], reports[4]["size_d"], reports[7]["ts"] = 360.0, None, 0.0, None
+    fixes[0]["cog"], fixes[3]["cog"] = 360.0, None
+    reports[4]["size_d"], reports[7]["ts"] = 0.0, None
     expected |= dict.fromkeys((1, 3, 5, 7))
 
     found = encounters.hull_clearance(spark, data(fixes=numbered(*fixes), static_reports=reports))
     assert 20 < list(expected.values()).count(0.0) < 380
-    assert dict(rows_of(found.select("mmsi_a", "clearance_m"))) == pytest.approx(expected, abs=0.002)
+    clearances = dict(rows_of(found.select("mmsi_a", "clearance_m")))
+    assert clearances == pytest.approx(expected, abs=0.002)
 
 
 def test_vessels_that_cross_between_their_reports_come_to_zero(spark, data):
-    crossing = [fix(1, 0, north=-500), fix(1, 60, north=500), fix(2, 15, east=-250), fix(2, 75, east=750)]
+    crossing = [fix(1, 0, -500), fix(1, 60, 500), fix(2, 15, east=-250), fix(2, 75, east=750)]
     too_sparse = [row | {"mmsi": row["mmsi"] + 2} for row in crossing[:2]]
     too_sparse[1]["ts"] = at(61)
     found = approaches.interpolated_approach(spark, data(fixes=numbered(*crossing, *too_sparse)))

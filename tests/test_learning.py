@@ -65,7 +65,8 @@ def test_ship_types_beat_always_answering_the_commonest(spark, sample):
 
 
 def test_a_held_out_type_is_never_learned_and_the_quality_is_stored(spark, data):
-    fixes = numbered(fix(5, 0, ship_type="Tug"), fix(6, 0, ship_type="Undefined", sog=None, cog=None))
+    blank = {"ship_type": "Undefined", "sog": None, "cog": None}
+    fixes = numbered(fix(5, 0, ship_type="Tug"), fix(6, 0, **blank))
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(root.glob("*/quality.json"))
     predicted = models.learn_ship_type(spark, data(fixes=fixes))
@@ -94,7 +95,9 @@ def test_forecasts_cover_every_later_case_and_do_no_worse_than_holding_on(spark,
 def test_the_forecast_learns_a_bend_in_a_lane(spark):
     """Every vessel heads north at the same buoy, and then bears away to the east."""
     starts = [hour * 3600 for hour in range(60)] + [10 * DAY]
-    fixes = [row for n, t in enumerate(starts, 1) for row in (fix(n, t), fix(n, t + 300, 1000, 900))]
+    fixes = []
+    for mmsi, start in enumerate(starts, 1):
+        fixes += [fix(mmsi, start), fix(mmsi, start + 300, north=1000, east=900)]
     quality = forecast.learn_forecast(frame(spark, numbered(*fixes))).quality
     assert quality["n_cases"] == 1
     assert quality["mean_error_m"] < quality["mean_error_holding_on_m"] / 10
@@ -119,7 +122,8 @@ def test_lanes_account_for_every_point_and_for_most_of_the_spread(spark, sample)
 
 @pytest.mark.parametrize(("n_distinct", "n_lanes"), [(1, 1), (3, 3), (20, 16)])
 def test_there_are_fewer_lanes_only_if_there_are_fewer_points(spark, n_distinct, n_lanes):
-    fixes = frame(spark, [fix(1, 0, north) for north in range(n_distinct)] * 2 + [fix(1, 0, cog=360.0)])
+    a_metre_apart = [fix(1, 0, north) for north in range(n_distinct)]
+    fixes = frame(spark, [*a_metre_apart, *a_metre_apart, fix(1, 0, cog=360.0)])
     counts = [row.n_fixes for row in lanes.learn_lanes(lanes.lane_points(fixes)).collect()]
     assert (len(counts), sum(counts)) == (n_lanes, 2 * n_distinct)
 

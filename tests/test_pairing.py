@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from keelgap.operators import pairing
 from keelgap.queries import detection
@@ -12,6 +11,8 @@ from keelgap.settings import Reach
 from tests.building import at, fix, frame, metres_between, numbered
 from tests.comparing import ask, assert_rows, database, rows_of
 
+POINT = ("fix_id", "mmsi", "ts", "lat", "lon")
+
 # Places where grids tend to go wrong, each with the spread of its points in degrees.
 SPOTS = [
     (55.225, 14.245, 0.004, 0.007),
@@ -55,7 +56,7 @@ def every_close_pair(points: list[dict], reach: Reach) -> list[tuple[dict, dict]
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_each_close_pair_is_found_once(request, session, points, reach):
     table = frame(request.getfixturevalue(session), points)
-    found = pairing.close_pairs(table.select("fix_id", "mmsi", "ts", "lat", "lon"), reach)
+    found = pairing.close_pairs(table.select(*POINT), reach)
     expected = [(a["fix_id"], b["fix_id"]) for a, b in every_close_pair(points, reach)]
     assert len(expected) > 100
     assert_rows(found.select("fix_id_a", "fix_id_b"), expected)
@@ -63,7 +64,7 @@ def test_each_close_pair_is_found_once(request, session, points, reach):
 
 @pytest.mark.parametrize("alike", [True, False], ids=["same", "opposite"])
 def test_pairs_can_be_limited_to_equal_or_opposite_rows(cramped, points, alike):
-    table = frame(cramped, points).selectExpr("fix_id", "mmsi", "ts", "lat", "lon", "sog = 0 AS still")
+    table = frame(cramped, points).selectExpr(*POINT, "sog = 0 AS still")
     limit = {"same": ["still"]} if alike else {"opposite": "still"}
     found = pairing.close_pairs(table, Reach(150, 30), **limit)
     expected = [

@@ -22,7 +22,8 @@ def test_period_and_box_reach_the_scan_and_unused_columns_stay_unread(spark, rou
     plan = capsys.readouterr().out
     [pushed] = re.findall(r"PushedFilters: (.*)", plan)
     [read] = re.findall(r"ReadSchema: (.*)", plan)
-    assert all(f"GreaterThanOrEqual({bound}" in pushed for bound in ("ts,2021", "lat,54.3", "lon,12.7"))
+    for bound in ("ts,2021", "lat,54.3", "lon,12.7"):
+        assert f"GreaterThanOrEqual({bound}" in pushed
     assert not re.search("nav_status|heading|ship_type", read)
 
 
@@ -56,7 +57,13 @@ def test_both_sides_of_a_pair_search_come_from_one_shuffle(name, cramped, rough_
 
 @pytest.mark.parametrize(
     "name",
-    ["score_profile_rankings", "area_traffic", "incident_witnesses", "detection_recall", "track_points"],
+    [
+        "score_profile_rankings",
+        "area_traffic",
+        "incident_witnesses",
+        "detection_recall",
+        "track_points",
+    ],
 )
 def test_small_tables_are_joined_by_key(name, spark, rough_dir, capsys):
     plan = final_plan(QUERIES[name](spark, rough_dir), capsys)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelgap.operators import ranking
-from keelgap.operators.sequencing import Sequencer, track_order
+from keelgap.operators.sequencing import SLICE_ROWS_SETTING, Sequencer, track_order
+from keelgap.plans.detection import Detection
 from keelgap.sources.tables import read_fixes
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 
 
 @pytest.fixture(scope="module")
@@ -50,15 +51,32 @@ def test_a_flood_of_copies_in_one_second_is_spread_over_slices(cramped, rough_di
     fixes = read_fixes(cramped, rough_dir)
     tracks = track_order(fixes)
     [(flood,)] = fixes.groupBy("mmsi", "ts").count().agg(F.max("count")).collect()
-    [(largest,)] = tracks.sliced(fixes).groupBy(*tracks.partition).count().agg(F.max("count")).collect()
+    slices = tracks.sliced(fixes).groupBy(*tracks.partition).count()
+    [(largest,)] = slices.agg(F.max("count")).collect()
     assert flood > 1000
     assert largest < 120
 
 
+def test_thousands_of_cuts_are_no_burden_to_the_planner(spark, rough_dir):
+    finely = spark.newSession()
+    finely.conf.set(SLICE_ROWS_SETTING, "1")
+    search = Detection.over(read_fixes(finely, rough_dir))
+    assert search.tracks.cuts.count > 3000
+    assert_same(search.events(), Detection.over(read_fixes(spark, rough_dir)).events())
+
+
 def test_small_inputs_are_not_cut(spark, rough_dir):
     assert track_order(read_fixes(spark, rough_dir)).partition == ("mmsi",)
 
 
+def test_by_default_only_the_dominant_key_of_a_large_input_is_cut(spark):
+    table = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id % 50 + 1) AS key", "id")
+    series = Sequencer.measure(table, "key", ["id"])
+    slices = series.sliced(table).groupBy(*series.partition).count().collect()
+    assert {key for key, number, _ in slices if number > 0} == {0}
+    assert max(size for _, _, size in slices) < 200_000
+
+
 def test_a_long_list_is_numbered_without_gaps(cramped, rows):
     table = cramped.createDataFrame(rows, "key long, t long, id long, value long")
     found = ranking.numbered(table, [-F.col("t"), F.col("id")], "nth")

@@ -11,6 +11,7 @@ from tests.comparing import ask, database, rows_of
 
 @pytest.fixture(params=["sample data", "skewed data in slices"])
 def setting(request, spark, cramped, data_root, rough_dir):
+    """The largest sample, since on less data the sketches are simply exact."""
     return (spark, f"{data_root}/sf0.1") if request.param == "sample data" else (cramped, rough_dir)
 
 

@@ -25,8 +25,8 @@ def rows(spark, *values):
 
 
 def test_merging_rewrites_only_the_partitions_touched(spark, table):
-    before = table.version()
-    table.merge(rows(spark, (11, 2), (12, 5)), lambda all_: all_.groupBy("key").agg(F.sum("n").alias("n")))
+    before, total = table.version(), F.sum("n").alias("n")
+    table.merge(rows(spark, (11, 2), (12, 5)), lambda both: both.groupBy("key").agg(total))
     assert_rows(table.read(), [(1, 1), (11, 3), (12, 5), (-21, 1), (None, 1)])
     assert table.version().changed_since(before.number) == {1}
     assert table.version().folders[0] == before.folders[0]

@@ -50,8 +50,8 @@ def thinned(track: list[dict]) -> list[dict]:
 
     def deviation(row: dict) -> float:
         share = (row["ts"] - first["ts"]) / (last["ts"] - first["ts"])
-        between = {axis: first[axis] + (last[axis] - first[axis]) * share for axis in ("lat", "lon")}
-        return round(metres_between(row, between), 3)
+        due = {axis: first[axis] + (last[axis] - first[axis]) * share for axis in ("lat", "lon")}
+        return round(metres_between(row, due), 3)
 
     worst = max(range(1, len(track) - 1), key=lambda nth: deviation(track[nth]))
     if deviation(track[worst]) <= 25:
@@ -59,11 +59,6 @@ def thinned(track: list[dict]) -> list[dict]:
     return thinned(track[: worst + 1]) + thinned(track[worst:])[1:]
 
 
-@pytest.fixture(params=["sample data", "skewed data in slices"])
-def setting(request, spark, cramped, data_root, rough_dir):
-    return (spark, f"{data_root}/sf0.01") if request.param == "sample data" else (cramped, rough_dir)
-
-
 def test_despiking(setting):
     valid = ask(database(setting[1]), "filter_valid").to_pylist()
     assert_rows(tracks.despike_tracks(*setting), despiked(valid))
@@ -82,7 +77,8 @@ def test_despiking_is_exact_when_no_slice_can_guess_its_start(cramped):
     st.integers(min_value=0),
 )
 def test_a_track_may_be_despiked_in_two_goes_split_anywhere(steps, cut):
-    fixes = numbered(*(fix(1, t, north) | {"t": t} for t, north in sorted(steps, key=lambda s: s[0])))
+    in_time = sorted(steps, key=lambda step: step[0])
+    fixes = numbered(*(fix(1, t, north, t=t) for t, north in in_time))
     rows = {n: np.array([row[n] for row in fixes]) for n in ("fix_id", "mmsi", "t", "lat", "lon")}
     step, cut = partial(despiking.despike_step, max_knots=60), 1 + cut % (len(fixes) - 1)
     first, state = step(take(rows, slice(cut)), None)
@@ -99,7 +95,7 @@ def test_splitting_shared_numbers(setting):
     shared = {(row["mmsi"], row["day"]) for row in ask(connection, "shared_identities").to_pylist()}
     valid = ask(connection, "filter_valid").to_pylist()
     expected = []
-    for day in series([row for row in valid if (row["mmsi"], row["ts"].date()) in shared], daily=True):
+    for day in series([r for r in valid if (r["mmsi"], r["ts"].date()) in shared], daily=True):
         heads = {}
         for row in day:
             no = next((no for no, head in heads.items() if can_reach(head, row)), len(heads) + 1)
@@ -110,7 +106,8 @@ def test_splitting_shared_numbers(setting):
 
 
 def test_simplification(setting):
-    cleaned = sorted(ask(database(setting[1]), "cleaned_fixes").to_pylist(), key=lambda r: -r["fix_id"])
+    cleaned = ask(database(setting[1]), "cleaned_fixes").to_pylist()
+    cleaned.sort(key=lambda row: row["fix_id"], reverse=True)
     per_second = list({(row["mmsi"], row["ts"]): row for row in cleaned}.values())
     assert_rows(
         tracks.simplify_tracks(*setting),
@@ -131,9 +128,11 @@ def test_smoothing_gets_closer_to_the_truth_and_knows_how_close(spark, origin):
         north, east = 2000 * math.sin(angle), -2000 * math.cos(angle)
         truth[fix_id] = place(north, east, origin) | {"cog": math.degrees(angle) % 360}
         seen = place(north + chance.gauss(0, 8), east + chance.gauss(0, 8), origin)
-        motion = {"sog": 9.72 + chance.gauss(0, 0.3), "cog": (math.degrees(angle) + chance.gauss(0, 2)) % 360}
-        motion |= chance.choice([{}, {}, {}, {}, {"sog": 102.3}, {"cog": None}])
-        fixes.append(fix(1, t, fix_id=fix_id, lat=seen["lat"], lon=(seen["lon"] + 180) % 360 - 180, **motion))
+        seen["lon"] = (seen["lon"] + 180) % 360 - 180
+        seen["sog"] = 9.72 + chance.gauss(0, 0.3)
+        seen["cog"] = (math.degrees(angle) + chance.gauss(0, 2)) % 360
+        seen |= chance.choice([{}, {}, {}, {}, {"sog": 102.3}, {"cog": None}])
+        fixes.append(fix(1, t, fix_id=fix_id, **seen))
 
     smoothed = smoothing.smooth(frame(spark, fixes)).toArrow().to_pylist()
 
@@ -142,12 +141,13 @@ def test_smoothing_gets_closer_to_the_truth_and_knows_how_close(spark, origin):
 
     assert sorted(row["fix_id"] for row in smoothed) == sorted(truth)
     assert error(smoothed) < error(fixes) / 2
-    assert error(smoothed) == pytest.approx(np.mean([r["position_sd_m"] for r in smoothed]), rel=0.3)
+    claimed = np.mean([row["position_sd_m"] for row in smoothed])
+    assert error(smoothed) == pytest.approx(claimed, rel=0.3)
     assert np.mean([abs(row["sog"] - 9.72) for row in smoothed]) < 0.2
     assert max(abs((r["cog"] - truth[r["fix_id"]]["cog"] + 180) % 360 - 180) for r in smoothed) < 8
 
 
 def test_smoothing_leaves_a_lone_fix_and_does_not_blend_across_a_jump(spark):
     fixes = numbered(fix(1, 0, sog=None), fix(2, 0), fix(2, 10, north=50_000), fix(3, 0, lat=90.0))
-    smoothed = smoothing.smooth(frame(spark, fixes))
-    assert_rows(smoothed.select("fix_id", "residual_m", "position_sd_m"), [(n, 0, 8) for n in range(1, 5)])
+    smoothed = smoothing.smooth(frame(spark, fixes)).select("fix_id", "residual_m", "position_sd_m")
+    assert_rows(smoothed, [(fix_id, 0, 8) for fix_id in range(1, 5)])

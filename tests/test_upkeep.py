@@ -1,6 +1,6 @@
 """Stored tables end up the same for any batches, repeats and stops."""
 
-import pytest
+from itertools import chain
 
 from keelgap import cli
 from keelgap.plans.encounter_store import EncounterStore, pair_changes
@@ -8,8 +8,8 @@ from keelgap.plans.fix_store import FixStore
 from keelgap.plans.register import VesselRegister
 from keelgap.queries import plain_sql, upkeep
 from keelgap.sources.tables import read_fixes, read_table
-from tests.building import at, fix, frame, numbered
-from tests.comparing import ask, assert_rows, assert_same, database, replace_fixes
+from tests.building import fix, frame, numbered
+from tests.comparing import ask, assert_rows, assert_same, database, replace_fixes, rows_of
 from tests.stopping import stopped_at_write
 
 DAY = 86_400
@@ -33,19 +33,18 @@ def test_deliveries_may_come_newest_first_twice_and_after_a_stop(spark, rough_di
     assert_same(store.read(), ask(database(rough_dir), "merge_late_fixes"))
 
 
-@pytest.mark.parametrize("sample", [True, False], ids=["sample data", "skewed data in slices"])
-def test_the_refresh_equals_searching_everything_again(sample, spark, cramped, data_root, rough_dir):
-    session, folder = (spark, f"{data_root}/sf0.01") if sample else (cramped, rough_dir)
+def test_the_refresh_equals_searching_everything_again(setting):
+    session, folder = setting
     connection = database(folder)
 
     def pairs() -> dict:
-        return {
-            (row["mmsi_a"], row["mmsi_b"]): (row["danger_score"], row["collision_ts"], row["dist_m"])
-            for row in ask(connection, "ranked_pairs").to_pylist()
-        }
+        columns = ["mmsi_a", "mmsi_b", "danger_score", "collision_ts", "dist_m"]
+        ranked = ask(connection, "ranked_pairs").select(columns)
+        return {row[:2]: row[2:] for row in rows_of(ranked)}
 
     old = pairs()
-    replace_fixes(connection, f"SELECT * EXCLUDE (origin) FROM ({plain_sql.statement('merge_late_fixes')})")
+    merged = plain_sql.statement("merge_late_fixes")
+    replace_fixes(connection, f"SELECT * EXCLUDE (origin) FROM ({merged})")
     new = pairs()
 
     expected = []
@@ -53,7 +52,7 @@ def test_the_refresh_equals_searching_everything_again(sample, spark, cramped, d
         before, after = (side.get(pair, (None,) * 3) for side in (old, new))
         if before[:2] != after[:2] or round(before[2], 3) != round(after[2], 3):
             change = "added" if pair not in old else "removed" if pair not in new else "changed"
-            expected.append((*pair, change, *(value for both in zip(before, after) for value in both)))
+            expected.append((*pair, change, *chain.from_iterable(zip(before, after))))
     assert expected
     assert_rows(upkeep.refresh_ranked_pairs(session, folder), expected)
 
