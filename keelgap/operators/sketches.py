@@ -7,8 +7,8 @@ from keelgap.functions import clock, rules, sql
 from keelgap.operators.density import MAP_CELL
 from keelgap.operators.sequencing import Sequencer
 
-# 2**14 registers: a standard error of 0.8%, and next to none for a few hundred vessels.
-_HLL_PRECISION = 14
+# A theta sketch keeps the 2**13 least hashes: exact up to that many, then within about 1%.
+_LOG2_HASHES = 13
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 5000
 # Counters of the frequent-items sketch; counts are off by at most 0.1% of all rows.
@@ -18,23 +18,21 @@ _TRACKED_TRANSMITTERS = 4000
 def vessels_per_cell(valid: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     """Fixes and estimated vessels per cell and UTC day, and under a null day for all days.
 
-    The sketch of the whole period is the union of the daily ones.
+    The sketch of the whole period is the union of the daily ones. An estimate depends only on
+    the set of vessels, not on the order or the number of their fixes.
     """
     daily = (
         valid.withColumns(rules.world_cell(cells_per_degree) | {"day": clock.utc_day()})
-        # Counting per vessel first is a plain hash aggregate, and spares the sketches, which
-        # are far slower to update, all but one of a vessel's fixes in a cell.
-        .groupBy(*MAP_CELL, "day", "mmsi")
-        .count()
         .groupBy(*MAP_CELL, "day")
-        .agg(F.expr("sum(count) AS n"), F.expr(f"hll_sketch_agg(mmsi, {_HLL_PRECISION}) AS sketch"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"theta_sketch_agg(mmsi, {_LOG2_HASHES}) AS sketch"))
     )
+    united = f"theta_union_agg(sketch, {_LOG2_HASHES})"
     return (
         daily.withColumn("day", F.expr("explode(array(day, NULL))"))
         .groupBy(*MAP_CELL, "day")
         .agg(
             F.expr("sum(n) AS n_fixes"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_vessels"),
+            F.expr(f"theta_sketch_estimate({united}) AS approx_vessels"),
         )
     )
 

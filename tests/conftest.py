@@ -23,8 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Tests run thousands of tiny jobs, for which the quick compiler alone is fastest.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     started = session.builder("tests").master("local[*]").config(map=settings).getOrCreate()
     started.sparkContext.setLogLevel("ERROR")

@@ -34,6 +34,8 @@ def test_the_whole_period_counts_a_vessel_of_several_days_once(spark):
     )
     [whole] = sketches.vessels_per_cell(fixes).where("day IS NULL").collect()
     assert tuple(whole) == (-1, 10, None, 150_000, pytest.approx(50_000, rel=0.03))
+    repeated = sketches.vessels_per_cell(fixes.union(fixes.where("mmsi > 9000")).repartition(5))
+    assert {row.approx_vessels for row in repeated.collect()} == {whole.approx_vessels}
 
 
 def test_interval_quantiles(setting):
