@@ -63,8 +63,9 @@ def incident_features(incidents: DataFrame, valid: DataFrame) -> DataFrame:
         .agg(*firsts),
         "incident_fixes",
     )
+    at_the_time = around.where(f"abs(offset_sec) <= {_WINDOW // 2}")
     nearest = (
-        close_pairs(around.drop("offset_sec", "sog", "cog"), _MEETING, same=["incident_id"])
+        close_pairs(at_the_time.drop("offset_sec", "sog", "cog"), _MEETING, same=["incident_id"])
         .groupBy("incident_id")
         .agg(F.expr("min(dist_m) AS min_dist_m"))
     )

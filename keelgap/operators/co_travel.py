@@ -6,7 +6,7 @@ rare to crowded, two similar traces must share one among the first few of each.
 pair, and leaves the crowded boxes of harbours and lanes mostly out of the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelgap.functions import clock, rules, sql
@@ -51,7 +51,8 @@ def travelling_together(
 def _traces(moving: DataFrame) -> DataFrame:
     """Per day and vessel: its number of boxes, and those it has ``shared``, the rarest first.
 
-    A trace is bounded by the boxes of one day in the search area, however many fixes made it.
+    A trace is bounded by the boxes of one day in the search area, however many fixes made it,
+    and a box has one row per vessel.
     """
     visits = (
         moving.withColumns(
@@ -61,10 +62,9 @@ def _traces(moving: DataFrame) -> DataFrame:
         .selectExpr("day", "mmsi", "(slot * 65536 + cell_lat) * 65536 + cell_lon AS box")
         .distinct()
     )
-    crowds = visits.groupBy("box").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     by_rarity = "sort_array(collect_list(if(crowd > 1, struct(crowd, box), NULL)))"
     return (
-        visits.join(crowds, "box", "left")
+        visits.withColumn("crowd", F.count("*").over(Window.partitionBy("box")))
         .groupBy("day", "mmsi")
         .agg(F.expr("count(*) AS n_boxes"), F.expr(f"{by_rarity}.box AS shared"))
     )

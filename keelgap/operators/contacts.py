@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelgap.functions import geo, rules
 from keelgap.functions.numbers import millimetres
 from keelgap.operators.pairing import close_pairs
 from keelgap.operators.scoring import with_score
-from keelgap.settings import DEFAULTS, Reach, ScorePoints, Settings
+from keelgap.operators.sequencing import Sequencer
+from keelgap.settings import DEFAULTS, Reach, Settings
+from keelgap.storage.workspace import materialise
 
 PAIR = ("mmsi_a", "mmsi_b")
 MOMENT = (*PAIR, "ts_a", "ts_b")
@@ -18,16 +20,32 @@ MOMENT = (*PAIR, "ts_a", "ts_b")
 NEAR_HIT = Reach(metres=50.0, seconds=180)
 
 
-def distinct_positions(
-    fixes: DataFrame, keys: Sequence[str] = ("mmsi",), carry: Sequence[str] = ()
+def find_contacts(
+    fixes: DataFrame,
+    tracks: Sequencer,
+    reach: Reach,
+    totals: Sequence[Column] = (),
+    opposite: str | None = None,
 ) -> DataFrame:
-    """One row for all fixes of a vessel with the same time and place: that of the lowest id.
+    """The result of ``pairing.close_pairs`` for the distinct times and places of the fixes.
 
-    No other of them can win a tie, so the pair search loses nothing, and a flood of repeated
-    receptions has shrunk to one row before it is shuffled.
+    Repeated receptions are merged into one point, described by the aggregates ``totals``,
+    before anything is compared. If ``tracks`` has keys besides ``mmsi``, each of their values
+    is a search of its own.
     """
-    carried = (F.expr(f"min_by({name}, fix_id) AS {name}") for name in carry)
-    return fixes.groupBy(*keys, "ts", "lat", "lon").agg(F.expr("min(fix_id) AS fix_id"), *carried)
+    spot = [*tracks.partition, "ts", "lat", "lon", *filter(None, [opposite])]
+    sliced = tracks.sliced(fixes)
+    points = sliced.groupBy(spot).agg(*totals) if totals else sliced.select(spot).distinct()
+    if not tracks.has_bursts:
+        return close_pairs(points, reach, tracks.keys[1:], opposite)
+    stored = materialise(points, "points")
+    return close_pairs(stored, reach, tracks.keys[1:], opposite, salt=tracks.slice_column)
+
+
+def of_first_fix(*columns: str) -> list[Column]:
+    """Totals that let a point stand for its fix of the lowest id; no other could win a tie."""
+    values = (F.expr(f"min_by({name}, fix_id) AS {name}") for name in columns)
+    return [F.expr("min(fix_id) AS fix_id"), *values]
 
 
 def closest(contacts: DataFrame, per: Sequence[str] = PAIR) -> DataFrame:
@@ -42,9 +60,9 @@ def closest(contacts: DataFrame, per: Sequence[str] = PAIR) -> DataFrame:
     )
 
 
-def as_events(contacts: DataFrame, points: ScorePoints = DEFAULTS.points) -> DataFrame:
+def as_events(contacts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score contacts and place each at the earlier of its times, midway between the vessels."""
-    return with_score(contacts, points).withColumns(
+    return with_score(contacts, settings).withColumns(
         {
             "collision_ts": F.least("ts_a", "ts_b"),
             "collision_lat": F.expr("(lat_a + lat_b) / 2"),
@@ -53,19 +71,18 @@ def as_events(contacts: DataFrame, points: ScorePoints = DEFAULTS.points) -> Dat
     )
 
 
-def moment_sizes(fixes: DataFrame, reach: Reach = DEFAULTS.contact) -> DataFrame:
+def moment_sizes(fixes: DataFrame, tracks: Sequencer, reach: Reach = DEFAULTS.contact) -> DataFrame:
     """Per vessel pair and two report times: how many pairs of fixes are in reach, and how near."""
-    points = fixes.groupBy("mmsi", "ts", "lat", "lon").count()
     return (
-        close_pairs(points, reach)
+        find_contacts(fixes, tracks, reach, [F.expr("count(*) AS n")])
         .groupBy(*MOMENT)
-        .agg(F.expr("sum(count_a * count_b) AS n_fix_pairs"), F.expr("min(dist_m) AS min_dist_m"))
+        .agg(F.expr("sum(n_a * n_b) AS n_fix_pairs"), F.expr("min(dist_m) AS min_dist_m"))
     )
 
 
-def contact_totals(fixes: DataFrame, reach: Reach = DEFAULTS.contact) -> DataFrame:
+def pair_totals(fixes: DataFrame, tracks: Sequencer, reach: Reach = DEFAULTS.contact) -> DataFrame:
     """Per vessel pair: at how many moments, how near and from when to when it was in reach."""
-    contacts = close_pairs(fixes.select("mmsi", "ts", "lat", "lon").distinct(), reach)
+    contacts = find_contacts(fixes, tracks, reach)
     return contacts.groupBy(*PAIR).agg(
         F.expr("count(DISTINCT ts_a, ts_b) AS n_contacts"),
         F.expr("min(dist_m) AS min_dist_m"),
@@ -75,23 +92,14 @@ def contact_totals(fixes: DataFrame, reach: Reach = DEFAULTS.contact) -> DataFra
 
 
 def near_hits(
-    cleaned: DataFrame,
-    settings: Settings = DEFAULTS,
-    reach: Reach = NEAR_HIT,
-    keys: Sequence[str] = ("mmsi",),
+    cleaned: DataFrame, tracks: Sequencer, reach: Reach = NEAR_HIT, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per moving and still vessel: the passes of the one within ``reach`` of the other.
-
-    ``keys`` may name the columns that ``cleaned`` is partitioned by, which saves a shuffle.
-    """
+    """Per moving and still vessel: the passes of the one within ``reach`` of the other."""
+    still = rules.is_still(settings)
     moves = rules.is_under_way(settings) & ~rules.is_service_craft(settings)
-    points = (
-        cleaned.where(rules.is_still(settings) | moves)
-        .withColumn("still", rules.is_still(settings))
-        .groupBy(*keys, "ts", "lat", "lon", "still")
-        .agg(F.expr("max(sog) AS sog"))
-    )
-    passes = close_pairs(points, reach, opposite="still").selectExpr(
+    either = cleaned.where(still | moves).withColumn("still", still)
+    contacts = find_contacts(either, tracks, reach, [F.expr("max(sog) AS sog")], opposite="still")
+    passes = contacts.selectExpr(
         "if(still_a, mmsi_b, mmsi_a) AS moving_mmsi",
         "if(still_b, mmsi_b, mmsi_a) AS still_mmsi",
         "if(still_a, ts_b, ts_a) AS ts",

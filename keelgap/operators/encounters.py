@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock
 from keelgap.operators import naming, spans
 from keelgap.operators.components import components, with_root
-from keelgap.operators.contacts import PAIR
+from keelgap.operators.contacts import PAIR, find_contacts
 from keelgap.operators.movement import MAX_STEP_SECONDS
-from keelgap.operators.pairing import close_pairs
 from keelgap.operators.ranking import danger_order
 from keelgap.operators.scoring import CLOSE_M
+from keelgap.operators.sequencing import Sequencer
 from keelgap.settings import Reach
 from keelgap.storage.workspace import materialise
 
@@ -48,12 +48,15 @@ def episodes(scored: DataFrame) -> DataFrame:
 
 
 def sensitivity(
-    points: DataFrame, metres: Sequence[int] = TRIAL_METRES, seconds: Sequence[int] = TRIAL_SECONDS
+    moving: DataFrame,
+    tracks: Sequencer,
+    metres: Sequence[int] = TRIAL_METRES,
+    seconds: Sequence[int] = TRIAL_SECONDS,
 ) -> DataFrame:
     """The pairs and vessels that meet under each combination of limits, from one widest search."""
     limits = list(product(metres, seconds))
     nearest = (
-        close_pairs(points, Reach(max(metres), max(seconds)))
+        find_contacts(moving, tracks, Reach(max(metres), max(seconds)))
         .withColumn("dt_sec", F.abs(clock.seconds_between("ts_a", "ts_b")))
         .groupBy(*PAIR)
         .agg(*(F.expr(f"min(if(dt_sec <= {s}, dist_m, NULL)) AS within_{s}") for s in seconds))

@@ -9,6 +9,9 @@ the join key is a *tile*: two blocks of one cell that hold different vessels. Th
 * a vessel's own rows meet only in the blocks where it borders on another vessel;
 * a tile holds about two blocks of rows, however crowded its cell, and tiles spread over tasks.
 
+Lining up is a window over the cell. Where a transmitter floods a cell with more rows than one
+task should see, the window runs over counts of rows instead, which are then joined back.
+
 Both sides of the join are the same rows, so Spark shuffles them once.
 """
 
@@ -32,20 +35,24 @@ _CELL_PER_REACH = 5
 
 
 def close_pairs(
-    points: DataFrame, reach: Reach, same: Sequence[str] = (), opposite: str | None = None
+    points: DataFrame,
+    reach: Reach,
+    same: Sequence[str] = (),
+    opposite: str | None = None,
+    salt: str | None = None,
 ) -> DataFrame:
     """Every two rows with ``mmsi_a < mmsi_b`` that lie within ``reach``, with their ``dist_m``.
 
     ``points`` are distinct rows with mmsi, ts, lat and lon. All their columns come back with
     the suffixes ``_a`` and ``_b``, except those named in ``same``, in which both rows must
-    agree. If ``opposite`` names a boolean column, the two rows must differ in it.
+    agree. See :func:`tiles` for ``opposite`` and ``salt``.
     """
     position = geo.cartesian()
     # The straight line through the earth rejects most comparisons without trigonometry.
     offsets = (f"({axis}_a - {axis}_b)" for axis in position)
     chord_squared = " + ".join(f"{offset} * {offset}" for offset in offsets)
     candidates = join_tiles(
-        tiles(place(points, reach, same), opposite).withColumns(position),
+        tiles(place(points, reach, same), opposite, salt).withColumns(position),
         f"abs(unix_seconds(ts_a) - unix_seconds(ts_b)) <= {reach.seconds} "
         f"AND {chord_squared} <= {sql((reach.metres + grid.SLACK_M) ** 2)}",
         same,
@@ -67,12 +74,21 @@ def place(points: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFram
     return grid.cover(points.withColumns(position), extents, same).drop(*position)
 
 
-def tiles(placed: DataFrame, opposite: str | None = None) -> DataFrame:
-    """Copy each of the distinct rows in ``placed`` into the tiles of its ``_cell`` that need it."""
+def tiles(placed: DataFrame, opposite: str | None = None, salt: str | None = None) -> DataFrame:
+    """Copy each of the distinct rows in ``placed`` into the tiles of its ``_cell`` that need it.
+
+    If ``opposite`` names a boolean column, only rows that differ in it will meet. If cells may
+    be flooded, ``salt`` names a column that splits a vessel's rows; they are then read twice.
+    """
     size = int(placed.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
     payload = [name for name in placed.columns if name != CELL]
-    lined_up = _two_lines(placed, opposite) if opposite else _one_line(placed)
-    # A row's place among those of its vessel comes from its content, not from the order in
+    if salt:
+        group = [CELL, "mmsi", salt, *filter(None, [opposite])]
+        lined_up = placed.join(_line_up(placed.groupBy(group).count(), "count", opposite), group)
+    else:
+        lined_up = _line_up(placed, "1", opposite)
+
+    # A row's seat among those of its vessel comes from its content, not from the order in
     # which it was fetched, so a task that is run again fills the same blocks.
     seat = f"_own_from + pmod(xxhash64({', '.join(payload)}), _own_to - _own_from)"
     lower = f"if(_skip_from > 0, sequence(0L, (_skip_from - 1) div {size}), array())"
@@ -80,8 +96,7 @@ def tiles(placed: DataFrame, opposite: str | None = None) -> DataFrame:
     # Blocks of the first line get even numbers and those of the second odd ones.
     own_line, other_line = (f"int({opposite})", f"int(NOT {opposite})") if opposite else (0, 0)
     return (
-        lined_up.where("_skip_to - _skip_from < _end")
-        .selectExpr("*", f"explode(array_union({lower}, {higher})) AS _nth_block")
+        lined_up.selectExpr("*", f"explode(array_union({lower}, {higher})) AS _nth_block")
         .selectExpr(
             *payload,
             CELL,
@@ -116,42 +131,34 @@ def join_tiles(tiled: DataFrame, condition: str, same: Sequence[str] = ()) -> Da
     )
 
 
-def _one_line(placed: DataFrame) -> DataFrame:
-    """Line up each cell by vessel; a row's partners are the whole line but for its own vessel.
+def _line_up(rows: DataFrame, seats: str, flag: str | None) -> DataFrame:
+    """Line up each cell by vessel, every row taking ``seats``; drop the rows without a partner.
 
-    The vessel occupies ``_own_from`` up to ``_own_to``. The line of partners has ``_end``
-    places, of which ``_skip_from`` up to ``_skip_to`` are the vessel's own.
+    A row's vessel sits from ``_own_from`` up to ``_own_to``. Its partners sit in a line of
+    ``_end`` seats, of which ``_skip_from`` up to ``_skip_to`` are its own vessel's. That is its
+    own line, unless a ``flag`` divides the cell into two lines that face each other.
     """
-    line = Window.partitionBy(CELL).orderBy("mmsi")
-    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.count("*")
-    return placed.withColumns(
-        {
-            "_own_from": F.rank().over(line) - 1,
-            "_own_to": rows.over(line),
-            "_end": rows.over(whole_line),
-        }
-    ).selectExpr("*", "_own_from AS _skip_from", "_own_to AS _skip_to")
-
-
-def _two_lines(placed: DataFrame, flag: str) -> DataFrame:
-    """As :func:`_one_line`, with one line for each value of ``flag``, facing the other."""
-    line = Window.partitionBy(CELL).orderBy("mmsi")
-    flagged = F.count_if(flag)
-    counted = _one_line(placed).withColumns(
-        {
-            "_flagged_from": flagged.over(line.rangeBetween(Window.unboundedPreceding, -1)),
-            "_flagged_to": flagged.over(line),
-            "_flagged_end": flagged.over(
-                line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
-    return counted.selectExpr(
-        *placed.columns,
-        f"if({flag}, _flagged_from, _own_from - _flagged_from) AS _own_from",
-        f"if({flag}, _flagged_to, _own_to - _flagged_to) AS _own_to",
-        f"if({flag}, _own_from - _flagged_from, _flagged_from) AS _skip_from",
-        f"if({flag}, _own_to - _flagged_to, _flagged_to) AS _skip_to",
-        f"if({flag}, _end - _flagged_end, _flagged_end) AS _end",
+    by_vessel = Window.partitionBy(CELL).orderBy("mmsi")
+    upper_bounds = {"from": -1, "to": Window.currentRow, "end": Window.unboundedFollowing}
+    counts, own, facing = {}, {}, {}
+    for mark, bound in upper_bounds.items():
+        frame = by_vessel.rangeBetween(Window.unboundedPreceding, bound)
+        every, flagged = f"_all_{mark}", f"_flagged_{mark}"
+        counts[every] = F.zeroifnull(F.expr(f"sum({seats})").over(frame))
+        own[mark] = facing[mark] = every
+        if flag:
+            counts[flagged] = F.zeroifnull(F.expr(f"sum(if({flag}, {seats}, 0))").over(frame))
+            own[mark] = f"if({flag}, {flagged}, {every} - {flagged})"
+            facing[mark] = f"{every} - {own[mark]}"
+    return (
+        rows.withColumns(counts)
+        .selectExpr(
+            *(name for name in rows.columns if name != seats),
+            f"{own['from']} AS _own_from",
+            f"{own['to']} AS _own_to",
+            f"{facing['from']} AS _skip_from",
+            f"{facing['to']} AS _skip_to",
+            f"{facing['end']} AS _end",
+        )
+        .where("_skip_to - _skip_from < _end")
     )

@@ -11,7 +11,7 @@ from enum import IntFlag, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelgap.settings import DEFAULTS, ScorePoints
+from keelgap.settings import DEFAULTS, Settings
 
 CLOSE_M = 20
 MEDIUM_M = 50
@@ -47,7 +47,7 @@ def _either_shows(sign: Sign) -> str:
 
 
 # The five parts of the score. In each, the first rule that holds gives the points of that name
-# in ScorePoints; if none holds the part is 0. Sparse reporting is held against vessel a only.
+# in ScorePoints; if none holds the part is 0. Sparse reporting is that of vessel a.
 PARTS = {
     "dist_points": {
         "dist_close": f"dist_m <= {CLOSE_M}",
@@ -72,9 +72,11 @@ def signs() -> Column:
     return F.expr(" + ".join(f"if({test}, {sign.value}, 0)" for sign, test in _SIGN_TESTS.items()))
 
 
-def with_score(pairs: DataFrame, points: ScorePoints = DEFAULTS.points) -> DataFrame:
+def with_score(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the five parts and their sum, ``danger_score``, to pairs with distance and signs."""
-    values = asdict(points)
+    if settings.sparse_on_both_sides:
+        pairs = pairs.withColumn("signs_a", F.expr(f"signs_a | signs_b & {Sign.SPARSE.value}"))
+    values = asdict(settings.points)
     parts = {part: _first_rule(rules, values) for part, rules in PARTS.items()}
     return pairs.withColumns(parts).withColumn("danger_score", F.expr(" + ".join(PARTS)))
 

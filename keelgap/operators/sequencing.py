@@ -31,6 +31,9 @@ _MAX_SLICE_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
+# A whole slice of one key's rows within this time is a burst.
+_BURST_SECONDS = 300
+
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
@@ -38,12 +41,14 @@ class Cuts:
 
     ``applies`` holds for the rows of a cut key, ``place`` is a row's key and order as a struct,
     and ``places`` is the sorted array of the ``count`` places after which a slice ends.
+    ``bursts`` says whether two cuts of one key are only minutes apart.
     """
 
     applies: Column
     place: Column
     places: Column
     count: int
+    bursts: bool
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of cuts before each row, by binary search; 0 for a key that is not cut."""
@@ -95,6 +100,11 @@ class Sequencer:
         """The columns that identify a slice. Grouping by a superset of them needs no shuffle."""
         return (*self.keys, self.slice_column) if self.cuts else self.keys
 
+    @property
+    def has_bursts(self) -> bool:
+        """Whether a series ordered by ``ts`` has more rows in minutes than one task should see."""
+        return self.cuts is not None and self.cuts.bursts
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all the columns of :attr:`partition`."""
         if self.cuts is None or self.slice_column in rows.columns:
@@ -211,12 +221,16 @@ def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows:
     for key in keys:
         sample = sample.where(f"{key} IS NOT NULL")
     place, per_key = F.struct(*keys, *order), Window.partitionBy(*keys)
+    in_order = per_key.orderBy(*order)
+    time = F.expr("unix_seconds(ts)" if order[0] == "ts" else "bigint(NULL)")
     found = (
-        sample.withColumn("_nth", F.row_number().over(per_key.orderBy(*order)))
+        sample.withColumn("_nth", F.row_number().over(in_order))
         .withColumn("_of", F.count("*").over(per_key))
         .where(f"_nth % {every} = 0 AND _of > {int(whole_rows * fraction)}")
+        .withColumn("_seconds", time - F.lag(time).over(in_order))
         .agg(
             F.count("*").alias("n_cuts"),
+            F.expr(f"count_if(_seconds <= {_BURST_SECONDS}) > 0 AS bursts"),
             F.to_json(F.collect_list(place), {"timeZone": "UTC"}).alias("places"),
             *(F.collect_set(key).alias("cut_keys") for key in keys),
         )
@@ -227,4 +241,4 @@ def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows:
     schema = f"array<{sample.schema.simpleString()}>"
     places = F.sort_array(F.from_json(F.lit(found.places), schema))
     applies = F.col(keys[0]).isin(sorted(found.cut_keys)) if keys else F.lit(True)
-    return Cuts(applies, place, places, found.n_cuts)
+    return Cuts(applies, place, places, found.n_cuts, found.bursts)

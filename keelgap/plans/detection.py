@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from keelgap.operators import cleaning, naming, ranking, scoring
 from keelgap.operators.areas import in_watch_areas
-from keelgap.operators.contacts import MOMENT, PAIR, as_events, closest, distinct_positions
+from keelgap.operators.contacts import MOMENT, PAIR, as_events, closest, find_contacts, of_first_fix
 from keelgap.operators.history import with_history
-from keelgap.operators.pairing import close_pairs
 from keelgap.operators.sequencing import Sequencer, track_order
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.workspace import materialise, small_table
@@ -34,7 +33,7 @@ class Detection:
         self.cleaned = cleaned
         self.tracks = tracks
         self.settings = settings
-        self._search_keys = tuple(key for key in tracks.keys if key != "mmsi")
+        self._search_keys = tracks.keys[1:]
 
     @classmethod
     def over(cls, fixes: DataFrame, settings: Settings = DEFAULTS) -> "Detection":
@@ -78,8 +77,7 @@ class Detection:
     def contacts(self, carry: Sequence[str] = ()) -> DataFrame:
         """All contacts between distinct positions, with the history columns named in ``carry``."""
         source = self.history.withColumn("signs", scoring.signs()) if carry else self.moving
-        points = distinct_positions(self.tracks.sliced(source), self.tracks.partition, carry)
-        return close_pairs(points, self.settings.contact, same=self._search_keys)
+        return find_contacts(source, self.tracks, self.settings.contact, of_first_fix(*carry))
 
     def moments(self, carry: Sequence[str] = ()) -> DataFrame:
         """One contact for each vessel pair and two report times, with its ``dt_sec``."""
@@ -89,7 +87,7 @@ class Detection:
     @cached_property
     def scored(self) -> DataFrame:
         """Every moment of contact with its score and the parts of that score."""
-        return as_events(self.moments(["signs"]), self.settings.points)
+        return as_events(self.moments(["signs"]), self.settings)
 
     def closest_passes(self, carry: Sequence[str] = ()) -> DataFrame:
         """The closest contact of each vessel pair."""
@@ -97,7 +95,7 @@ class Detection:
 
     def events(self, carry: Sequence[str] = ()) -> DataFrame:
         """Each vessel pair's closest approach, scored, even if a wider pass would score more."""
-        return as_events(self.closest_passes(["signs", *carry]), self.settings.points)
+        return as_events(self.closest_passes(["signs", *carry]), self.settings)
 
     def ranked(self) -> DataFrame:
         """Run the search, and give every event its ``event_rank``."""

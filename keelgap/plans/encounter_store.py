@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock, geo
 from keelgap.functions.numbers import millimetres
 from keelgap.operators import scoring
-from keelgap.operators.contacts import PAIR, as_events, closest, distinct_positions
+from keelgap.operators.contacts import PAIR, as_events, closest, find_contacts, of_first_fix
 from keelgap.operators.history import MOTION, with_changes
-from keelgap.operators.pairing import close_pairs
 from keelgap.plans.detection import EVENT_VALUES, Detection
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.versioned import NO_PARTITION, VersionedTable, by_day, by_week
@@ -70,7 +69,7 @@ class EncounterStore:
                 .withColumn(f"signs_{side}", F.expr(f"signs_{side} | coalesce(further, 0)"))
                 .drop("further")
             )
-        return as_events(pairs, self._settings.points).select(*PAIR, *EVENT_VALUES)
+        return as_events(pairs, self._settings).select(*PAIR, *EVENT_VALUES)
 
 
 def _replace_days(table: VersionedTable, rows: DataFrame, days: set[int]) -> None:
@@ -95,8 +94,8 @@ def _daily_contacts(detection: Detection) -> DataFrame:
     linked = tracks.with_neighbours(detection.moving, previous=MOTION).withColumns(
         {f"prev_{name}": F.when(same_day, F.col(f"prev_{name}")) for name in MOTION}
     )
-    points = distinct_positions(_signs_from_previous(linked), tracks.partition, ["signs"])
-    contacts = close_pairs(points, detection.settings.contact)
+    signed = _signs_from_previous(linked)
+    contacts = find_contacts(signed, tracks, detection.settings.contact, of_first_fix("signs"))
     return closest(contacts.withColumn("day_no", by_day("greatest(ts_a, ts_b)")), (*PAIR, "day_no"))
 
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.operators import approach, cleaning, co_travel, contacts
-from keelgap.queries.inputs import standard_search, valid_fixes
+from keelgap.queries.inputs import standard_search, valid_tracks
 
 
 def worldwide_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close passes of moving vessels anywhere on earth, at the date line and the poles too."""
-    return contacts.contact_totals(cleaning.under_way(valid_fixes(spark, data_dir)))
+    valid, tracks = valid_tracks(spark, data_dir)
+    return contacts.pair_totals(cleaning.under_way(valid), tracks)
 
 
 def stationary_near_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving vessels that passed within 50 m of a moored or anchored one."""
     search = standard_search(spark, data_dir)
-    return contacts.near_hits(search.cleaned, keys=search.tracks.partition)
+    return contacts.near_hits(search.cleaned, search.tracks)
 
 
 def interpolated_approach(spark: SparkSession, data_dir: str) -> DataFrame:

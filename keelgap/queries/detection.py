@@ -45,7 +45,8 @@ def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every moment of contact, how many pairs of fixes were merged into it."""
-    return contacts.moment_sizes(standard_search(spark, data_dir).moving)
+    search = standard_search(spark, data_dir)
+    return contacts.moment_sizes(search.moving, search.tracks)
 
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

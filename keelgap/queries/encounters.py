@@ -44,8 +44,7 @@ def score_profile_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of encounters depends on the limits for distance and time."""
     search = standard_search(spark, data_dir)
-    points = search.moving.select(*search.tracks.partition, "ts", "lat", "lon").distinct()
-    return encounters.sensitivity(points)
+    return encounters.sensitivity(search.moving, search.tracks)
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

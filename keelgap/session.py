@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works on any session it is given."""
+"""A Spark session for the command line. The library itself needs none of its settings."""
 
 from pyspark.sql import SparkSession
 

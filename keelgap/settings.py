@@ -74,6 +74,8 @@ class Settings:
     service_words: tuple[str, ...] = ("RESCUE", "KBV", "SVITZER", "PILOT", "SAR")
     contact: Reach = Reach(metres=150.0, seconds=30)
     points: ScorePoints = ScorePoints()
+    # Whether either vessel's sparse reporting costs points, or only the lower-numbered one's.
+    sparse_on_both_sides: bool = False
     # The reporting grid of density maps; the pair search sizes its own cells.
     cell_deg: float = 0.01
     bin_seconds: int = 60

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from keelgap.functions import clock, geo, rules
 from keelgap.operators import cleaning, grid
-from keelgap.operators.contacts import PAIR
-from keelgap.operators.pairing import close_pairs
+from keelgap.operators.contacts import PAIR, find_contacts
+from keelgap.operators.sequencing import track_order
 from keelgap.plans.encounter_store import EncounterStore
 from keelgap.storage.versioned import VersionedTable, by_day, by_week
 from keelgap.storage.workspace import materialise
@@ -37,12 +37,12 @@ class ProximityAlerts(LiveTable):
     def prepare(self, fixes: DataFrame) -> DataFrame:
         under_way = cleaning.under_way(cleaning.valid(fixes), self.settings)
         in_area = under_way.where(rules.in_circle(self.settings.area))
-        return in_area.select("mmsi", "ts", "lat", "lon")
+        return in_area.select("fix_id", "mmsi", "ts", "lat", "lon")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialise(batch.distinct(), "batch", self.spark)
-        points = new.union(self._stored_around(new)).distinct() if self._positions.exists() else new
-        self.result.merge(self._alerts(points), self._merge_alerts)
+        new = materialise(batch, "batch", self.spark)
+        searched = new.union(self._stored_around(new)) if self._positions.exists() else new
+        self.result.merge(self._alerts(searched), self._merge_alerts)
         if awaits(self._positions, batch_id):
             self._positions.append(new, batch_id=batch_id)
 
@@ -61,21 +61,21 @@ class ProximityAlerts(LiveTable):
         days = F.explode(clock.periods_touched("ts", -reach.seconds, reach.seconds, clock.DAY))
         stored = self._positions.read(day for (day,) in new.select(days).distinct().collect())
         reached = grid.cover(new.withColumns(position), extents).select(grid.CELL).distinct()
-        return (
+        around = (
             stored.withColumns(position)
             .withColumn(grid.CELL, grid.cell_of([*position, "unix_seconds(ts)"], extents))
             .join(reached, grid.CELL, "left_semi")
-            .select(new.columns)
         )
+        return materialise(around.select(new.columns), "around")
 
-    def _alerts(self, points: DataFrame) -> DataFrame:
+    def _alerts(self, fixes: DataFrame) -> DataFrame:
         """A minute has only so many combinations of two report times, which bounds the sets."""
         minute = clock.period_start("least(ts_a, ts_b)", clock.MINUTE)
         # Both times, as seconds from the start of the minute, in one number.
         span = clock.MINUTE + self.settings.contact.seconds
         first, second = (clock.seconds_between("minute_ts", f"ts_{side}") for side in "ab")
         return (
-            close_pairs(points, self.settings.contact)
+            find_contacts(fixes, track_order(fixes), self.settings.contact)
             .withColumn("minute_ts", minute)
             .groupBy(*PAIR, "minute_ts")
             .agg(

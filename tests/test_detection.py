@@ -114,9 +114,12 @@ def test_ranks_go_by_score_then_distance_then_vessel(spark):
 
 
 def test_settings_change_reach_points_and_length_of_the_list(spark):
-    settings = Settings(contact=Reach(400.0, 5), points=ScorePoints(dist_far=77), top_n=1)
-    top = search(spark, *encounter(0, 399.0), *encounter(1, 30.0), settings=settings).top_events()
-    assert_rows(top.select("mmsi_a", "name_a", "danger_score"), [(1, None, 77)])
+    settings = Settings(
+        contact=Reach(400.0, 5), points=ScorePoints(dist_far=77), sparse_on_both_sides=True, top_n=1
+    )
+    fixes = encounter(0, 399.0, gap=(60, 121)) + encounter(1, 30.0)
+    top = search(spark, *fixes, settings=settings).top_events()
+    assert_rows(top.select("mmsi_a", "name_a", "danger_score"), [(1, None, 77 - 30)])
 
 
 def test_a_vessel_is_named_by_its_first_name_that_is_not_blank(spark):

@@ -62,11 +62,12 @@ def test_each_close_pair_is_found_once(request, session, points, reach):
     assert_rows(found.select("fix_id_a", "fix_id_b"), expected)
 
 
+@pytest.mark.parametrize("salt", [None, "third"])
 @pytest.mark.parametrize("alike", [True, False], ids=["same", "opposite"])
-def test_pairs_can_be_limited_to_equal_or_opposite_rows(cramped, points, alike):
-    table = frame(cramped, points).selectExpr(*POINT, "sog = 0 AS still")
+def test_pairs_can_be_limited_to_equal_or_opposite_rows(cramped, points, alike, salt):
+    table = frame(cramped, points).selectExpr(*POINT, "sog = 0 AS still", "fix_id % 3 AS third")
     limit = {"same": ["still"]} if alike else {"opposite": "still"}
-    found = pairing.close_pairs(table, Reach(150, 30), **limit)
+    found = pairing.close_pairs(table, Reach(150, 30), salt=salt, **limit)
     expected = [
         (a["fix_id"], b["fix_id"])
         for a, b in every_close_pair(points, Reach(150, 30))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keelgap.operators import ranking
 from keelgap.operators.sequencing import SLICE_ROWS_SETTING, Sequencer, track_order
 from keelgap.plans.detection import Detection
+from keelgap.queries import detection
 from keelgap.sources.tables import read_fixes
-from tests.comparing import assert_rows, assert_same
+from tests.comparing import ask, assert_rows, assert_same, database
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,16 @@ def test_a_flood_of_copies_in_one_second_is_spread_over_slices(cramped, rough_di
     [(largest,)] = slices.agg(F.max("count")).collect()
     assert flood > 1000
     assert largest < 120
+    assert tracks.has_bursts
+
+
+def test_a_vessel_that_is_busy_all_month_is_cut_but_has_no_bursts(spark, data_root):
+    session, folder = spark.newSession(), f"{data_root}/sf0.01"
+    session.conf.set(SLICE_ROWS_SETTING, "400")
+    tracks = track_order(read_fixes(session, folder))
+    assert tracks.cuts is not None
+    assert not tracks.has_bursts
+    assert_same(detection.scored_pairs(session, folder), ask(database(folder), "scored_pairs"))
 
 
 def test_thousands_of_cuts_are_no_burden_to_the_planner(spark, rough_dir):
