@@ -12,8 +12,9 @@ The sample only places the cuts: any set of cuts gives the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ _SAMPLES_PER_SLICE = 32
 _BURST_SECONDS = 300
 
 
+class _Side(NamedTuple):
+    """A direction: how to look one row that way, and which row of a slice there is nearest."""
+
+    prefix: str
+    shift: Callable[..., Column]
+    facing: Callable[[Column, Column], Column]
+
+
+_PREV = _Side("prev", F.lag, F.max_by)
+_NEXT = _Side("next", F.lead, F.min_by)
+
+
 @dataclass(frozen=True, eq=False)
 class Cuts:
     """Where series are cut.
@@ -117,28 +130,28 @@ class Sequencer:
         """Add ``prev_<column>`` and ``next_<column>``; null at the ends of a series."""
         rows = self.sliced(rows)
         window = self._in_slice()
-        both_sides = (("prev", previous, F.lag, F.max_by), ("next", following, F.lead, F.min_by))
-        sides = [side for side in both_sides if side[1]]
+        sides = {side: names for side, names in ((_PREV, previous), (_NEXT, following)) if names}
         local = {
-            f"{side}_{name}": shift(name).over(window)
-            for side, names, shift, _ in sides
+            f"{side.prefix}_{name}": side.shift(name).over(window)
+            for side, names in sides.items()
             for name in names
         }
         if self.cuts is None:
             return rows.withColumns(local)
 
         # The outermost row of a slice takes its values from the facing row of the slice beyond.
-        facing_rows, handed_over, mended = [], [], {}
-        for side, names, shift, facing in sides:
-            at_edge, beyond = f"_no_{side}", f"_{side}_slice"
-            local[at_edge] = shift(F.lit(False), 1, True).over(window)
-            facing_rows.append(facing(F.struct(*names), F.struct(*self.order)).alias(beyond))
-            handed_over.append(shift(beyond).over(self._across_slices()).alias(beyond))
+        at_edges, facing_rows, handed_over, mended = {}, [], {}, {}
+        for side, names in sides.items():
+            at_edge, beyond = f"_no_{side.prefix}", f"_{side.prefix}_slice"
+            at_edges[at_edge] = side.shift(F.lit(False), 1, True).over(window)
+            facing_rows.append(side.facing(F.struct(*names), F.struct(*self.order)).alias(beyond))
+            handed_over[beyond] = side.shift(beyond).over(self._across_slices())
             for name in names:
-                mended[f"{side}_{name}"] = F.expr(f"if({at_edge}, {beyond}.{name}, {side}_{name})")
-        seams = self._per_slice(rows, *facing_rows).select(*self.partition, *handed_over)
-        joined = self._join_seams(rows.withColumns(local), seams)
-        return joined.withColumns(mended).drop("_no_prev", "_prev_slice", "_no_next", "_next_slice")
+                column = f"{side.prefix}_{name}"
+                mended[column] = F.expr(f"if({at_edge}, {beyond}.{name}, {column})")
+        seams = self._per_slice(rows, *facing_rows).withColumns(handed_over)
+        joined = self._join_seams(rows.withColumns(local | at_edges), seams)
+        return joined.withColumns(mended).drop(*at_edges, *handed_over)
 
     def with_running_max(
         self, rows: DataFrame, name: str, value: Column, include_current: bool = True
@@ -204,7 +217,8 @@ def _limits(spark: SparkSession, total: int) -> tuple[int, int]:
     fewest = total // MAX_CUTS + 1
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
     if fixed:
-        return (max(int(fixed), fewest),) * 2
+        slice_rows = max(int(fixed), fewest)
+        return slice_rows, slice_rows
     # Slices are a fraction of a shuffle partition, so that hashing them fills partitions evenly.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = total // (partitions * _SLICES_PER_PARTITION)
@@ -213,7 +227,10 @@ def _limits(spark: SparkSession, total: int) -> tuple[int, int]:
 
 
 def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows: int) -> Cuts | None:
-    """Cut each key of over ``whole_rows`` about every ``slice_rows``; None if there is none."""
+    """Cut each key of over ``whole_rows`` about every ``slice_rows``; None if there is none.
+
+    The sample has about a million rows at most, whatever the size of the input.
+    """
     keys, order = whole.keys, whole.order
     every = min(_SAMPLES_PER_SLICE, slice_rows)
     fraction = every / slice_rows

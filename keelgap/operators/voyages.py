@@ -8,7 +8,7 @@ from keelgap.operators.sequencing import Sequencer, track_order
 
 TEXTS = ("name", "imo", "callsign", "ship_type")
 SIZES = ("size_a", "size_b", "size_c", "size_d")
-_ATTRIBUTES = (*TEXTS, *SIZES)
+ATTRIBUTES = (*TEXTS, *SIZES)
 
 
 def attributable(reports: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def attributable(reports: DataFrame) -> DataFrame:
 def dated_entries(reports: DataFrame) -> DataFrame:
     """One entry per vessel, in which each attribute's latest usable value carries its date.
 
-    Because of the dates, entries from any batches of reports can be merged in any order.
+    Because of the dates, entries from separate batches of reports can be merged in any order.
     """
     usable = {name: (f"trim({name})", "NOT IN ('', 'Unknown', 'Undefined')") for name in TEXTS}
     usable |= {name: (name, "> 0") for name in SIZES}
@@ -27,22 +27,23 @@ def dated_entries(reports: DataFrame) -> DataFrame:
         f"if({value} {test}, struct(ts, report_id, {value} AS value), NULL) AS {name}"
         for name, (value, test) in usable.items()
     )
-    entries = attributable(reports).selectExpr("mmsi", *dated, "ts AS first_ts", "ts AS last_ts")
-    return merge_entries(entries)
+    totals = ("ts AS first_ts", "ts AS last_ts", "1L AS n_reports")
+    return merge_entries(attributable(reports).selectExpr("mmsi", *dated, *totals))
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
     """Combine the dated entries of each vessel into one."""
     return entries.groupBy("mmsi").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in _ATTRIBUTES),
+        *(F.expr(f"max({name}) AS {name}") for name in ATTRIBUTES),
         F.expr("min(first_ts) AS first_ts"),
         F.expr("max(last_ts) AS last_ts"),
+        F.expr("sum(n_reports) AS n_reports"),
     )
 
 
 def current_values(entries: DataFrame) -> DataFrame:
     """Dated entries with the dates taken off."""
-    return entries.withColumns({name: F.expr(f"{name}.value") for name in _ATTRIBUTES})
+    return entries.withColumns({name: F.expr(f"{name}.value") for name in ATTRIBUTES})
 
 
 def destination_history(reports: DataFrame) -> DataFrame:

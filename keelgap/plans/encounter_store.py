@@ -46,7 +46,7 @@ class EncounterStore:
         needed = {day - earlier for day in stale for earlier in spread}
         with scratch(self._fixes.spark):
             detection = Detection.over(self._fixes.read(needed, source), self._settings)
-            _replace_days(self._daily_contacts, _daily_contacts(detection), stale)
+            _replace_days(self._daily_contacts, _daily_contacts(detection, stale), stale)
             _replace_days(self._day_ends, _day_ends(detection.moving), stale)
             self.table.sync(self._scored_pairs(), fixes_version=source.number)
 
@@ -87,15 +87,20 @@ def _signs_from_previous(linked: DataFrame) -> DataFrame:
     return changes.withColumn("signs", scoring.signs())
 
 
-def _daily_contacts(detection: Detection) -> DataFrame:
-    """Each pair's closest contact per day, with signs from fixes of the same day only."""
-    tracks = detection.tracks
+def _daily_contacts(detection: Detection, days: set[int]) -> DataFrame:
+    """Each pair's closest contact per day, with signs from fixes of the same day only.
+
+    A contact belongs to the day of its later fix. Only those of ``days`` are complete.
+    """
+    tracks, reach = detection.tracks, detection.settings.contact
+    may_end_on = clock.periods_touched("ts", 0, reach.seconds, clock.DAY)
+    searched = F.arrays_overlap(may_end_on, F.lit(sorted(days)).cast("array<bigint>"))
     same_day = by_day("prev_ts") == by_day()
     linked = tracks.with_neighbours(detection.moving, previous=MOTION).withColumns(
         {f"prev_{name}": F.when(same_day, F.col(f"prev_{name}")) for name in MOTION}
     )
-    signed = _signs_from_previous(linked)
-    contacts = find_contacts(signed, tracks, detection.settings.contact, of_first_fix("signs"))
+    signed = _signs_from_previous(linked.where(searched))
+    contacts = find_contacts(signed, tracks, reach, of_first_fix("signs"))
     return closest(contacts.withColumn("day_no", by_day("greatest(ts_a, ts_b)")), (*PAIR, "day_no"))
 
 

@@ -47,8 +47,11 @@ class FixStore:
             .agg(F.expr(f"max_by(struct(delivery_id, withdrawn, {values}), delivery_id) AS row"))
             .select("fix_id", "row.*")
         )
+        # Ids rise with time, so this range spares reading all but the recent days.
+        lowest, highest = deliveries.agg(F.min("fix_id"), F.max("fix_id")).first()
         stored = (
             self.table.read()
+            .where(F.col("fix_id").between(lowest, highest))
             .join(deliveries, "fix_id", "left_semi")
             .selectExpr("fix_id", "ts AS old_ts", "delivery_id AS old_delivery_id", "original")
         )

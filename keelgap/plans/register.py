@@ -9,25 +9,29 @@ from keelgap.storage.workspace import scratch
 
 
 class VesselRegister:
-    """Static reports may be loaded in any batches, in any order, and more than once."""
+    """Static reports may be loaded in any batches, in any order, and more than once.
+
+    Reports that are new go to a log first. The register notes how much of the log it has taken
+    in, so each report counts exactly once, wherever a load is stopped.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._seen = VersionedTable(spark, f"{path}/report_ids")
+        self._log = VersionedTable(spark, f"{path}/reports")
         self._entries = VersionedTable(spark, f"{path}/entries", by_vessel())
 
     def load(self, reports: DataFrame) -> None:
         """Upsert the vessels that the reports are about."""
-        ids = voyages.attributable(reports).select("report_id", "mmsi").distinct()
-        if self._seen.exists():
-            ids = ids.join(self._seen.read(), "report_id", "left_anti")
-        self._seen.append(ids)
-        counts = self._seen.read().groupBy("mmsi").agg(F.expr("count(*) AS n_reports"))
-        with scratch(self._spark):
-            self._entries.merge(
-                voyages.dated_entries(reports),
-                lambda entries: voyages.merge_entries(entries).join(counts, "mmsi"),
-            )
+        used = ("report_id", "mmsi", "ts", *voyages.ATTRIBUTES)
+        new = voyages.attributable(reports).select(*used).dropDuplicates(["report_id"])
+        if self._log.exists():
+            new = new.join(self._log.read(), "report_id", "left_anti")
+        load_no = self._log.version().number + 1
+        self._log.append(new.withColumn("load_no", F.lit(load_no)))
+
+        taken_in = self._entries.version().notes.get("load_no", 0)
+        entries = voyages.dated_entries(self._log.read().where(f"load_no > {taken_in}"))
+        with scratch(self._entries.spark):
+            self._entries.merge(entries, voyages.merge_entries, load_no=load_no)
 
     def read(self) -> DataFrame:
         """The current record of every vessel."""
