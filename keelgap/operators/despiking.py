@@ -19,7 +19,7 @@ _STATUSES = ("kept", "repeat", "jump")
 
 
 def despike(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge each fix against its vessel's latest kept fix, named by ``anchor_fix_id``.
+    """Check each fix against its vessel's latest kept fix, named by ``anchor_fix_id``.
 
     ``status`` is 'repeat' in that fix's second, 'jump' beyond its reach, and else 'kept'.
     """
@@ -58,7 +58,7 @@ def split_tracks(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAU
 
 
 def despike_step(rows: Arrays, anchor: State, max_knots: float) -> tuple[Arrays, State]:
-    """Judge consecutive fixes of one vessel. The state is its latest kept fix."""
+    """Check consecutive fixes of one vessel. The state is its latest kept fix."""
     names = ("fix_id", *_POINT)
     if anchor is None:
         ids, t, lat, lon = (rows[name] for name in names)

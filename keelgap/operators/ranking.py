@@ -34,10 +34,8 @@ def with_rank(events: DataFrame, name: str = "event_rank") -> DataFrame:
 
 
 def top(events: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most dangerous events with their ``event_rank``, without sorting the others."""
-    order = danger_order()
-    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return events.orderBy(*order).limit(n).withColumn("event_rank", rank)
+    """The ``n`` most dangerous events in order, found without sorting the others."""
+    return events.orderBy(*danger_order()).limit(n)
 
 
 def top_per(

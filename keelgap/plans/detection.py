@@ -107,10 +107,12 @@ class Detection:
         Only the fixes of the few vessels concerned are read for their names.
         """
         events = self.events().select(*PAIR, *EVENT_VALUES)
-        leaders = ranking.top(events, self.settings.top_n)
-        found = leaders.toArrow().to_pylist()
+        found = ranking.top(events, self.settings.top_n).toArrow().to_pylist()
         vessels = sorted({event[side] for event in found for side in PAIR})
         names = dict(naming.first_names(self.cleaned.where(F.col("mmsi").isin(vessels))).collect())
-        named = [(*event.values(), *(names.get(event[side]) for side in PAIR)) for event in found]
-        schema = f"{leaders.schema.toDDL()}, name_a string, name_b string"
+        named = [
+            (rank, *(names.get(event[side]) for side in PAIR), *event.values())
+            for rank, event in enumerate(found, 1)
+        ]
+        schema = f"event_rank bigint, name_a string, name_b string, {events.schema.toDDL()}"
         return small_table(events.sparkSession, named, schema).select(*TOP_EVENT_COLUMNS)

@@ -13,6 +13,9 @@ from tests import building, rough_sea
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tests run thousands of tiny jobs, each with generated code of its own.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     started = session.builder("tests").master("local[*]").config(map=settings).getOrCreate()
     started.sparkContext.setLogLevel("ERROR")
