@@ -58,13 +58,14 @@ def resample(fixes: DataFrame, tracks: Sequencer) -> DataFrame:
         .where("first_minute <= t")
         .selectExpr("*", "explode(sequence(first_minute, t, 60)) AS minute")
     )
-    between = (
-        f"if(minute = t, {axis}, prev_{axis} + ({axis} - prev_{axis}) "
-        f"* ((minute - prev_t) / (t - prev_t))) AS {axis}"
-        for axis in ("lat", "lon")
-    )
-    return minutes.selectExpr(
-        "mmsi", "timestamp_seconds(minute) AS minute_ts", *between, "minute != t AS interpolated"
+    # The share of the step that is still to go: 0 at the fix itself, null at a first fix.
+    to_go = "(t - minute) / (t - prev_t)"
+    return minutes.withColumn("eastward", geo.wrap_longitude("lon - prev_lon")).select(
+        "mmsi",
+        F.expr("timestamp_seconds(minute) AS minute_ts"),
+        F.expr(f"lat - coalesce((lat - prev_lat) * {to_go}, 0) AS lat"),
+        geo.wrap_longitude(f"lon - coalesce(eastward * {to_go}, 0)").alias("lon"),
+        F.expr("minute != t AS interpolated"),
     )
 
 

@@ -40,7 +40,9 @@ def thin(rows: Arrays, bounds: np.ndarray, tolerance_mm: int) -> Arrays:
     before, after = bounds[track], bounds[track + 1] - 1
     while len(fix):
         share = (t[fix] - t[before]) / (t[after] - t[before])
-        expected = (axis[before] + (axis[after] - axis[before]) * share for axis in (lat, lon))
+        north, east = lat[after] - lat[before], lon[after] - lon[before]
+        east -= 360 * np.rint(east / 360)
+        expected = lat[before] + north * share, lon[before] + east * share
         off_mm = np.floor(in_task.distances_km(lat[fix], lon[fix], *expected) * 1e6 + 0.5)
 
         opens = np.r_[True, before[1:] != before[:-1]]

@@ -35,9 +35,13 @@ class EncounterStore:
         self.table = VersionedTable(fixes.spark, f"{path}/pairs", by_week("collision_ts"))
 
     def refresh(self) -> None:
-        """Catch up with the fixes: insert, update and delete pairs. Safe to stop and to repeat."""
-        source = self._fixes.version()
-        seen = self.table.version().notes.get("fixes_version", 0)
+        """Catch up with the fixes: insert, update and delete pairs. Safe to stop and to repeat.
+
+        If the settings are not those of the last refresh, every day is searched again.
+        """
+        source, settings = self._fixes.version(), repr(self._settings)
+        notes = self.table.version().notes
+        seen = notes["fixes_version"] if notes.get("settings") == settings else 0
         if seen == source.number:
             return
         spread = range(self._days_affected() + 1)
@@ -48,7 +52,7 @@ class EncounterStore:
             detection = Detection.over(self._fixes.read(needed, source), self._settings)
             _replace_days(self._daily_contacts, _daily_contacts(detection, stale), stale)
             _replace_days(self._day_ends, _day_ends(detection.moving), stale)
-            self.table.sync(self._scored_pairs(), fixes_version=source.number)
+            self.table.sync(self._scored_pairs(), fixes_version=source.number, settings=settings)
 
     def _days_affected(self) -> int:
         """How many days after its own a fix can bear on a day's contacts.

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keelgap.settings import DEFAULTS, Settings
+from keelgap.storage.files import Folder
 from keelgap.storage.versioned import VersionedTable
 from keelgap.storage.workspace import scratch, small_table
 
+_SETTINGS_FILE = "settings.txt"
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run a batch at each interval such as '1 minute'; with None, stop once all is read."""
@@ -49,6 +52,7 @@ class LiveTable(ABC):
             with scratch(self.spark):
                 self.absorb(batch, batch_id)
 
+        self._insist_on_same_settings()
         writer = (
             self.prepare(fixes)
             .writeStream.outputMode(self.output_mode)
@@ -63,6 +67,14 @@ class LiveTable(ABC):
         if not self.result.exists():
             self.absorb(self.prepare(small_table(self.spark, [], fixes.schema)), batch_id=-1)
 
+    def _insist_on_same_settings(self) -> None:
+        """Earlier batches cannot be filtered again, so other settings need a table of their own."""
+        folder, settings = Folder(self.spark, self.path), repr(self.settings)
+        if not folder.has(_SETTINGS_FILE):
+            folder.publish_text(_SETTINGS_FILE, settings)
+        elif (earlier := folder.read_text(_SETTINGS_FILE)) != settings:
+            raise ValueError(f"{self.path} was built with other settings: {earlier}")
+
     def _table(self, name: str, partition: Column | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{name}", partition)
 

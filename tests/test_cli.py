@@ -40,11 +40,12 @@ def test_archive_and_ingest_store_daily_files(spark, tmp_path):
     assert ingest.stored_fixes(spark, f"{tmp_path}/ingested").count() == 2
 
 
-def test_merge_searches_with_the_given_reach(spark, data, tmp_path):
+def test_merge_searches_again_when_the_reach_changes(spark, data, tmp_path):
     folder = data(fixes=FIXES[:1], late_fixes=[FIXES[1] | {"delivery_id": 1, "withdrawn": False}])
     tables = (f"{folder}/fixes.parquet", f"{folder}/late_fixes.parquet")
-    cli.main(["merge", *tables, str(tmp_path), "--metres", "250"], spark)
-    assert VersionedTable(spark, tmp_path / "pairs").read().count() == 1
+    for metres, n_pairs in (("250", 1), ("150", 0)):
+        cli.main(["merge", *tables, str(tmp_path), "--metres", metres], spark)
+        assert VersionedTable(spark, tmp_path / "pairs").read().count() == n_pairs
 
 
 def test_live_and_count_follow_an_inbox(spark, rough_dir, tmp_path):

@@ -94,6 +94,14 @@ def test_a_crowded_cell_is_split_into_small_tiles(cramped):
     assert max(tile_sizes(cramped, [fix(mmsi, 0) for mmsi in range(1, 501)])) <= 32
 
 
+def test_tiles_are_the_same_for_any_order_of_rows_so_a_task_can_be_run_again(cramped, points):
+    def tiled(rows: list[dict], partitions: int):
+        table = frame(cramped, rows).select(*POINT).repartition(partitions)
+        return pairing.tiles(pairing.place(table, Reach(150, 30)))
+
+    assert rows_of(tiled(points, 1)) == rows_of(tiled(points[::-1], 7))
+
+
 def test_the_two_fixes_of_every_contact_share_a_search_cell(spark, rough_dir):
     cells = {}
     for fix_id, _, cell in rows_of(detection.neighbour_keys(spark, rough_dir)):

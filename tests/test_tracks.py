@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from keelgap.operators import despiking, smoothing
+from keelgap.operators import despiking, movement, simplification, smoothing
 from keelgap.operators.batches import concatenate, take
 from keelgap.operators.sequencing import track_order
 from keelgap.queries import tracks
-from tests.building import fix, frame, metres_between, numbered, place
+from tests.building import at, fix, frame, metres_between, numbered, place
 from tests.comparing import ask, assert_rows, database
 
 METRES_PER_SECOND_AT_60_KNOTS = 60 * 1852 / 3600
@@ -151,3 +151,11 @@ def test_smoothing_leaves_a_lone_fix_and_does_not_blend_across_a_jump(spark):
     fixes = numbered(fix(1, 0, sog=None), fix(2, 0), fix(2, 10, north=50_000), fix(3, 0, lat=90.0))
     smoothed = smoothing.smooth(frame(spark, fixes)).select("fix_id", "residual_m", "position_sd_m")
     assert_rows(smoothed, [(fix_id, 0, 8) for fix_id in range(1, 5)])
+
+
+def test_a_straight_track_across_the_date_line_is_resampled_and_thinned_as_one(spark):
+    lons = {-30: 179.998, 30: -179.996, 90: -179.99}
+    fixes = frame(spark, numbered(*(fix(1, t, lon=lon) for t, lon in lons.items())))
+    resampled = movement.resample(fixes, track_order(fixes))
+    assert_rows(resampled.select("minute_ts", "lon"), [(at(0), -179.999), (at(60), -179.993)])
+    assert_rows(simplification.simplify(fixes).select("fix_id"), [(1,), (3,)])
