@@ -11,6 +11,7 @@ from keelgap.operators import cleaning, naming, ranking, scoring
 from keelgap.operators.areas import in_watch_areas
 from keelgap.operators.contacts import MOMENT, PAIR, as_events, closest, find_contacts, of_first_fix
 from keelgap.operators.history import with_history
+from keelgap.operators.lookups import VesselLookup
 from keelgap.operators.sequencing import Sequencer, track_order
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.workspace import materialise, small_table
@@ -36,11 +37,17 @@ class Detection:
         self._search_keys = tracks.keys[1:]
 
     @classmethod
-    def over(cls, fixes: DataFrame, settings: Settings = DEFAULTS) -> "Detection":
-        """Search typed, uncleaned fixes in the area and period of ``settings``."""
-        tracks = track_order(fixes)
-        cleaned = cleaning.remove_jumps(cleaning.in_scope(fixes, settings), tracks, settings)
-        return cls(cleaned, tracks, settings)
+    def over(
+        cls, fixes: DataFrame, settings: Settings = DEFAULTS, vessels: DataFrame | None = None
+    ) -> "Detection":
+        """Search typed, uncleaned fixes in the area and period of ``settings``.
+
+        If ``vessels`` is given, the fixes of any ``mmsi`` not in it are dropped at the scan.
+        """
+        tracks, wanted = track_order(fixes), cleaning.in_scope(fixes, settings)
+        if vessels is not None:
+            wanted = VesselLookup(vessels.select("mmsi").distinct()).join_to(wanted)
+        return cls(cleaning.remove_jumps(wanted, tracks, settings), tracks, settings)
 
     @classmethod
     def per_area(

@@ -13,7 +13,7 @@ from keelgap.operators.contacts import PAIR
 from keelgap.operators.incidents import incident_vessels
 from keelgap.plans.detection import Detection
 from keelgap.queries.inputs import standard_search, valid_fixes
-from keelgap.sources.tables import read_table
+from keelgap.sources.tables import read_fixes, read_table
 from keelgap.storage.versioned import publish
 from keelgap.storage.workspace import new_folder
 
@@ -38,8 +38,8 @@ def speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' fixes ten minutes around every reported incident, written as a points layer."""
-    cleaned = standard_search(spark, data_dir).cleaned
     vessels = incident_vessels(read_table(spark, data_dir, "incidents"))
+    cleaned = Detection.over(read_fixes(spark, data_dir), vessels=vessels).cleaned
     around = tracks.track_points(vessels, cleaned, naming.first_names(cleaned))
     folder = new_folder(spark, "incident_tracks")
     return publish(around.select("incident_id", *_POINT), f"{folder}/points")

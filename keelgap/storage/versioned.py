@@ -22,6 +22,9 @@ from keelgap.storage.workspace import materialise, small_table
 # The partition of rows whose partition expression is null, and of unpartitioned tables.
 NO_PARTITION = -(1 << 62)
 
+# A partition is compacted when it has come to lie in this many folders.
+MAX_PIECES = 32
+
 _VESSEL_BUCKETS = 8
 
 
@@ -83,8 +86,12 @@ class VersionedTable:
         return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
     def append(self, rows: DataFrame, **notes: object) -> None:
-        """Add rows."""
+        """Add rows. Partitions that many appends have left in pieces are then written anew."""
         self._commit(rows, (), notes)
+        folders = self.version().folders
+        in_pieces = {part for part, paths in folders.items() if len(paths) >= MAX_PIECES}
+        if in_pieces and self._is_split:
+            self._commit(self.read(in_pieces), in_pieces, {})
 
     def replace(
         self, rows: DataFrame, partitions: Collection[int] | None = None, **notes: object
@@ -104,8 +111,7 @@ class VersionedTable:
             return
         rows = materialise(rows, "upserts", self.spark)
         touched = self.partitions_of(rows)
-        together = self.read(touched).unionByName(rows, allowMissingColumns=True)
-        self._commit(combine(together), touched, notes)
+        self._commit(combine(self.read(touched).unionByName(rows)), touched, notes)
 
     def sync(self, rows: DataFrame, **notes: object) -> None:
         """Insert, update and delete so that the table holds exactly the distinct ``rows``.

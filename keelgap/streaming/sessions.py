@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock, rules
 from keelgap.operators import cleaning, spans
 from keelgap.operators.sequencing import Sequencer
-from keelgap.storage.versioned import VersionedTable, by_week
+from keelgap.storage.versioned import NO_PARTITION, VersionedTable, by_week
 from keelgap.storage.workspace import materialise
 from keelgap.streaming.live_table import LiveTable, awaits
 
@@ -22,8 +22,8 @@ def _extend_spans(
     """Work a batch into spans that are stored by the week of their end.
 
     New fixes open spans, lengthen them or bridge two. Spans that ended more than a pause before
-    the batch's oldest fix cannot change, and their weeks are not read. ``totals`` must give the
-    same when applied to their own results.
+    the batch's oldest fix cannot change, and their weeks are not read; all later weeks are
+    rewritten. ``totals`` must give the same when applied to their own results.
     """
     if not awaits(table, batch_id):
         return
@@ -67,11 +67,14 @@ class SilenceAlerts(LiveTable):
 
     Time is told by the feed: a silence counts once any vessel has reported half an hour later.
     A late fix that fills the silence cancels its alert.
+
+    A silence is stored under the week of the span that broke it, and apart while it lasts. So a
+    batch revises only the recent weeks and the silences that still go on, however old they are.
     """
 
     @cached_property
     def result(self) -> VersionedTable:
-        return self._table("alerts", by_week("last_ts"))
+        return self._table("silences", by_week("next_end_ts"))
 
     @cached_property
     def _spans(self) -> VersionedTable:
@@ -83,17 +86,30 @@ class SilenceAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         _extend_spans(self._spans, batch, batch_id, [F.expr("max(last) AS last")])
-        self.result.sync(self._alerts(self._spans.read()))
-
-    def _alerts(self, heard: DataFrame) -> DataFrame:
+        stored, notes = self._spans.version(), self.result.version().notes
+        weeks = stored.changed_since(notes.get("spans_version", 0))
+        heard = self._spans.read(weeks, stored).selectExpr(
+            "mmsi", "start_ts", "end_ts", "last.lat", "last.lon", "last.sog"
+        )
+        if self.result.exists():
+            if not weeks:
+                return
+            revisable = self.result.read({*weeks, NO_PARTITION}).select(heard.columns)
+            heard = heard.union(revisable.where(by_week("end_ts") < min(weeks)))
         [now] = heard.selectExpr("coalesce(unix_seconds(max(end_ts)), 0)").first()
+        self.result.replace(
+            self._silences(heard), {*weeks, NO_PARTITION}, spans_version=stored.number, now=now
+        )
+
+    def read(self) -> DataFrame:
+        version = self.result.version()
+        silences = self.result.read(version=version)
+        return silences.where(f"unix_seconds(end_ts) < {version.notes['now'] - PAUSE}").selectExpr(
+            "mmsi", "end_ts AS last_ts", "lat", "lon", "sog", "next_start_ts AS resumed_ts"
+        )
+
+    def _silences(self, heard: DataFrame) -> DataFrame:
         # A vessel has at most one span per half hour, so its spans need no cutting.
         in_time = Sequencer(keys=("mmsi",), order=("start_ts",))
-        silences = (
-            in_time.with_neighbours(heard, following=("start_ts",))
-            .where(f"unix_seconds(end_ts) < {now - PAUSE}")
-            .select("mmsi", "end_ts", "last.lat", "last.lon", "last.sog", "next_start_ts")
-            .withColumnsRenamed({"end_ts": "last_ts", "next_start_ts": "resumed_ts"})
-        )
-        in_area = silences.where(rules.in_circle(self.settings.area))
-        return cleaning.under_way(in_area, self.settings)
+        linked = in_time.with_neighbours(heard, following=("start_ts", "end_ts"))
+        return cleaning.under_way(linked.where(rules.in_circle(self.settings.area)), self.settings)

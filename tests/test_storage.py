@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from keelgap.storage import workspace
+from keelgap.storage import versioned, workspace
 from keelgap.storage.files import Folder
 from keelgap.storage.versioned import NO_PARTITION, VersionedTable
 from tests.comparing import assert_rows
@@ -40,6 +40,14 @@ def test_syncing_inserts_updates_and_deletes(spark, table):
     assert earlier.count() == 4
 
 
+def test_a_partition_of_many_appends_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 3)
+    for key in (2, 3):
+        table.append(rows(spark, (key, 1)), mark=key)
+    assert (len(table.version().folders[0]), table.version().notes) == (1, {"mark": 3})
+    assert_rows(table.read([0]), [(1, 1), (2, 1), (3, 1)])
+
+
 def test_a_stopped_write_changes_neither_rows_nor_notes(spark, table):
     with stopped_at_write(1):
         table.replace(rows(spark, (5, 5)), mark=1)
