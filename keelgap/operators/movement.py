@@ -89,6 +89,8 @@ def sharp_manoeuvres(moving: DataFrame, tracks: Sequencer) -> DataFrame:
         array_max(transform(courses, other -> least(abs(other - cog), 360 - abs(other - cog)))))"""
     return (
         per_second.withColumn("day_no", days)
+        # A frequent reporter costs more for each of its fixes, so its days are spread over tasks.
+        .repartition("mmsi", "day_no")
         .withColumns(recent)
         .where(clock.period_no("ts", clock.DAY) == F.col("day_no"))
         # A generator keeps the filter below from repeating the work on the arrays.
