@@ -18,8 +18,8 @@ from keelgap.plans.register import VesselRegister
 from keelgap.queries.catalogue import QUERIES
 from keelgap.settings import DEFAULTS, Reach, SearchArea, Settings
 from keelgap.sources import replay
+from keelgap.sources.daily_files import read_reports
 from keelgap.sources.tables import read_parquet
-from keelgap.storage.workspace import scratch
 from keelgap.streaming import ingest
 from keelgap.streaming.area_counts import AreaCounts
 from keelgap.streaming.encounters import LiveEncounters, ProximityAlerts
@@ -52,10 +52,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Search daily files; write results.txt and a map. Exits with 1 if no vessels met."""
-    with scratch(spark):
-        outcome = collision_job.run(
-            spark, options.pattern, options.output, _settings(options), options.decimal_comma
-        )
+    settings = _settings(options)
+    if options.from_archive:
+        archive = DailyArchive(spark, options.pattern)
+        reports = archive.reports(settings.first_day, settings.last_day)
+    else:
+        reports = read_reports(spark, options.pattern, options.decimal_comma)
+    outcome = collision_job.run_on(reports, options.output, settings)
     print(f"{outcome.n_cleaned:,} fixes after cleaning")
     if not outcome.found:
         print(f"No two vessels came within {options.metres:g} m; no report.", file=sys.stderr)
@@ -86,7 +89,9 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the valid fixes of the daily files that arrive in a folder to a table."""
-    ingest.watch_folder(spark, options.inbox, options.output, options.every).awaitTermination()
+    ingest.watch_folder(
+        spark, options.inbox, options.output, options.every, options.decimal_comma
+    ).awaitTermination()
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         (_archive, ("pattern", "output"), [files]),
         (_merge, ("fixes", "deliveries", "output"), [search]),
         (_register, ("reports", "output"), []),
-        (_ingest, ("inbox", "output"), [stream]),
+        (_ingest, ("inbox", "output"), [files, stream]),
         (_live, ("table", "inbox", "output"), [search, stream]),
         (_count, ("areas", "inbox", "output"), [stream]),
         (_query, ("name", "data_dir"), []),
@@ -133,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
             known = choices.get(argument)
             listed = f"one of: {', '.join(known)}" if known else None
             command.add_argument(argument, metavar=argument, choices=known, help=listed)
+    commands.choices["report"].add_argument(
+        "--from-archive", action="store_true", help="the pattern is the folder of an archive"
+    )
     commands.choices["query"].add_argument("--output", help="new folder to write Parquet to")
     commands.add_parser("list", help="List the queries.")
     return parser

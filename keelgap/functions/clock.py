@@ -40,9 +40,14 @@ def utc_day(ts: str = "ts") -> Column:
     return F.expr(f"date_from_unix_date(int({_period_no(ts, DAY)}))")
 
 
+def day_no(day: date) -> int:
+    """The number of a day, as :func:`period_no` gives it for the times in it."""
+    return (day - date(1970, 1, 1)).days
+
+
 def midnight(day: date) -> Column:
     """The first instant of a UTC day, as a constant that scans can filter by."""
-    return F.expr(f"timestamp_seconds({(day - date(1970, 1, 1)).days * DAY})")
+    return F.expr(f"timestamp_seconds({day_no(day) * DAY})")
 
 
 def utc_text(ts: str) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,10 @@ class DailyArchive:
             self.table.append(rows, files=sorted(loaded | new.keys()))
         return len(new)
 
+    def reports(self, first_day: date, last_day: date) -> DataFrame:
+        """The typed lines of a range of UTC days; the files of other days are not opened."""
+        return self.table.read(range(clock.day_no(first_day), clock.day_no(last_day) + 1))
+
     def contents(self) -> DataFrame:
         """What is stored for each day; rows without a time come under a null day."""
         per_source = (

@@ -12,14 +12,18 @@ from keelgap.streaming.live_table import triggered
 
 
 def watch_folder(
-    spark: SparkSession, inbox: str, path: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    path: str,
+    every: str | None = None,
+    decimal_comma: bool = False,
 ) -> StreamingQuery:
     """Start, or resume, storing the valid fixes of the files in ``inbox``, split by UTC day.
 
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
     """
     writer = (
-        cleaning.valid(stream_reports(spark, inbox))
+        cleaning.valid(stream_reports(spark, inbox, decimal_comma))
         .withColumn("day", clock.utc_day())
         .writeStream.format("parquet")
         .partitionBy("day")

@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ from keelgap.operators.sequencing import SLICE_ROWS_SETTING
 from tests import building, rough_sea
 
 pytest.register_assert_rewrite("tests.comparing")
+hypothesis.settings.register_profile(
+    "beside a busy JVM", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside a busy JVM")
 
 # Tests run thousands of tiny jobs, each with generated code of its own.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"

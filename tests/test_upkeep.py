@@ -80,6 +80,23 @@ def test_a_delivery_weeks_away_changes_scores_without_rewriting_their_days(spark
     assert deliver(3, 1, {}, withdrawn=True) == [("removed", 60, None)]
 
 
+def test_a_delivery_reaches_a_contact_two_midnights_later(spark, tmp_path):
+    """It makes the next day's first fix a jump, which takes the turn from that day's last fix."""
+    first, second = DAY // 2, DAY // 2 + DAY
+    turning = [fix(1, first + 10, cog=90.0), fix(1, second - 5), fix(1, second + 500)]
+    met = [fix(2, second + 5, north=10), fix(2, second + 900)]
+    fixes = FixStore(spark, tmp_path / "fixes")
+    fixes.create(frame(spark, numbered(*turning, *met)))
+    encounters = EncounterStore(fixes.table, tmp_path)
+    encounters.refresh()
+    assert_rows(encounters.table.read().select("danger_score"), [(50 + 40 - 30,)])
+
+    far_off = fix(1, first - 10, north=50_000, fix_id=9, delivery_id=1, withdrawn=False)
+    fixes.apply(frame(spark, [far_off], "late_fixes"))
+    encounters.refresh()
+    assert_rows(encounters.table.read().select("danger_score"), [(50 - 30,)])
+
+
 def test_the_register_takes_overlapping_batches_in_any_order(spark, rough_dir, tmp_path):
     reports = read_table(spark, rough_dir, "static_reports")
     register = VesselRegister(spark, tmp_path)
