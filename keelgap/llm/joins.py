@@ -1,0 +1,51 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelgap.operators.lookups import may_broadcast
+from keelgap.storage.workspace import materialise
+
+# A key is hot if it has more than one in so many rows; there are therefore fewer hot keys than this.
+HOT_KEYS = 50_000
+_LEAST_HOT_ROWS = 64
+
+
+def broadcast_if_small(stored: DataFrame, weight: str = "1") -> DataFrame:
+    """Mark a stored table for broadcast if it is small, a row counting as ``weight`` narrow ones."""
+    total = stored.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+    return F.broadcast(stored) if may_broadcast(stored, total) else stored
+
+
+def lookup(rows: DataFrame, label: str, weight: str = "1") -> DataFrame:
+    """Store and measure the narrow side of a join, so that texts move only if it is large."""
+    return broadcast_if_small(materialise(rows, label), weight)
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Left-join a stored table whose expression ``count`` says how many ``rows`` each key has.
+
+    Hot keys are answered by a broadcast of bounded size, and their rows pass through the shuffle
+    under a salt. No task gets more of one key than a share of 1 / ``HOT_KEYS`` or one input split.
+    """
+    total = per_key.selectExpr(f"coalesce(sum({count}), 0)").first()[0]
+    is_hot = F.expr(count) > max(total / HOT_KEYS, _LEAST_HOT_ROWS)
+    values = [name for name in per_key.columns if name not in keys]
+    hot = per_key.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
+    cold = per_key.where(~is_hot).select(
+        *keys, F.lit(-1).alias("_salt"), F.struct(*values).alias("_cold")
+    )
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.expr("if(_hot IS NULL, -1, spark_partition_id())")
+    )
+    return salted.join(cold, [*keys, "_salt"], "left").selectExpr(
+        *rows.columns, *(f"coalesce(_hot.{name}, _cold.{name}) AS {name}" for name in values)
+    )
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` without merging small partitions, for rows that are costly to process."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
