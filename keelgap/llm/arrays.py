@@ -1,6 +1,7 @@
 """Small numpy and Arrow helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +125,24 @@ def unlist(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of :func:`lists`; a null list is empty."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
     return pc.list_flatten(column).to_numpy(), lengths
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that none is empty and none splits a run of equal ``key``."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*waiting, batch])
+        open_from = run_starts(rows[key].to_numpy())[-1]
+        if open_from:
+            yield rows[:open_from]
+        waiting = [rows[open_from:]]
+    yield from waiting
+
+
+def distinct_within(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each of some consecutive runs in place; return its distinct values and their number."""
+    for first, last in pairwise(bounds_of(lengths).tolist()):
+        values[first:last].sort()
+    run = owners(lengths)
+    distinct = run_starts(run, values)
+    return values[distinct], np.bincount(run[distinct], minlength=len(lengths))

@@ -27,12 +27,15 @@ def lookup(rows: DataFrame, label: str, weight: str = "1") -> DataFrame:
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Left-join a stored table whose expression ``count`` says how many ``rows`` each key has.
 
-    Hot keys are answered by a broadcast of bounded size, and their rows pass through the shuffle
-    under a salt. No task gets more of one key than a share of 1 / ``HOT_KEYS`` or one input split.
+    A small table is broadcast. Of a large one only the hot keys are, and their rows pass through
+    the shuffle under a salt: no task gets more of one key than an input split holds, or a share of
+    1 / ``HOT_KEYS`` of all rows.
     """
-    total = per_key.selectExpr(f"coalesce(sum({count}), 0)").first()[0]
-    is_hot = F.expr(count) > max(total / HOT_KEYS, _LEAST_HOT_ROWS)
+    n_keys, total = per_key.selectExpr("count(*)", f"coalesce(sum({count}), 0)").first()
     values = [name for name in per_key.columns if name not in keys]
+    if may_broadcast(per_key, n_keys * len(values)):
+        return rows.join(F.broadcast(per_key), list(keys), "left").select(*rows.columns, *values)
+    is_hot = F.expr(count) > max(total / HOT_KEYS, _LEAST_HOT_ROWS)
     hot = per_key.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
     cold = per_key.where(~is_hot).select(
         *keys, F.lit(-1).alias("_salt"), F.struct(*values).alias("_cold")

@@ -1,5 +1,9 @@
 """What the queries return, in plain DuckDB SQL over the input tables, to test them against."""
 
+_LOWER_CASE_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+')"""
+
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
@@ -20,3 +24,28 @@ SELECT doc_id, max(doc_id) OVER equals AS keep_id, count(*) OVER equals AS group
        doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW equals AS (PARTITION BY coalesce(text, ''))
 """
+
+JACCARD_CLASSES = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, {_LOWER_CASE_WORDS} AS words FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct(list_transform(
+        range(least(len(words), greatest(len(words) - 3, 1))),
+        lambda i: array_to_string(words[i + 1 : i + 4], ' '))) AS shingles
+    FROM split
+), postings AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(other) FROM reached r WHERE r.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = sets.doc_id) AS n_links
+FROM sets
+"""

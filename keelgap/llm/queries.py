@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from keelgap.llm import mixing, vector_search
 from keelgap.llm.exact_dedup import exact_duplicates
+from keelgap.llm.jaccard_join import jaccard_classes
+from keelgap.llm.repeats import remove_repeats
+from keelgap.llm.shingles import Similarity
 
 WEIGHT_CYCLE = (3, 1, 2)
 RECIPE = mixing.Recipe(budget=1.5, max_epochs=2.0)
@@ -18,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every 200 bytes that occur twice are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -26,6 +40,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share 85% of their four-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), Similarity(4, 0.85))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, in two epochs at most."""
     docs = read_table(spark, data_dir, "documents")
