@@ -6,11 +6,14 @@ The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelgap.llm import mixing, vector_search
+from keelgap.llm import language_id, mixing, piece_encoding, toxicity, vector_search
 from keelgap.llm.exact_dedup import exact_duplicates
 from keelgap.llm.jaccard_join import jaccard_classes
+from keelgap.llm.lm_scoring import score_documents
+from keelgap.llm.pieces import PieceModel
 from keelgap.llm.repeats import remove_repeats
 from keelgap.llm.shingles import Similarity
+from keelgap.llm.training import held_out
 
 WEIGHT_CYCLE = (3, 1, 2)
 RECIPE = mixing.Recipe(budget=1.5, max_epochs=2.0)
@@ -32,6 +35,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a recurrent model of nine tenths of the corpus."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out(10))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that learned from four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(5))
+    model = language_id.train(docs.where("NOT held_out"))
+    return language_id.identify(docs, model, carry=("doc_id", "held_out"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the digest of the text that they decode to."""
+    model = PieceModel.load()
+    encoded = piece_encoding.encode(read_table(spark, data_dir, "documents"), model)
+    return piece_encoding.decode(encoded, model).selectExpr(
+        *encoded.columns, "sha2(text, 256) AS decoded_sha256"
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -40,6 +64,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the documents that ``labels`` flags as toxic or not."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from 0 for clean to 2, and whether it is toxic."""
+    return toxicity.score(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts that share 85% of their four-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"), Similarity(4, 0.85))
