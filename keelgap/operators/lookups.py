@@ -1,14 +1,20 @@
-"""Joining one row per vessel onto fixes, of which one vessel may hold a large share."""
+"""Joins that stay balanced when one key, such as a busy vessel, holds a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelgap.storage.workspace import materialise
+from keelgap.storage.workspace import estimated_bytes, materialise
 
 # Session setting for the most rows, of a few numbers each, that a job may broadcast.
 BROADCAST_ROWS_SETTING = "spark.keelgap.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
 
+# A key is hot if it has more than one in so many rows, so there are fewer hot keys than this.
+HOT_KEYS = 50_000
+_LEAST_HOT_ROWS = 64
+
 _SALTS = 64
 
 
@@ -17,18 +23,67 @@ def may_broadcast(rows: DataFrame, at_most: int) -> bool:
     return at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
 
 
-class VesselLookup:
-    """A narrow table with one row per ``mmsi`` and ``further_keys``, computed once and counted."""
+def broadcast_if_small(stored: DataFrame, weight: str = "1") -> DataFrame:
+    """Mark a stored table for broadcast if it is small; a row counts as ``weight`` narrow ones."""
+    total = stored.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+    return F.broadcast(stored) if may_broadcast(stored, total) else stored
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Left-join a stored table whose expression ``count`` says how many ``rows`` each key has.
+
+    A small table is broadcast. Of a large one only the hot keys are, and their rows pass through
+    the shuffle under a salt: no task gets more of one key than an input split holds, or a share of
+    1 / ``HOT_KEYS`` of all rows.
+    """
+    n_keys, total = per_key.selectExpr("count(*)", f"coalesce(sum({count}), 0)").first()
+    values = [name for name in per_key.columns if name not in keys]
+    if may_broadcast(per_key, n_keys * len(values)):
+        return rows.join(F.broadcast(per_key), list(keys), "left").select(*rows.columns, *values)
+    is_hot = F.expr(count) > max(total / HOT_KEYS, _LEAST_HOT_ROWS)
+    hot = per_key.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
+    # This salt is always -1, but Spark would take a plain constant out of the join's keys.
+    cold = per_key.where(~is_hot).select(
+        *keys, F.expr(f"int(least({count}, -1)) AS _salt"), F.struct(*values).alias("_cold")
+    )
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.expr("if(_hot IS NULL, -1, spark_partition_id())")
+    )
+    return salted.join(cold, [*keys, "_salt"], "left").selectExpr(
+        *rows.columns, *(f"coalesce(_hot.{name}, _cold.{name}) AS {name}" for name in values)
+    )
+
 
-    def __init__(self, per_vessel: DataFrame, *further_keys: str) -> None:
-        self._keys = ["mmsi", *further_keys]
-        self.rows = materialise(per_vessel, "vessels")
-        self._small = may_broadcast(self.rows, self.rows.count())
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` without merging small partitions, for rows that cause much work."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
-    def join_to(self, fixes: DataFrame) -> DataFrame:
-        """Inner join: by broadcast if the lookup is small, else with each vessel salted."""
+
+class Lookup:
+    """A narrow table by ``keys`` that is far smaller than the rows it is joined to.
+
+    It is broadcast if Spark's estimate or else a count shows it to be small. If not, the rows are
+    salted, and it is copied to every salt.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str) -> None:
+        self._keys = keys
+        self._small = may_broadcast(table, estimated_bytes(table))
+        self.rows = table if self._small else materialise(table, "lookup")
+        self._small = self._small or may_broadcast(table, self.rows.count())
+
+    def join_to(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
+        """Join on the keys; ``suffix`` is added to all of the lookup's columns first."""
+        table = self.rows.toDF(*(name + suffix for name in self.rows.columns))
+        keys = [key + suffix for key in self._keys]
         if self._small:
-            return fixes.join(F.broadcast(self.rows), self._keys)
-        salted = fixes.withColumn("_salt", F.expr(f"pmod(hash(fix_id), {_SALTS})"))
-        copies = self.rows.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        return salted.join(copies, [*self._keys, "_salt"]).drop("_salt")
+            return rows.join(F.broadcast(table), keys, how)
+        scatter = "hash(fix_id)" if "fix_id" in rows.columns else "spark_partition_id()"
+        salted = rows.withColumn("_salt", F.expr(f"pmod({scatter}, {_SALTS})"))
+        copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def join_to_pairs(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Join once for each side of the pairs, under the suffixes ``_a`` and ``_b``."""
+        return self.join_to(self.join_to(pairs, how, "_a"), how, "_b")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelgap.functions import clock, rules
 from keelgap.operators import cleaning
-from keelgap.operators.lookups import VesselLookup
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.ranking import MIN_FIXES
 from keelgap.operators.sequencing import Sequencer, arrival_order
 from keelgap.settings import DEFAULTS, Settings
@@ -93,7 +93,7 @@ def ghost_identities(valid: DataFrame, min_fixes: int = MIN_FIXES) -> DataFrame:
     """
     spot = ["ts", "lat", "lon"]
     counts = valid.groupBy("mmsi").agg(F.expr("count(*) AS n_fixes"))
-    rare = VesselLookup(counts.where(f"n_fixes < {min_fixes}"))
+    rare = Lookup(counts.where(f"n_fixes < {min_fixes}"), "mmsi")
     echoes = materialise(
         rare.join_to(valid)
         .groupBy(*spot, F.expr("mmsi AS ghost_mmsi"), "n_fixes")

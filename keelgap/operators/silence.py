@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelgap.functions import rules
 from keelgap.operators import cleaning
-from keelgap.operators.lookups import VesselLookup
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.scoring import SPARSE_SECONDS
 from keelgap.operators.sequencing import Sequencer
 from keelgap.settings import DEFAULTS, Settings
@@ -46,7 +46,8 @@ def last_signal_causes(
 
     Only the ``cause`` 'silent' is the loss of signal that the danger score is meant to reward.
     """
-    last = VesselLookup(last_signals(moving).selectExpr("mmsi", "struct(* EXCEPT (mmsi)) AS last"))
+    signals = last_signals(moving).selectExpr("mmsi", "struct(* EXCEPT (mmsi)) AS last")
+    last = Lookup(signals, "mmsi")
     cause = (
         F.when(rules.after_period(settings), "month_end")
         .when(~rules.in_area(settings.area), "left_area")

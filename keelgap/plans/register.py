@@ -7,6 +7,9 @@ from keelgap.operators import voyages
 from keelgap.storage.versioned import VersionedTable, by_vessel
 from keelgap.storage.workspace import scratch
 
+# Ids rise with arrival, so a load meets only the latest few ranges of them.
+_IDS_PER_PARTITION = 1 << 24
+
 
 class VesselRegister:
     """Static reports may be loaded in any batches, in any order, and more than once.
@@ -16,20 +19,23 @@ class VesselRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._log = VersionedTable(spark, f"{path}/reports")
-        self._entries = VersionedTable(spark, f"{path}/entries", by_vessel())
+        id_range = F.expr(f"report_id div {_IDS_PER_PARTITION}")
+        self._log = VersionedTable(spark, f"{path}/reports", id_range)
+        self._entries = VersionedTable(spark, f"{path}/entries", by_vessel(spark))
 
     def load(self, reports: DataFrame) -> None:
         """Upsert the vessels that the reports are about."""
         used = ("report_id", "mmsi", "ts", *voyages.ATTRIBUTES)
         new = voyages.attributable(reports).select(*used).dropDuplicates(["report_id"])
         if self._log.exists():
-            new = new.join(self._log.read(), "report_id", "left_anti")
+            logged = self._log.read(self._log.partitions_of(reports))
+            new = new.join(logged, "report_id", "left_anti")
         load_no = self._log.version().number + 1
         self._log.append(new.withColumn("load_no", F.lit(load_no)))
 
         taken_in = self._entries.version().notes.get("load_no", 0)
-        entries = voyages.dated_entries(self._log.read().where(f"load_no > {taken_in}"))
+        recent = self._log.read(self._log.version().changed_since(taken_in))
+        entries = voyages.dated_entries(recent.where(f"load_no > {taken_in}"))
         with scratch(self._entries.spark):
             self._entries.merge(entries, voyages.merge_entries, load_no=load_no)
 

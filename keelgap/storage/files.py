@@ -67,6 +67,11 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        """Delete the folder with all that this run put into it."""
-        self._storage.delete(self._location, True)
+    @property
+    def name(self) -> str:
+        """The last part of the folder's path."""
+        return self.path.rpartition("/")[2]
+
+    def remove(self, entry: str | None = None) -> None:
+        """Delete one entry that this run put into the folder, or else the folder with them all."""
+        self._storage.delete(self._entry(entry) if entry else self._location, True)

@@ -2,21 +2,21 @@
 
 Spark writes each change to a new folder under ``data/``. A numbered file under ``versions/``
 then names the folders that make up the table, so readers see a change entirely or not at all,
-and partitions that a change leaves alone are shared between versions. Nothing is ever deleted.
-One job writes to a table at a time.
+and partitions that a change leaves alone are shared between versions. A job that keeps running
+removes the folders that it wrote itself once no recent version names them; it never deletes those
+of another run. One job writes to a table at a time.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelgap.functions import clock
-from keelgap.storage.files import Folder
+from keelgap.storage.files import Folder, OwnFolder
 from keelgap.storage.workspace import materialise, small_table
 
 # The partition of rows whose partition expression is null, and of unpartitioned tables.
@@ -25,6 +25,11 @@ NO_PARTITION = -(1 << 62)
 # A partition is compacted when it has come to lie in this many folders.
 MAX_PIECES = 32
 
+# So many of the latest versions can always be read.
+KEPT_VERSIONS = 4
+
+# Session setting for the partitions of a table with one row per vessel.
+VESSEL_BUCKETS_SETTING = "spark.keelgap.vesselBuckets"
 _VESSEL_BUCKETS = 8
 
 
@@ -37,6 +42,7 @@ class Version:
     folders: dict[int, list[str]] = field(default_factory=dict)
     changed_in: dict[int, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    split_by: str | None = None
 
     def changed_since(self, number: int) -> set[int]:
         """The partitions that were added to, rewritten or emptied after version ``number``."""
@@ -52,10 +58,12 @@ class VersionedTable:
         self._is_split = partition is not None
         self._partition = F.coalesce(F.lit(partition), F.lit(NO_PARTITION))
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._written: dict[str, OwnFolder] = {}
+        self._superseded_in: dict[str, int] = {}
 
-    def version(self) -> Version:
-        """The current version; number 0 before the first write."""
-        number = self._latest_number()
+    def version(self, number: int | None = None) -> Version:
+        """The version of this number, or else the current one; number 0 before the first write."""
+        number = self._latest_number() if number is None else number
         if number == 0:
             return Version()
         stored = json.loads(self._versions.read_text(_file_name(number)))
@@ -70,7 +78,7 @@ class VersionedTable:
     def read(
         self, partitions: Iterable[int] | None = None, version: Version | None = None
     ) -> DataFrame:
-        """The rows of some or all partitions; later writes do not affect the result."""
+        """The rows of some or all partitions; the next few writes do not affect the result."""
         version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -81,6 +89,14 @@ class VersionedTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def changes_since(self, number: int) -> DataFrame | None:
+        """The distinct rows that came or went after a version; None if that is no longer kept."""
+        current = self.version()
+        if number < 1 or current.number - number >= KEPT_VERSIONS:
+            return None
+        parts = current.changed_since(number)
+        return _on_one_side(self.read(parts, self.version(number)), self.read(parts, current))
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong to."""
         return {part for (part,) in rows.select(self._partition).distinct().collect()}
@@ -113,41 +129,63 @@ class VersionedTable:
         touched = self.partitions_of(rows)
         self._commit(combine(self.read(touched).unionByName(rows)), touched, notes)
 
-    def sync(self, rows: DataFrame, **notes: object) -> None:
+    def sync(self, rows: DataFrame, scope: DataFrame | None = None, **notes: object) -> None:
         """Insert, update and delete so that the table holds exactly the distinct ``rows``.
 
+        With a ``scope`` of key columns, that holds for its keys and other rows stay as they are.
         Only partitions in which something differs are rewritten.
         """
         if not self.exists():
             self.append(rows, **notes)
             return
         rows = materialise(rows, "wanted", self.spark)
-        on_one_side = self.read().unionByName(rows).groupBy(rows.columns).count().where("count = 1")
-        self.replace(rows, self.partitions_of(on_one_side), **notes)
+        stored = self.read() if scope is None else self.read().join(scope, scope.columns, "semi")
+        touched = self.partitions_of(_on_one_side(stored, rows))
+        if scope is not None:
+            rows = rows.unionByName(self.read(touched).join(scope, scope.columns, "anti"))
+        self.replace(rows, touched, **notes)
 
     def _commit(self, rows: DataFrame, dropped: Collection[int], notes: dict) -> None:
-        current = self.version()
-        written = self._write(rows)
+        current, split_by = self.version(), str(self._partition)
         folders = {part: paths for part, paths in current.folders.items() if part not in dropped}
+        if folders and current.split_by not in (None, split_by):
+            raise ValueError(f"{self.path} is split otherwise: {current.split_by}")
+        written = self._write(rows)
         for part, path in written.items():
             folders[part] = [*folders.get(part, ()), path]
         number = current.number + 1
         changed_in = current.changed_in | dict.fromkeys([*dropped, *written], number)
         schema = rows.schema.jsonValue()
-        version = Version(number, schema, folders, changed_in, current.notes | notes)
+        version = Version(number, schema, folders, changed_in, current.notes | notes, split_by)
         self._versions.publish_text(_file_name(number), json.dumps(asdict(version)))
 
+        superseded = {path for part in dropped for path in current.folders.get(part, ())}
+        self._superseded_in |= dict.fromkeys(superseded & self._written.keys(), number)
+        self._expire(oldest_kept=number - KEPT_VERSIONS + 1)
+
     def _write(self, rows: DataFrame) -> dict[int, str]:
-        folder = f"data/{uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if not self._is_split:
-            rows.write.parquet(target)
-            return {NO_PARTITION: folder}
-        # Rebalancing gives well-sized files: it merges small partitions and splits large ones.
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(target)
-        names = [name for name in Folder(self.spark, target).names() if name.startswith("part=")]
-        return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
+        folder = OwnFolder(self.spark, f"{self.path}/data", "rows")
+        if self._is_split:
+            # Rebalancing gives well-sized files: it merges small partitions and splits large ones.
+            balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            balanced.write.partitionBy("part").parquet(folder.path)
+            names = [name for name in folder.names() if name.startswith("part=")]
+            written = {int(n.removeprefix("part=")): f"data/{folder.name}/{n}" for n in names}
+        else:
+            rows.write.parquet(folder.path)
+            written = {NO_PARTITION: f"data/{folder.name}"}
+        if not written:
+            folder.remove()
+        self._written |= dict.fromkeys(written.values(), folder)
+        return written
+
+    def _expire(self, oldest_kept: int) -> None:
+        """Remove what this object wrote and no version from ``oldest_kept`` on names."""
+        for path in [path for path, since in self._superseded_in.items() if since <= oldest_kept]:
+            del self._superseded_in[path]
+            folder = self._written.pop(path)
+            is_shared = folder in self._written.values()
+            folder.remove(path.rpartition("/")[2] if is_shared else None)
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of any number."""
@@ -160,6 +198,11 @@ class VersionedTable:
         return found
 
 
+def _on_one_side(one: DataFrame, other: DataFrame) -> DataFrame:
+    both = one.unionByName(other).groupBy(one.columns).agg(F.count("*").alias("_sides"))
+    return both.where("_sides = 1").drop("_sides")
+
+
 def _file_name(number: int) -> str:
     return f"{number:09d}.json"
 
@@ -174,9 +217,10 @@ def by_week(ts: str) -> Column:
     return clock.period_no(ts, clock.WEEK)
 
 
-def by_vessel() -> Column:
-    """A few partitions of equally many vessels."""
-    return F.expr(f"pmod(xxhash64(mmsi), {_VESSEL_BUCKETS})")
+def by_vessel(spark: SparkSession) -> Column:
+    """Partitions of equally many vessels; the more there are, the less a small batch rewrites."""
+    buckets = int(spark.conf.get(VESSEL_BUCKETS_SETTING, str(_VESSEL_BUCKETS)))
+    return F.expr(f"pmod(xxhash64(mmsi), {buckets})")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,23 +28,56 @@ def shared_root(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keelgap-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='keelgap-')}"
+
+
+def _parent(spark: SparkSession) -> str:
+    return _scratch_path.get() or shared_root(spark)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_scratch_path.get() or shared_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_parent(spark)}/{label}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back: cuts lineage and gives joins their true size."""
     spark = spark or rows.sparkSession
-    path = new_folder(spark, label)
+    return _written(rows, new_folder(spark, label), spark)
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Succession:
+    """The states of an iteration, each removed as soon as the next one is stored."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialise`; what the previous call returned can no longer be read."""
+        spark = rows.sparkSession
+        previous, self._latest = self._latest, OwnFolder(spark, _parent(spark), self._label)
+        stored = _written(rows, self._latest.path, spark)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a result's size, from that of the files behind it; runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new path in the shared folder, removed with its content on leaving."""

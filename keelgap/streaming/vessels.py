@@ -24,7 +24,7 @@ class LatestPositions(LiveTable):
 
     @cached_property
     def result(self) -> VersionedTable:
-        return self._table("positions", by_vessel())
+        return self._table("positions", by_vessel(self.spark))
 
     def prepare(self, fixes: DataFrame) -> DataFrame:
         dated = (
@@ -65,7 +65,7 @@ class ScreenedFixes(LiveTable):
 
     @cached_property
     def _newest(self) -> VersionedTable:
-        return self._table("newest", by_vessel())
+        return self._table("newest", by_vessel(self.spark))
 
     def prepare(self, fixes: DataFrame) -> DataFrame:
         return fixes.select("mmsi", "fix_id", "ts", "lat", "lon", rules.is_valid().alias("valid"))

@@ -48,6 +48,43 @@ def test_a_partition_of_many_appends_is_compacted(spark, table, monkeypatch):
     assert_rows(table.read([0]), [(1, 1), (2, 1), (3, 1)])
 
 
+def test_syncing_within_a_scope_leaves_other_keys_alone(spark, table):
+    scope = rows(spark, (1, 0), (11, 0), (12, 0)).select("key")
+    table.append(rows(spark, (13, 1)))
+    table.sync(rows(spark, (11, 2), (12, 1)), scope)
+    assert_rows(table.read(), [(11, 2), (12, 1), (13, 1), (-21, 1), (None, 1)])
+    assert_rows(table.changes_since(2), [(1, 1), (11, 1), (11, 2), (12, 1)])
+
+
+def test_disk_use_stays_flat_and_another_run_s_files_are_left_alone(spark, table):
+    def files() -> set[Path]:
+        return set(Path(table.path).rglob("*.parquet"))
+
+    earlier_run, later, counts = files(), VersionedTable(spark, table.path, F.expr("key div 10")), []
+    later.replace(rows(spark, (1, 0), (11, 0)), [0, 1])
+    for n in range(1, versioned.KEPT_VERSIONS + 3):
+        later.replace(rows(spark, (1, n)), [0])
+        counts.append(len(files()))
+    assert counts[-1] == counts[-3] and earlier_run <= files()
+    oldest = later.version().number - versioned.KEPT_VERSIONS + 1
+    assert_rows(later.read([0, 1], later.version(oldest)), [(1, 3), (11, 0)])
+    assert later.changes_since(oldest - 1) is None
+
+
+def test_a_table_cannot_be_added_to_with_other_partitions(spark, table):
+    with pytest.raises(ValueError, match="split otherwise"):
+        VersionedTable(spark, table.path, F.expr("key div 5")).append(rows(spark, (7, 1)))
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    states = workspace.Succession("counting")
+    latest = states.store(spark.range(3))
+    for _ in range(2):
+        latest = states.store(latest.selectExpr("id + 1 AS id"))
+    assert_rows(latest, [(2,), (3,), (4,)])
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("counting-*"))) == 1
+
+
 def test_a_stopped_write_changes_neither_rows_nor_notes(spark, table):
     with stopped_at_write(1):
         table.replace(rows(spark, (5, 5)), mark=1)
