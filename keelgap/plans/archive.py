@@ -1,7 +1,7 @@
 """An archive of the daily files: typed once and split by day, so later jobs need not read CSV."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -12,42 +12,57 @@ from keelgap.functions import clock
 from keelgap.sources import daily_files
 from keelgap.storage.versioned import VersionedTable, by_day
 
-# The end of a path that identifies a file wherever it is offered: its name, or for a part of a
-# restored file, everything from that file's folder on.
-_IDENTITY = re.compile(r"(file_name=.*|[^/]*)$")
-_SOURCE_FILE = (
-    "coalesce(nullif(regexp_extract(_metadata.file_path, 'file_name=([^/]*)/'), ''), "
-    "_metadata.file_name) AS source_file"
-)
+# The file that a path belongs to; one that was restored in parts is a folder of them.
+_SOURCE_FILE = "regexp_extract(path, '.*/file_name=[^/]*|.*', 0) AS source_file"
+# A file's name, or for a part of a restored file that file's name and the number of the part.
+_NAME = "regexp_extract(path, 'file_name=.*(?=/)|[^/]*$', 0)"
 
 
 class DailyArchive:
     """Every line of the loaded files, valid or not, under the UTC day of its own time.
 
-    The names of the loaded files are committed together with their rows, so a run can be
-    stopped and repeated, or offered a file again, without losing or doubling a row.
+    A file is known by its name together with a checksum of its lines. So files of one name from
+    different networks are all loaded, while a copy offered in another folder is not. What is loaded
+    is committed together with its rows, so a run can be stopped and repeated without losing or
+    doubling a row. A file must be complete when it is first offered.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, by_day())
 
     def loaded_files(self) -> list[str]:
-        """The files that the archive holds."""
-        return self.table.version().notes.get("files", [])
+        """The names of the files that gave rows to the archive."""
+        return [unquote(name) for name, _ in self.table.version().notes.get("files", [])]
 
     def load(self, pattern: str | Sequence[str], decimal_comma: bool = False) -> int:
         """Add the matching files that are not in the archive yet, and return their number."""
-        spark, loaded = self.table.spark, set(self.loaded_files())
-        offered = map(unquote, sorted(daily_files.read_cells(spark, pattern).inputFiles()))
-        by_identity = {_IDENTITY.search(path).group(): path for path in offered}
-        new = {name: path for name, path in by_identity.items() if name not in loaded}
-        if new or not self.table.exists():
-            paths = [_literal(path) for path in new.values()]
-            cells = daily_files.read_cells(spark, paths or pattern).selectExpr("*", _SOURCE_FILE)
-            rows = daily_files.typed(cells, decimal_comma)
-            self.table.append(rows, files=sorted(loaded | new.keys()))
+        notes = self.table.version().notes
+        loaded, seen = set(map(tuple, notes.get("files", []))), set(notes.get("paths", []))
+        offered = daily_files.read_lines(self.table.spark, pattern)
+        unseen = set(offered.inputFiles()) - seen
+        if not unseen and self.table.exists():
+            return 0
+        new = {mark: path for path, mark in self._marks(unseen).items() if mark not in loaded}
+        lines = self._lines(new.values()) if new else offered.limit(0)
+        cells = daily_files.with_cells(lines).selectExpr(_SOURCE_FILE, *daily_files.CELLS)
+        self.table.append(
+            daily_files.typed(cells, decimal_comma),
+            files=sorted(loaded | new.keys()),
+            paths=sorted(seen | unseen),
+        )
         return len(new)
 
+    def _lines(self, uris: Iterable[str]) -> DataFrame:
+        return daily_files.read_lines(self.table.spark, [_literal(unquote(uri)) for uri in uris])
+
+    def _marks(self, uris: set[str]) -> dict[str, tuple[str, str]]:
+        """The name and the checksum of each of the files that has any rows."""
+        if not uris:
+            return {}
+        checksum = F.expr("string(sum(CAST(xxhash64(line) AS DECIMAL(28))))")
+        files = self._lines(uris).groupBy("path").agg(F.expr(_NAME), checksum).collect()
+        return {path: (name, total) for path, name, total in sorted(files)}
+
     def reports(self, first_day: date, last_day: date) -> DataFrame:
         """The typed lines of a range of UTC days; the files of other days are not opened."""
         return self.table.read(range(clock.day_no(first_day), clock.day_no(last_day) + 1))

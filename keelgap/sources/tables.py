@@ -1,6 +1,7 @@
 """The typed tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # What a position report holds, in the order of the daily files.
 REPORT_TYPES = {
@@ -54,6 +55,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in batches of about ``batch_bytes``."""
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one table of a data folder."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)

@@ -17,13 +17,14 @@ def watch_folder(
     path: str,
     every: str | None = None,
     decimal_comma: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Start, or resume, storing the valid fixes of the files in ``inbox``, split by UTC day.
 
     Spark's file sink logs each batch's files, so a restart neither loses nor doubles rows.
     """
     writer = (
-        cleaning.valid(stream_reports(spark, inbox, decimal_comma))
+        cleaning.valid(stream_reports(spark, inbox, decimal_comma, batch_bytes))
         .withColumn("day", clock.utc_day())
         .writeStream.format("parquet")
         .partitionBy("day")
