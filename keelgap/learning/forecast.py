@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock, geo, rules
 from keelgap.learning import FIRST_TEST_DAY, Learned
 from keelgap.operators.density import MAP_CELL
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.event_tracks import fixes_around
 from keelgap.storage.workspace import materialise
 
@@ -68,8 +69,8 @@ def learn_forecast(moving: DataFrame, first_test_day: date = FIRST_TEST_DAY) ->
     )
     held_lat, held_lon = geo.moved("lat", "lon", "east", "north")
     predicted = (
-        cases.where(F.col("ts") >= split)
-        .join(model, list(_CONTEXT), "left")
+        Lookup(model, *_CONTEXT)
+        .join_to(cases.where(F.col("ts") >= split), "left")
         .fillna(0.0, ["ahead", "aside"])
         .withColumns({"pred_lat": pred_lat, "pred_lon": pred_lon})
         .withColumns({"held_lat": held_lat, "held_lon": held_lon})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock, geo, rules, sql
 from keelgap.functions.numbers import millimetres, round_half_up
 from keelgap.operators import cleaning, grid
-from keelgap.operators.contacts import PAIR
+from keelgap.operators.contacts import PAIR, guard_crowds
 from keelgap.operators.pairing import close_pairs, join_tiles, tiles
 from keelgap.operators.sequencing import Sequencer
 from keelgap.settings import DEFAULTS, Reach
@@ -28,8 +28,9 @@ def interpolated_approach(
     moving: DataFrame, tracks: Sequencer, within_m: float = DEFAULTS.contact.metres
 ) -> DataFrame:
     """Each pair's least distance at the same instant, as both move evenly from fix to fix."""
-    placed = _place_legs(_legs(moving, tracks), within_m)
-    together = join_tiles(tiles(placed), "t0_a <= t1_b AND t0_b <= t1_a").selectExpr(
+    legs, salt = guard_crowds(_legs(moving, tracks), tracks)
+    tiled = tiles(_place_legs(legs, within_m), salt=salt)
+    together = join_tiles(tiled, "t0_a <= t1_b AND t0_b <= t1_a").selectExpr(
         "*", "greatest(t0_a, t0_b) AS since", "least(t1_a, t1_b) AS until"
     )
 
@@ -122,7 +123,8 @@ def predicted_approach(
     )
     apart_east = geo.metres_east("fix_lon_a", "fix_lon_b", "(fix_lat_a + fix_lat_b) / 2")
     apart_north = geo.metres_north("fix_lat_a", "fix_lat_b")
-    relative = close_pairs(ahead, Reach(LOOKOUT_M * _PLANE_ALLOWANCE, 0)).withColumns(
+    ahead, salt = guard_crowds(ahead, tracks)
+    relative = close_pairs(ahead, Reach(LOOKOUT_M * _PLANE_ALLOWANCE, 0), salt=salt).withColumns(
         {
             "east": apart_east + F.expr("v_east_b * left_b - v_east_a * left_a"),
             "north": apart_north + F.expr("v_north_b * left_b - v_north_a * left_a"),
@@ -171,8 +173,9 @@ def last_per_minute(fixes: DataFrame, tracks: Sequencer) -> DataFrame:
 def nearest_vessels(moving: DataFrame, tracks: Sequencer, within_m: float = LOOKOUT_M) -> DataFrame:
     """For each vessel and minute: how many others were ``within_m``, and which was nearest."""
     latest = last_per_minute(moving, tracks).selectExpr("mmsi", "minute_ts AS ts", "lat", "lon")
+    latest, salt = guard_crowds(latest, tracks)
     sightings = (
-        close_pairs(latest, Reach(within_m, 0))
+        close_pairs(latest, Reach(within_m, 0), salt=salt)
         .withColumn("mm", millimetres("dist_m"))
         .selectExpr("*", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, other)")
         .selectExpr("mmsi", "ts_a AS ts", "struct(mm, other, dist_m) AS seen")

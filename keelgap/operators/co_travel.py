@@ -6,12 +6,13 @@ rare to crowded, two similar traces must share one among the first few of each.
 pair, and leaves the crowded boxes of harbours and lanes mostly out of the join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelgap.functions import clock, rules, sql
 from keelgap.operators.contacts import PAIR
 from keelgap.operators.grid import CELL
+from keelgap.operators.lookups import attach
 from keelgap.operators.pairing import join_tiles, tiles
 from keelgap.storage.workspace import materialise
 
@@ -37,7 +38,8 @@ def travelling_together(
     )
     # From their first common box on, both traces must have enough boxes left.
     enough_left = f"least(n_left_a, n_left_b) * (1 + {least}) >= {least} * (n_boxes_a + n_boxes_b)"
-    pairs = join_tiles(tiles(entries), enough_left, same=["day"]).select("day", *PAIR).distinct()
+    candidates = join_tiles(tiles(entries, salt="mmsi"), enough_left, same=["day"])
+    pairs = candidates.select("day", *PAIR).distinct()
     for side in "ab":
         trace = traces.toDF("day", *(f"{name}_{side}" for name in traces.columns[1:]))
         pairs = pairs.join(trace, ["day", f"mmsi_{side}"])
@@ -51,20 +53,21 @@ def travelling_together(
 def _traces(moving: DataFrame) -> DataFrame:
     """Per day and vessel: its number of boxes, and those it has ``shared``, the rarest first.
 
-    A trace is bounded by the boxes of one day in the search area, however many fixes made it,
-    and a box has one row per vessel.
+    A trace is bounded by the boxes of one day in the search area, however many fixes made it.
     """
-    visits = (
+    visits = materialise(
         moving.withColumns(
             rules.world_cell(_BOXES_PER_DEGREE)
             | {"day": clock.utc_day(), "slot": clock.period_no("ts", _BOX_SECONDS)}
         )
         .selectExpr("day", "mmsi", "(slot * 65536 + cell_lat) * 65536 + cell_lon AS box")
-        .distinct()
+        .distinct(),
+        "visits",
     )
+    crowds = visits.groupBy("box").agg(F.count("*").alias("crowd"))
     by_rarity = "sort_array(collect_list(if(crowd > 1, struct(crowd, box), NULL)))"
     return (
-        visits.withColumn("crowd", F.count("*").over(Window.partitionBy("box")))
+        attach(visits, materialise(crowds.where("crowd > 1"), "crowds"), ["box"], "crowd")
         .groupBy("day", "mmsi")
         .agg(F.expr("count(*) AS n_boxes"), F.expr(f"{by_rarity}.box AS shared"))
     )

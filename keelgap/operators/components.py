@@ -2,8 +2,8 @@
 
 The graph is kept as links from a ``node`` to a lower ``root``. Each pass lets every link skip
 ahead to its root's root, which halves long chains, and lets each task merge the links that it
-holds, which joins trees. Links are shuffled by node and never by root, so a giant component is
-never gathered in one task.
+holds, which joins trees. The root of a giant component is a hot key of that first step,
+so it is looked up by broadcast and its links stay spread over the tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelgap.operators.batches import CHUNK_ROWS, Arrays, whole_groups
-from keelgap.storage.workspace import materialise
+from keelgap.operators.lookups import attach
+from keelgap.storage.workspace import Succession
 
 
 def components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -23,15 +24,15 @@ def components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     Roots have no row of their own. A task merges about ``chunk_rows`` links at a time.
     """
     spread = edges.toDF("node", "root").hint("rebalance")
+    passes, tallies = Succession("links"), Succession("link-ends")
     # Merging before the first shuffle by node leaves a hub one link per chunk.
-    links = materialise(_merged(spread, ("node", "root"), chunk_rows), "links")
-    while not _is_settled(links):
-        onward = links.groupBy("node").agg(F.min("root")).toDF("root", "next_root")
-        skipped = links.join(onward, "root", "left").selectExpr(
+    links = passes.store(_merged(spread, ("node", "root"), chunk_rows))
+    while not (onward := tallies.store(_unsettled(links))).isEmpty():
+        skipped = attach(links, onward, ["root"], "n_links").selectExpr(
             "node", "coalesce(next_root, root) AS root"
         )
         by_node = skipped.repartition("node").sortWithinPartitions("node")
-        links = materialise(_merged(by_node, ("node",), chunk_rows), "links")
+        links = passes.store(_merged(by_node, ("node",), chunk_rows))
     return links
 
 
@@ -41,11 +42,13 @@ def with_root(rows: DataFrame, links: DataFrame, node: str) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", node))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """No node has two roots, and no root has a root."""
-    roles = links.selectExpr("stack(2, node, 1, root, 0) AS (id, as_node)")
-    per_id = roles.groupBy("id").agg(F.expr("max(as_node) = 1 AND count(*) > 1 AS unsettled"))
-    return per_id.where("unsettled").isEmpty()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes with two roots and the roots with a root, each with its least ``next_root``."""
+    ends = links.selectExpr("stack(2, node, root, root, bigint(NULL)) AS (root, next_root)")
+    per_end = ends.groupBy("root").agg(
+        F.expr("min(next_root) AS next_root"), F.expr("count(*) AS n_links")
+    )
+    return per_end.where("next_root IS NOT NULL AND n_links > 1")
 
 
 def _merged(links: DataFrame, together: tuple[str, ...], chunk_rows: int) -> DataFrame:

@@ -36,10 +36,16 @@ def find_contacts(
     spot = [*tracks.partition, "ts", "lat", "lon", *filter(None, [opposite])]
     sliced = tracks.sliced(fixes)
     points = sliced.groupBy(spot).agg(*totals) if totals else sliced.select(spot).distinct()
+    points, salt = guard_crowds(points, tracks)
+    return close_pairs(points, reach, tracks.keys[1:], opposite, salt)
+
+
+def guard_crowds(points: DataFrame, tracks: Sequencer) -> tuple[DataFrame, str | None]:
+    """The points to search and the ``salt`` to do it with; stored, if cells may be crowded."""
     if not tracks.has_bursts:
-        return close_pairs(points, reach, tracks.keys[1:], opposite)
-    stored = materialise(points, "points")
-    return close_pairs(stored, reach, tracks.keys[1:], opposite, salt=tracks.slice_column)
+        return points, None
+    salt = tracks.slice_column if tracks.slice_column in points.columns else "mmsi"
+    return materialise(points, "points"), salt
 
 
 def of_first_fix(*columns: str) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keelgap.functions import clock, rules
 from keelgap.operators import grid
 from keelgap.operators.components import components, with_root
+from keelgap.operators.lookups import attach
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.workspace import materialise
 
@@ -15,7 +16,8 @@ BUCKET = ("time_bin", *MAP_CELL)
 ANCHORAGE_CELLS_PER_DEGREE = 200
 ANCHORAGE_MIN_VESSELS = 2
 
-_BUCKETS_PER_BLOCK = 8
+_BUCKETS_PER_BLOCK = 4
+BLOCK_VESSELS = 4096
 
 
 def with_bucket(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,13 +26,17 @@ def with_bucket(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return fixes.withColumns({"time_bin": time_bin} | rules.map_cell(settings))
 
 
-def neighbourhoods(moving: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def neighbourhoods(
+    moving: DataFrame, settings: Settings = DEFAULTS, block_vessels: int = BLOCK_VESSELS
+) -> DataFrame:
     """Fixes and vessels in each occupied bucket, and in the 27 buckets around and including it.
 
     Rather than copying every count to 27 buckets, most of them empty, counts are joined to the
-    occupied buckets within coarse blocks; only those on a block's edge are copied.
+    occupied buckets within coarse blocks; only those on a block's edge are copied. A block with
+    more than ``block_vessels`` counts is split by vessel, so that its parts simply add up.
     """
-    presence = with_bucket(moving, settings).groupBy(*BUCKET, "mmsi").count()
+    counts = with_bucket(moving, settings).groupBy(*BUCKET, "mmsi").count()
+    presence = materialise(counts, "presence")
     extents = [grid.around(axis, 1, _BUCKETS_PER_BLOCK) for axis in BUCKET]
     buckets = (
         presence.groupBy(*BUCKET)
@@ -38,13 +44,19 @@ def neighbourhoods(moving: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         .withColumn(grid.CELL, grid.cell_of(BUCKET, extents))
     )
     nearby = grid.cover(presence, extents).withColumnsRenamed({a: f"near_{a}" for a in BUCKET})
+    sizes = nearby.groupBy(grid.CELL).agg(F.expr("count(*) AS crowd"))
+    crowded = materialise(sizes.where(f"crowd > {block_vessels}"), "crowded-blocks")
+    buckets, nearby = (attach(rows, crowded, [grid.CELL], "crowd") for rows in (buckets, nearby))
+    parts, part = f"coalesce(crowd, 0) div {block_vessels} + 1", [grid.CELL, "part"]
     return (
-        buckets.join(nearby.hint("merge"), grid.CELL)
+        buckets.selectExpr("*", f"explode(sequence(1, {parts})) AS part")
+        .join(nearby.selectExpr("*", f"pmod(hash(mmsi), {parts}) + 1 AS part").hint("merge"), part)
         .where(" AND ".join(f"abs({axis} - near_{axis}) <= 1" for axis in BUCKET))
-        # Grouping by the block as well keeps the join's partitioning.
-        .groupBy(grid.CELL, *BUCKET, "n_fixes", "n_vessels")
-        .agg(F.expr("sum(count) AS near_fixes"), F.expr("count(DISTINCT mmsi) AS near_vessels"))
-        .drop(grid.CELL)
+        # Grouping by the part as well keeps the join's partitioning.
+        .groupBy(*part, *BUCKET, "n_fixes", "n_vessels")
+        .agg(F.expr("sum(count) AS fixes"), F.expr("count(DISTINCT mmsi) AS vessels"))
+        .groupBy(*BUCKET, "n_fixes", "n_vessels")
+        .agg(F.expr("sum(fixes) AS near_fixes"), F.expr("sum(vessels) AS near_vessels"))
     )
 
 
@@ -117,7 +129,7 @@ def anchorages(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             f"int(pmod({number}, {row}) - {half_row}) AS {prefix}_lon",
         )
 
-    return patched.join(patches, "root").selectExpr(
+    return attach(patched, materialise(patches, "patches"), ["root"], "cluster_cells").selectExpr(
         *coordinates("cell", "cell"),
         "n_vessels",
         *coordinates("root", "cluster"),

@@ -1,14 +1,16 @@
 """Untangling tracks by following them fix by fix."""
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from keelgap.functions import clock, geo, in_task
+from keelgap.functions import clock, in_task
 from keelgap.operators import relay
-from keelgap.operators.batches import Arrays
-from keelgap.operators.lookups import VesselLookup
+from keelgap.operators.batches import Arrays, group_bounds
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.quality import shared_identities
 from keelgap.operators.relay import State
 from keelgap.operators.sequencing import Sequencer
@@ -17,6 +19,10 @@ from keelgap.settings import DEFAULTS, Settings
 _POINT = ("t", "lat", "lon")
 _STATUSES = ("kept", "repeat", "jump")
 
+# A track looks this many fixes ahead from each of as many fixes at once.
+_LOOKAHEAD = 6
+_STRIDE = 256
+
 
 def despike(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS) -> DataFrame:
     """Check each fix against its vessel's latest kept fix, named by ``anchor_fix_id``.
@@ -25,7 +31,8 @@ def despike(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS)
     """
     points = valid.selectExpr("mmsi", "ts", "fix_id", "unix_seconds(ts) AS t", "lat", "lon")
     step = partial(despike_step, max_knots=settings.jump_knots)
-    judged = relay.scan(points, tracks, step, "fix_id long, mmsi long, status long, anchor long")
+    schema = "fix_id long, mmsi long, status long, anchor long"
+    judged = relay.scan(points, tracks, step, schema, _POINT)
     return judged.selectExpr(
         "fix_id",
         "mmsi",
@@ -39,7 +46,7 @@ def split_shared_tracks(
 ) -> DataFrame:
     """:func:`split_tracks` for the numbers and days on which several transmitters were heard."""
     shared = shared_identities(valid, tracks, settings)
-    days = VesselLookup(shared.select("mmsi", "day"), "day")
+    days = Lookup(shared.select("mmsi", "day"), "mmsi", "day")
     return split_tracks(days.join_to(valid.withColumn("day", clock.utc_day())), tracks, settings)
 
 
@@ -51,6 +58,7 @@ def split_tracks(valid: DataFrame, tracks: Sequencer, settings: Settings = DEFAU
         tracks.within("day_no"),
         partial(split_step, max_knots=settings.jump_knots),
         "fix_id long, mmsi long, day_no long, track_no int",
+        _POINT,
     )
     return assigned.selectExpr(
         "fix_id", "mmsi", "date_from_unix_date(int(day_no)) AS day", "track_no"
@@ -105,22 +113,47 @@ def _kept_fixes(t: np.ndarray, lat: np.ndarray, lon: np.ndarray, max_knots: floa
 
 
 def split_step(rows: Arrays, heads: State, max_knots: float) -> tuple[Arrays, State]:
-    """Assign consecutive fixes of one vessel and day. The state is each track's latest fix."""
-    heads, numbers = list(heads or []), []
-    # No step is shorter than its change of latitude, which rules most tracks out cheaply.
-    degrees_per_second = 1.001 * max_knots * geo.METRES_PER_SECOND_PER_KNOT / geo.METRES_PER_DEGREE
-    for t, lat, lon in zip(*(rows[name].tolist() for name in _POINT)):
-        for track, (head_t, head_lat, head_lon) in enumerate(heads):
-            elapsed = t - head_t or 1
-            if abs(lat - head_lat) > degrees_per_second * elapsed:
-                continue
-            km = in_task.distance_km(head_lat, head_lon, lat, lon)
-            if in_task.knots(km, elapsed) <= max_knots:
-                heads[track] = [t, lat, lon]
-                numbers.append(track + 1)
-                break
-        else:
-            heads.append([t, lat, lon])
-            numbers.append(len(heads))
+    """Assign consecutive fixes of one vessel and day. The state is each track's latest fix.
+
+    What a track takes does not depend on the tracks after it, so they are peeled off in turn.
+    """
+    firsts = group_bounds(rows, _POINT)  # A repeat joins the track of the fix before it.
+    points = np.array([rows[name][firsts[:-1]] for name in _POINT], dtype=float)
+    heads, numbers = list(heads or []), np.zeros(points.shape[1], np.int32)
+    for track in count():
+        left = np.flatnonzero(numbers == 0)
+        if len(left) == 0:
+            break
+        if track == len(heads):
+            heads.append(points[:, left[0]].tolist())
+        if taken := list(_follow(np.array(heads[track]), points[:, left], max_knots)):
+            numbers[left[taken]] = track + 1
+            heads[track] = points[:, left[taken[-1]]].tolist()
     assigned = {name: rows[name] for name in ("fix_id", "mmsi", "day_no")}
-    return assigned | {"track_no": np.array(numbers, dtype=np.int32)}, heads
+    return assigned | {"track_no": numbers.repeat(np.diff(firsts))}, heads
+
+
+def _follow(head: np.ndarray, points: np.ndarray, max_knots: float) -> Iterator[int]:
+    """The points that a track takes: always the next one that its latest fix can reach."""
+    n, at, stride = points.shape[1], 0, _STRIDE
+    while at < n:
+        reached = _reaches(head, points[:, at : at + stride], max_knots)
+        if not reached.any():
+            at, stride = at + stride, 2 * stride
+            continue
+        first = at = at + int(reached.argmax())
+        own = np.arange(first, min(first + _STRIDE, n))[:, None]
+        ahead = own + np.arange(1, _LOOKAHEAD + 1)
+        onward = (ahead < n) & _reaches(points[:, own], points[:, ahead.clip(max=n - 1)], max_knots)
+        hops = ((onward.argmax(axis=1) + 1) * onward.any(axis=1)).tolist()
+        yield at
+        while at - first < len(hops) and hops[at - first]:
+            at += hops[at - first]
+            yield at
+        head, at, stride = points[:, at], at + 1, _STRIDE
+
+
+def _reaches(earlier: np.ndarray, later: np.ndarray, max_knots: float) -> np.ndarray:
+    """Whether points of time, latitude and longitude are in reach; a step lasts a second at least."""
+    km = in_task.distances_km(*earlier[1:], *later[1:])
+    return in_task.knots(km, np.maximum(later[0] - earlier[0], 1)) <= max_knots

@@ -10,6 +10,7 @@ from keelgap.functions import clock
 from keelgap.operators import naming, spans
 from keelgap.operators.components import components, with_root
 from keelgap.operators.contacts import PAIR, find_contacts
+from keelgap.operators.lookups import Lookup, attach
 from keelgap.operators.movement import MAX_STEP_SECONDS
 from keelgap.operators.ranking import danger_order
 from keelgap.operators.scoring import CLOSE_M
@@ -95,11 +96,10 @@ def risk_profiles(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def by_ship_types(events: DataFrame, cleaned: DataFrame) -> DataFrame:
     """How often and how dangerously each two types of ship meet."""
-    types = naming.usual_types(cleaned)
-    for side in "ab":
-        events = events.join(types.toDF(f"mmsi_{side}", f"type_{side}"), f"mmsi_{side}", "left")
+    types = Lookup(naming.usual_types(cleaned).toDF("mmsi", "type"), "mmsi")
     return (
-        events.fillna(naming.UNDEFINED_TYPE, ["type_a", "type_b"])
+        types.join_to_pairs(events, "left")
+        .fillna(naming.UNDEFINED_TYPE, ["type_a", "type_b"])
         .selectExpr("*", "least(type_a, type_b) AS type_1", "greatest(type_a, type_b) AS type_2")
         .groupBy("type_1", "type_2")
         .agg(
@@ -125,6 +125,6 @@ def groups(events: DataFrame) -> DataFrame:
         F.expr("sum(n_partners) div 2 AS n_pairs"),
         F.expr("max(own_max) AS max_score"),
     )
-    return members.join(totals, "root").selectExpr(
+    return attach(members, materialise(totals, "groups"), ["root"], "n_vessels").selectExpr(
         "mmsi", "root AS group_id", "n_vessels", "n_pairs", "max_score"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelgap.functions import geo, rules
 from keelgap.functions.numbers import round_half_up
+from keelgap.operators.lookups import Lookup
 
 HEAD_ON_DEG = 165
 SAME_WAY_DEG = 15
@@ -50,10 +51,9 @@ def with_clearance(events: DataFrame, register: DataFrame) -> DataFrame:
             'half_length', (size_a + size_b) / 2, 'half_width', (size_c + size_d) / 2,
             'ahead', (size_a - size_b) / 2, 'starboard', (size_c - size_d) / 2)""",
     )
-    placed = events
+    placed = Lookup(hulls.toDF("mmsi", "hull"), "mmsi").join_to_pairs(events, "left")
     for side in "ab":
-        sized = placed.join(hulls.toDF(f"mmsi_{side}", f"hull_{side}"), f"mmsi_{side}", "left")
-        placed = sized.withColumns(_heading(side))
+        placed = placed.withColumns(_heading(side))
     # From the middle of hull a to the middle of hull b.
     east = geo.metres_east("lon_a", "lon_b", "collision_lat") + F.expr("mid_east_b - mid_east_a")
     north = geo.metres_north("lat_a", "lat_b") + F.expr("mid_north_b - mid_north_a")

@@ -9,6 +9,7 @@ from keelgap.functions import clock, geo, rules, sql
 from keelgap.operators import grid
 from keelgap.operators.contacts import PAIR
 from keelgap.operators.event_tracks import event_vessels, fixes_around
+from keelgap.operators.lookups import Lookup
 from keelgap.settings import DEFAULTS, Reach, Settings
 
 WITNESS = Reach(metres=3 * geo.METRES_PER_NM, seconds=10 * clock.MINUTE)
@@ -69,9 +70,8 @@ def bystanders(
     )
     home = grid.cell_of([*position, "unix_seconds(ts)"], extents)
     return (
-        valid.withColumns(position)
-        .withColumn(grid.CELL, home)
-        .join(cells, grid.CELL)
+        Lookup(cells, grid.CELL)
+        .join_to(valid.withColumns(position).withColumn(grid.CELL, home))
         .withColumns(
             {
                 "offset_sec": F.expr("unix_seconds(ts) - event_t"),

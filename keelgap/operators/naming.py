@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelgap.functions import rules
+from keelgap.operators.lookups import Lookup
 
 UNKNOWN_NAME = "UNKNOWN"
 UNLISTED_NAME = "?"
@@ -23,7 +24,8 @@ def first_names(fixes: DataFrame) -> DataFrame:
 def with_labels(vessels: DataFrame, names: DataFrame) -> DataFrame:
     """Add the map ``label`` of each row's ``mmsi``."""
     label = F.expr(f"concat(coalesce(vessel_name, '{UNKNOWN_NAME}'), ' (MMSI ', mmsi, ')')")
-    return vessels.join(names, "mmsi", "left").withColumn("label", label).drop("vessel_name")
+    named = Lookup(names, "mmsi").join_to(vessels, "left")
+    return named.withColumn("label", label).drop("vessel_name")
 
 
 def usual_types(fixes: DataFrame) -> DataFrame:

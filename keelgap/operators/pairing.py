@@ -9,13 +9,14 @@ the join key is a *tile*: two blocks of one cell that hold different vessels. Th
 * a vessel's own rows meet only in the blocks where it borders on another vessel;
 * a tile holds about two blocks of rows, however crowded its cell, and tiles spread over tasks.
 
-Lining up is a window over the cell. Where a transmitter floods a cell with more rows than one
-task should see, the window runs over counts of rows instead, which are then joined back.
+Lining up is a window over the cell. Where one transmitter or a crowd of them may fill a cell with
+more rows than one task should see, it runs in shards and over counts of rows, which are then joined
+back. Either way the blocks are spread over the tasks before their rows are copied into tiles.
 
 Both sides of the join are the same rows, so Spark shuffles them once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from keelgap.functions import geo, sql
 from keelgap.operators import grid
 from keelgap.operators.grid import CELL, LATER_AXES
+from keelgap.operators.lookups import spread_by
 from keelgap.settings import Reach
 
 # Session setting for the rows per block.
 BLOCK_ROWS_SETTING = "spark.keelgap.blockRows"
 _BLOCK_ROWS = 256
+_SHARDS = 256
 
 # Cells are this many times the reach. Larger cells mean fewer copies of a row to shuffle
 # (about 2 at this size) and more comparisons that fail.
@@ -78,15 +81,17 @@ def tiles(placed: DataFrame, opposite: str | None = None, salt: str | None = Non
     """Copy each of the distinct rows in ``placed`` into the tiles of its ``_cell`` that need it.
 
     If ``opposite`` names a boolean column, only rows that differ in it will meet. If cells may
-    be flooded, ``salt`` names a column that splits a vessel's rows; they are then read twice.
+    be crowded, ``salt`` names a column that splits a vessel's rows, or is ``mmsi`` if no vessel
+    has many in one cell; the rows are then read twice.
     """
     size = int(placed.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
     payload = [name for name in placed.columns if name != CELL]
     if salt:
-        group = [CELL, "mmsi", salt, *filter(None, [opposite])]
-        lined_up = placed.join(_line_up(placed.groupBy(group).count(), "count", opposite), group)
+        group = list(dict.fromkeys(filter(None, [CELL, "mmsi", salt, opposite])))
+        counts = placed.groupBy(group).count()
+        lined_up = placed.join(_line_up(counts, "count", opposite, _marks_in_shards), group)
     else:
-        lined_up = _line_up(placed, "1", opposite)
+        lined_up = _line_up(placed, "1", opposite, _marks)
 
     # A row's seat among those of its vessel comes from its content, not from the order in
     # which it was fetched, so a task that is run again fills the same blocks.
@@ -95,14 +100,11 @@ def tiles(placed: DataFrame, opposite: str | None = None, salt: str | None = Non
     higher = f"if(_skip_to < _end, sequence(_skip_to div {size}, (_end - 1) div {size}), array())"
     # Blocks of the first line get even numbers and those of the second odd ones.
     own_line, other_line = (f"int({opposite})", f"int(NOT {opposite})") if opposite else (0, 0)
+    in_blocks = lined_up.selectExpr("*", f"({seat}) div {size} * 2 + {own_line} AS _block")
     return (
-        lined_up.selectExpr("*", f"explode(array_union({lower}, {higher})) AS _nth_block")
-        .selectExpr(
-            *payload,
-            CELL,
-            f"({seat}) div {size} * 2 + {own_line} AS _block",
-            f"_nth_block * 2 + {other_line} AS _other",
-        )
+        spread_by(in_blocks, "_block", CELL)
+        .selectExpr("*", f"explode(array_union({lower}, {higher})) AS _nth_block")
+        .selectExpr("*", f"_nth_block * 2 + {other_line} AS _other")
         .selectExpr(
             *payload,
             f"xxhash64({CELL}, least(_block, _other), greatest(_block, _other)) AS _tile",
@@ -131,27 +133,52 @@ def join_tiles(tiled: DataFrame, condition: str, same: Sequence[str] = ()) -> Da
     )
 
 
-def _line_up(rows: DataFrame, seats: str, flag: str | None) -> DataFrame:
+def _marks(
+    rows: DataFrame, seats: dict[str, str], line: Sequence[str] = (CELL,), order: str = "mmsi"
+) -> DataFrame:
+    """For each kind of ``seats``: those before the row's group, up to its end, and in the line."""
+    in_line = Window.partitionBy(*line).orderBy(order)
+    upper_bounds = {"from": -1, "to": Window.currentRow, "end": Window.unboundedFollowing}
+    return rows.withColumns(
+        {
+            f"{kind}_{mark}": F.zeroifnull(
+                F.expr(f"sum({taken})").over(in_line.rangeBetween(Window.unboundedPreceding, bound))
+            )
+            for kind, taken in seats.items()
+            for mark, bound in upper_bounds.items()
+        }
+    )
+
+
+def _marks_in_shards(rows: DataFrame, seats: dict[str, str]) -> DataFrame:
+    """As :func:`_marks`, with each cell's vessels dealt into shards that are lined up in turn."""
+    shard = [CELL, "_shard"]
+    dealt = rows.withColumn("_shard", F.expr(f"pmod(hash(mmsi), {_SHARDS})"))
+    sizes = dealt.groupBy(shard).agg(*(F.expr(f"sum({n}) AS {kind}") for kind, n in seats.items()))
+    shards = _marks(sizes, {f"_shard{kind}": kind for kind in seats}, order="_shard")
+    shifted = {}
+    for kind in seats:
+        shifted |= {f"{kind}_{mark}": f"_shard{kind}_from + {kind}_{mark}" for mark in ("from", "to")}
+        shifted[f"{kind}_end"] = f"_shard{kind}_end"
+    within = _marks(dealt.join(shards, shard), seats, shard)
+    return within.withColumns({name: F.expr(value) for name, value in shifted.items()})
+
+
+def _line_up(rows: DataFrame, seats: str, flag: str | None, marks: Callable) -> DataFrame:
     """Line up each cell by vessel, every row taking ``seats``; drop the rows without a partner.
 
     A row's vessel sits from ``_own_from`` up to ``_own_to``. Its partners sit in a line of
     ``_end`` seats, of which ``_skip_from`` up to ``_skip_to`` are its own vessel's. That is its
     own line, unless a ``flag`` divides the cell into two lines that face each other.
     """
-    by_vessel = Window.partitionBy(CELL).orderBy("mmsi")
-    upper_bounds = {"from": -1, "to": Window.currentRow, "end": Window.unboundedFollowing}
-    counts, own, facing = {}, {}, {}
-    for mark, bound in upper_bounds.items():
-        frame = by_vessel.rangeBetween(Window.unboundedPreceding, bound)
+    kinds = {"_all": seats} | ({"_flagged": f"if({flag}, {seats}, 0)"} if flag else {})
+    own, facing = {}, {}
+    for mark in ("from", "to", "end"):
         every, flagged = f"_all_{mark}", f"_flagged_{mark}"
-        counts[every] = F.zeroifnull(F.expr(f"sum({seats})").over(frame))
-        own[mark] = facing[mark] = every
-        if flag:
-            counts[flagged] = F.zeroifnull(F.expr(f"sum(if({flag}, {seats}, 0))").over(frame))
-            own[mark] = f"if({flag}, {flagged}, {every} - {flagged})"
-            facing[mark] = f"{every} - {own[mark]}"
+        own[mark] = f"if({flag}, {flagged}, {every} - {flagged})" if flag else every
+        facing[mark] = f"{every} - {own[mark]}" if flag else every
     return (
-        rows.withColumns(counts)
+        marks(rows, kinds)
         .selectExpr(
             *(name for name in rows.columns if name != seats),
             f"{own['from']} AS _own_from",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelgap.functions.numbers import millimetres
 from keelgap.operators import scoring
 from keelgap.operators.contacts import PAIR
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.sequencing import Sequencer
 from keelgap.storage.workspace import materialise
 
@@ -49,10 +50,8 @@ def top_per(
 def established(ranked: DataFrame, cleaned: DataFrame, min_fixes: int = MIN_FIXES) -> DataFrame:
     """The ranked events whose vessels both sent ``min_fixes``, with an ``established_rank``."""
     counts = cleaned.groupBy("mmsi").count().where(f"count >= {min_fixes}")
-    for side in "ab":
-        of_side = counts.toDF(f"mmsi_{side}", f"n_fixes_{side}")
-        ranked = ranked.join(of_side, f"mmsi_{side}")
-    return with_rank(ranked, "established_rank")
+    known = Lookup(counts.toDF("mmsi", "n_fixes"), "mmsi")
+    return with_rank(known.join_to_pairs(ranked), "established_rank")
 
 
 def top_per_profile(ranked: DataFrame, profiles: DataFrame, n: int) -> DataFrame:

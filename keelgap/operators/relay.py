@@ -1,122 +1,133 @@
 """Scans in which each row's outcome depends on those before it, over series of any length.
 
 Tasks stream through sorted rows and carry a small state along, so no series is held in memory.
-A series that its :class:`Sequencer` has cut is scanned slice by slice in parallel. Each slice
-starts from a guess of the state that it will be handed, and is scanned again if the slice
-before it ends otherwise. Scans of tracks soon forget how they began, so the guesses usually
-settle in two passes, and what they settle on is exactly the sequential result.
+A series that its :class:`Sequencer` has cut is scanned slice by slice in parallel, once the state
+at the start of each slice is known. Those states are first guessed: every slice is scanned from
+how the one before it ended last time. Most scans soon forget how they began, so the guesses settle,
+and what they settle on is exactly the sequential result. A series whose guesses do not settle is
+streamed through once, without its repeats, to note them. States stay in tables throughout.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, groupby, pairwise
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from keelgap.operators.batches import Arrays, concatenate, group_bounds, take, to_arrays
 from keelgap.operators.sequencing import Sequencer
-from keelgap.storage.workspace import materialise
+from keelgap.storage.workspace import Succession, materialise
 
 # Nested lists of numbers; None at the start of a series.
 State = list | None
 # Takes consecutive rows of one series and the state before them, which it must not alter.
 Step = Callable[[Arrays, State], tuple[Arrays, State]]
-SliceKey = tuple[int, ...]
 
-# After this many passes only the first unsettled slice of each series is scanned again, which
-# keeps the total work linear for a series whose scan never forgets its start.
-_GUESSING_PASSES = 4
+_GUESSING_PASSES = 3
+_STATE = "_state"
+_NO_STATE = json.dumps(None)
 
 
-def scan(rows: DataFrame, series: Sequencer, step: Step, schema: str) -> DataFrame:
-    """The rows that ``step`` gives for each series in order. The series' keys must be integers."""
+class _Piece(NamedTuple):
+    """Some rows of the slice ``key``: how it was ``entered``, their output and the state after."""
+
+    key: tuple[int, ...]
+    entered: State
+    output: Arrays
+    state: State
+
+
+def scan(
+    rows: DataFrame, series: Sequencer, step: Step, schema: str, content: Sequence[str]
+) -> DataFrame:
+    """The rows that ``step`` gives for each series in order. The series' keys must be integers.
+
+    A row with the same ``content`` as the one before it must leave the state as it is.
+    """
     rows, partition = series.sliced(rows), series.partition
-    entries = _settle(rows.where(series.cuts.applies), series, step) if series.cuts else {}
+    entries = _entry_states(series.cut_rows(rows), series, step, content) if series.cuts else None
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for outputs in _walk(batches, partition, step, entries, exits=None):
-            yield pa.record_batch(concatenate(outputs))
+        for pieces in _walk(batches, partition, step):
+            yield pa.record_batch(concatenate([piece.output for piece in pieces]))
 
-    return _in_order(rows, series).mapInArrow(run, schema)
+    return _in_order(rows, series, partition, entries).mapInArrow(run, schema)
 
 
-def _in_order(rows: DataFrame, series: Sequencer) -> DataFrame:
-    slices = rows.repartition(*series.partition)
-    return slices.sortWithinPartitions(*series.partition, *series.order)
+def _in_order(
+    rows: DataFrame, series: Sequencer, together: Sequence[str], entries: DataFrame | None
+) -> DataFrame:
+    """Sorted rows. An entry state has no place in the order, and so comes first in its slice."""
+    rows = rows.withColumn(_STATE, F.lit(None).cast("string"))
+    if entries is not None:
+        rows = rows.unionByName(entries, allowMissingColumns=True)
+    return rows.repartition(*together).sortWithinPartitions(*series.partition, *series.order)
 
 
 def _walk(
-    batches: Iterable[pa.RecordBatch],
-    partition: Sequence[str],
-    step: Step,
-    entries: dict[SliceKey, State],
-    exits: dict[SliceKey, State] | None,
-) -> Iterator[list[Arrays]]:
-    """Yield the outputs of each batch, and note in ``exits`` how each slice ended."""
-    current, state = None, None
+    batches: Iterable[pa.RecordBatch], partition: Sequence[str], step: Step, onward: bool = False
+) -> Iterator[list[_Piece]]:
+    """The pieces of each batch. With ``onward``, a slice goes on from the one before it."""
+    entries, current, entered, state = {}, (), None, None
     for batch in batches:
-        if batch.num_rows == 0:
+        for entry in batch.filter(batch[_STATE].is_valid()).to_pylist():
+            entries[tuple(entry[name] for name in partition)] = json.loads(entry[_STATE])
+        rows = batch.filter(batch[_STATE].is_null()).drop_columns(_STATE)
+        if rows.num_rows == 0:
             continue
-        arrays, outputs = to_arrays(batch), []
+        arrays, pieces = to_arrays(rows), []
         for start, end in pairwise(group_bounds(arrays, partition)):
             key = tuple(int(arrays[name][start]) for name in partition)
             if key != current:
-                current, state = key, entries.get(key)
+                goes_on = onward and key[:-1] == current[:-1]
+                entered = state = state if goes_on else entries.pop(key, None)
+                current = key
             output, state = step(take(arrays, slice(start, end)), state)
-            outputs.append(output)
-            if exits is not None:
-                exits[key] = state
-        yield outputs
+            pieces.append(_Piece(key, entered, output, state))
+        yield pieces
 
 
-def _settle(cut_rows: DataFrame, series: Sequencer, step: Step) -> dict[SliceKey, State]:
+def _entry_states(
+    cut_rows: DataFrame, series: Sequencer, step: Step, content: Sequence[str]
+) -> DataFrame:
     """The true state at the start of every slice."""
-    stored = materialise(_in_order(cut_rows, series), "slices")
-    tried: dict[SliceKey, tuple[State, State]] = {}
-    entries: dict[SliceKey, State] = {}
-    due = stored
-    for passes in count(1):
-        for key, state in _exit_states(due, series, step, entries).items():
-            tried[key] = (entries.get(key), state)
-        entries, unsettled = _hand_over(tried, first_only=passes >= _GUESSING_PASSES)
-        if not unsettled:
+    keys, partition = list(series.keys), series.partition
+    before = F.lag(F.struct(*content)).over(Window.partitionBy(*partition).orderBy(*series.order))
+    marked = cut_rows.withColumn("_repeats", before.eqNullSafe(F.struct(*content)))
+    telling = materialise(marked.where("NOT _repeats").drop("_repeats"), "slices")
+
+    # A slice that passed one state on unchanged is expected to pass on another too.
+    latest_change = F.last(F.expr("nullif(exited, entered)"), ignorenulls=True)
+    handed_over = F.coalesce(latest_change.over(series.earlier_slices()), F.lit(_NO_STATE))
+    passes, entries = Succession("slice-states"), None
+    for _ in range(_GUESSING_PASSES):
+        tried = _ends_of_slices(_in_order(telling, series, partition, entries), partition, step)
+        guessed = passes.store(tried).withColumn(_STATE, handed_over)
+        entries = guessed.select(*partition, _STATE)
+        unsettled = guessed.where(f"entered != {_STATE}").select(*keys).distinct()
+        if unsettled.isEmpty():
             return entries
-        due = stored
-        for name, values in zip(series.partition, zip(*unsettled)):
-            due = due.where(f"{name} IN ({', '.join(map(str, set(values)))})")
+
+    whole = _in_order(telling.join(unsettled, keys, "left_semi"), series, keys, None)
+    noted = _ends_of_slices(whole, partition, step, onward=True).select(*partition, "entered")
+    return passes.store(entries.join(unsettled, keys, "left_anti").union(noted))
 
 
-def _exit_states(
-    rows: DataFrame, series: Sequencer, step: Step, entries: dict[SliceKey, State]
-) -> dict[SliceKey, State]:
-    """Scan slices and collect one small state for each; their number is bounded by the cuts."""
-    partition = series.partition
+def _ends_of_slices(
+    ordered: DataFrame, partition: Sequence[str], step: Step, onward: bool = False
+) -> DataFrame:
+    """For each slice, the states in which it was ``entered`` and ``exited``, as JSON."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exits = {}
-        for _ in _walk(batches, partition, step, entries, exits):
-            pass
-        yield pa.record_batch({"exits": [json.dumps(list(exits.items()))]})
-
-    per_task = _in_order(rows, series).mapInArrow(run, "exits string").collect()
-    return {tuple(key): state for task in per_task for key, state in json.loads(task.exits)}
-
-
-def _hand_over(
-    tried: dict[SliceKey, tuple[State, State]], first_only: bool
-) -> tuple[dict[SliceKey, State], list[SliceKey]]:
-    """The next guess for every slice, and the slices that have not been scanned from theirs."""
-    entries, unsettled = {}, []
-    for _, slices in groupby(sorted(tried), key=lambda key: key[:-1]):
-        state, wrong = None, []
-        for key in slices:
-            entries[key] = state
-            entered, left = tried[key]
-            if entered != state:
-                wrong.append(key)
-            # A slice that passed one state on unchanged is expected to pass on another too.
-            if left != entered:
-                state = left
-        unsettled += wrong[:1] if first_only else wrong
-    return entries, unsettled
+        pieces = chain.from_iterable(_walk(batches, partition, step, onward))
+        for key, of_slice in groupby(pieces, lambda piece: piece.key):
+            [last] = deque(of_slice, maxlen=1)
+            values = (*key, json.dumps(last.entered), json.dumps(last.state))
+            yield pa.record_batch([[value] for value in values], [*partition, "entered", "exited"])
+
+    numbers = ", ".join(f"{name} long" for name in partition)
+    return ordered.mapInArrow(run, f"{numbers}, entered string, exited string")

@@ -4,7 +4,8 @@
 :class:`Sequencer` instead samples its input once, as a range partitioner does, and cuts each
 oversized key into *slices* of consecutive rows. Windows run per slice. What a slice needs from
 its neighbours is one aggregated row, which is broadcast back, so results are exact and the rows
-keep their partitioning and sort order for the next window.
+keep their partitioning and sort order for the next window. The rows of the cut keys are stored
+once, and every such *seam* is worked out from that copy, never from the source again.
 
 Cuts are made on the full ordering, so even a flood of reports in one second is spread out.
 The sample only places the cuts: any set of cuts gives the same result.
@@ -19,6 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keelgap.storage.workspace import estimated_bytes, materialise
+
 # Session setting that fixes the rows per slice, which otherwise follow from the input's size.
 SLICE_ROWS_SETTING = "spark.keelgap.sliceRows"
 
@@ -27,12 +30,13 @@ MAX_CUTS = 1 << 15
 
 # A series of this length is a second or two of work for one task, less than cutting it costs.
 _NEVER_CUT_ROWS = 500_000
+_NEVER_CUT_BYTES = 10 << 20
 _MIN_SLICE_ROWS = 100_000
 _MAX_SLICE_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
-# A whole slice of one key's rows within this time is a burst.
+# As many rows as a slice has within this time, of one key or of many, are a burst.
 _BURST_SECONDS = 300
 
 
@@ -54,26 +58,23 @@ class Cuts:
 
     ``applies`` holds for the rows of a cut key, ``place`` is a row's key and order as a struct,
     and ``places`` is the sorted array of the ``count`` places after which a slice ends.
-    ``bursts`` says whether two cuts of one key are only minutes apart.
     """
 
     applies: Column
     place: Column
     places: Column
     count: int
-    bursts: bool
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts before each row, by binary search; 0 for a key that is not cut."""
+        """Number each row's slice from 1, by a binary search for the cuts before it."""
 
         def advance(passed: Column, stride: Column) -> Column:
             is_past = F.get(self.places, passed + stride - 1) < F.col("_place")
             return F.when(is_past, passed + stride).otherwise(passed)
 
         strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-        found = F.when(F.isnull("_place"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
-        placed = rows.withColumn("_place", F.when(self.applies, self.place))
-        return placed.withColumn(name, found).drop("_place")
+        found = F.aggregate(strides, F.lit(0), advance) + 1
+        return rows.withColumn("_place", self.place).withColumn(name, found).drop("_place")
 
 
 @dataclass(frozen=True)
@@ -82,22 +83,27 @@ class Sequencer:
 
     ``order`` must be free of ties within a key. A sequencer measured on a table also serves
     every subset of that table. Results may hold the helper column :attr:`slice_column`; leaving
-    it in place between calls saves a shuffle.
+    it in place between calls saves a shuffle. ``has_bursts`` says of rows ordered by ``ts``
+    whether some minutes hold more of them than one task should see.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
+    has_bursts: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> Sequencer:
         """Find the keys that are too long for one task. Without a key, all rows are one series."""
         whole = cls((key,) if key else (), tuple(order))
+        is_fixed = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+        if not is_fixed and estimated_bytes(rows) <= _NEVER_CUT_BYTES:
+            return whole
         total = rows.count()
         slice_rows, whole_rows = _limits(rows.sparkSession, total)
         if total <= whole_rows:
             return whole
-        return replace(whole, cuts=_place_cuts(rows, whole, slice_rows, whole_rows))
+        return _with_cuts(rows, whole, slice_rows, whole_rows)
 
     def within(self, *keys: str) -> Sequencer:
         """The same cuts, with every series further divided by ``keys``."""
@@ -113,16 +119,19 @@ class Sequencer:
         """The columns that identify a slice. Grouping by a superset of them needs no shuffle."""
         return (*self.keys, self.slice_column) if self.cuts else self.keys
 
-    @property
-    def has_bursts(self) -> bool:
-        """Whether a series ordered by ``ts`` has more rows in minutes than one task should see."""
-        return self.cuts is not None and self.cuts.bursts
-
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with all the columns of :attr:`partition`."""
+        """``rows`` with all the columns of :attr:`partition`; a key that is not cut is slice 0."""
         if self.cuts is None or self.slice_column in rows.columns:
             return rows
-        return self.cuts.with_slice(rows, self.slice_column)
+        cut = self.cuts.with_slice(rows.where(self.cuts.applies), self.slice_column)
+        if not self.keys:
+            return cut
+        whole = rows.where(~self.cuts.applies | F.isnull(self.keys[0]))
+        return whole.withColumn(self.slice_column, F.lit(0)).union(materialise(cut, "cut-series"))
+
+    def cut_rows(self, sliced: DataFrame) -> DataFrame:
+        """The rows of the keys that were cut; Spark reads them from their stored copy alone."""
+        return sliced.where(F.col(self.slice_column) > 0)
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -165,7 +174,7 @@ class Sequencer:
         if self.cuts is None:
             return local
         seams = self._per_slice(rows, F.max(value).alias("_max")).select(
-            *self.partition, F.max("_max").over(self._earlier_slices()).alias("_max")
+            *self.partition, F.max("_max").over(self.earlier_slices()).alias("_max")
         )
         joined = self._join_seams(local, seams)
         return joined.withColumn(name, F.greatest(name, "_max")).drop("_max")
@@ -177,28 +186,28 @@ class Sequencer:
         if self.cuts is None:
             return local
         seams = self._per_slice(rows, F.count("*").alias("_rows")).select(
-            *self.partition, F.sum("_rows").over(self._earlier_slices()).alias("_rows")
+            *self.partition, F.sum("_rows").over(self.earlier_slices()).alias("_rows")
         )
         joined = self._join_seams(local, seams)
         return joined.withColumn(name, F.expr(f"{name} + coalesce(_rows, 0)")).drop("_rows")
 
+    def earlier_slices(self) -> WindowSpec:
+        """Over one row per slice, the slices of the same series that come before."""
+        return self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self.slice_column)
 
-    def _earlier_slices(self) -> WindowSpec:
-        return self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-
     def _per_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per slice of the keys that were cut; the filter on them reaches the scan."""
-        return rows.where(self.cuts.applies).groupBy(*self.partition).agg(*aggregates)
+        return self.cut_rows(rows).groupBy(*self.partition).agg(*aggregates)
 
     def _join_seams(self, rows: DataFrame, seams: DataFrame) -> DataFrame:
         # The measured key has about 2 * MAX_CUTS slices at most. Further keys multiply that by
         # an unknown number, so Spark then picks the join by the size it observes.
-        bounded = len(self.keys) <= 1
+        bounded, seams = len(self.keys) <= 1, materialise(seams, "seams")
         return rows.join(F.broadcast(seams) if bounded else seams, list(self.partition), "left")
 
 
@@ -226,8 +235,8 @@ def _limits(spark: SparkSession, total: int) -> tuple[int, int]:
     return slice_rows, max(slice_rows, _NEVER_CUT_ROWS)
 
 
-def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows: int) -> Cuts | None:
-    """Cut each key of over ``whole_rows`` about every ``slice_rows``; None if there is none.
+def _with_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows: int) -> Sequencer:
+    """Cut each key of over ``whole_rows`` about every ``slice_rows``, and look for bursts.
 
     The sample has about a million rows at most, whatever the size of the input.
     """
@@ -239,23 +248,24 @@ def _place_cuts(rows: DataFrame, whole: Sequencer, slice_rows: int, whole_rows:
         sample = sample.where(f"{key} IS NOT NULL")
     place, per_key = F.struct(*keys, *order), Window.partitionBy(*keys)
     in_order = per_key.orderBy(*order)
-    time = F.expr("unix_seconds(ts)" if order[0] == "ts" else "bigint(NULL)")
+    period = F.expr(f"unix_seconds(ts) div {_BURST_SECONDS}")
+    at_once = F.count("*").over(Window.partitionBy(period)) if order[0] == "ts" else F.lit(0)
+    is_cut = F.expr(f"_nth % {every} = 0 AND _of > {int(whole_rows * fraction)}")
     found = (
-        sample.withColumn("_nth", F.row_number().over(in_order))
+        sample.withColumn("_at_once", at_once)
+        .withColumn("_nth", F.row_number().over(in_order))
         .withColumn("_of", F.count("*").over(per_key))
-        .where(f"_nth % {every} = 0 AND _of > {int(whole_rows * fraction)}")
-        .withColumn("_seconds", time - F.lag(time).over(in_order))
         .agg(
-            F.count("*").alias("n_cuts"),
-            F.expr(f"count_if(_seconds <= {_BURST_SECONDS}) > 0 AS bursts"),
-            F.to_json(F.collect_list(place), {"timeZone": "UTC"}).alias("places"),
-            *(F.collect_set(key).alias("cut_keys") for key in keys),
+            F.count_if(is_cut).alias("n_cuts"),
+            F.expr(f"count_if(_at_once >= {every}) > 0 AS bursts"),
+            F.to_json(F.collect_list(F.when(is_cut, place)), {"timeZone": "UTC"}).alias("places"),
+            *(F.collect_set(F.when(is_cut, F.col(key))).alias("cut_keys") for key in keys),
         )
         .first()
     )
     if found.n_cuts == 0:
-        return None
+        return replace(whole, has_bursts=found.bursts)
     schema = f"array<{sample.schema.simpleString()}>"
     places = F.sort_array(F.from_json(F.lit(found.places), schema))
     applies = F.col(keys[0]).isin(sorted(found.cut_keys)) if keys else F.lit(True)
-    return Cuts(applies, place, places, found.n_cuts, found.bursts)
+    return replace(whole, cuts=Cuts(applies, place, places, found.n_cuts), has_bursts=found.bursts)

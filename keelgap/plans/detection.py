@@ -1,26 +1,30 @@
 """Collision detection, stage by stage: clean, describe behaviour, find contacts, score, rank."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelgap.functions import rules
 from keelgap.operators import cleaning, naming, ranking, scoring
 from keelgap.operators.areas import in_watch_areas
 from keelgap.operators.contacts import MOMENT, PAIR, as_events, closest, find_contacts, of_first_fix
 from keelgap.operators.history import with_history
-from keelgap.operators.lookups import VesselLookup
+from keelgap.operators.lookups import Lookup
 from keelgap.operators.sequencing import Sequencer, track_order
 from keelgap.settings import DEFAULTS, Settings
-from keelgap.storage.workspace import materialise, small_table
+from keelgap.storage.workspace import cached, materialise, small_table
 
 log = logging.getLogger(__name__)
 
 EVENT_VALUES = ("collision_ts", "collision_lat", "collision_lon", "dist_m", "danger_score")
 TOP_EVENT_COLUMNS = ("event_rank", "mmsi_a", "name_a", "mmsi_b", "name_b", *EVENT_VALUES)
 
+_SEARCHED = ("fix_id", "ts", "lat", "lon", "sog", "cog", "name")
+
 
 class Detection:
     """The stages of one search, each a DataFrame that builds on the one before.
@@ -44,9 +48,10 @@ class Detection:
 
         If ``vessels`` is given, the fixes of any ``mmsi`` not in it are dropped at the scan.
         """
-        tracks, wanted = track_order(fixes), cleaning.in_scope(fixes, settings)
+        tracks = track_order(fixes.where(rules.in_period(settings) & rules.in_box(settings.area)))
+        wanted = cleaning.in_scope(fixes, settings)
         if vessels is not None:
-            wanted = VesselLookup(vessels.select("mmsi").distinct()).join_to(wanted)
+            wanted = Lookup(vessels.select("mmsi").distinct(), "mmsi").join_to(wanted)
         return cls(cleaning.remove_jumps(wanted, tracks, settings), tracks, settings)
 
     @classmethod
@@ -66,6 +71,13 @@ class Detection:
         log.info("%d fixes are left after cleaning", kept.n_cleaned)
         return kept
 
+    @contextmanager
+    def kept(self) -> Iterator["Detection"]:
+        """The same search over cached cleaned fixes, which stay partitioned and sorted by track."""
+        needed = dict.fromkeys([*self.tracks.partition, *self.tracks.order, *_SEARCHED])
+        with cached(self.cleaned.select(*needed)) as cleaned:
+            yield Detection(cleaned, self.tracks, self.settings)
+
     @cached_property
     def n_cleaned(self) -> int:
         """The number of cleaned fixes."""
@@ -108,12 +120,12 @@ class Detection:
         """Run the search, and give every event its ``event_rank``."""
         return ranking.with_rank(self.events())
 
-    def top_events(self) -> DataFrame:
-        """Run the search, and return the ``top_n`` events with names; null for a missing name.
+    def top_events(self, events: DataFrame | None = None) -> DataFrame:
+        """The ``top_n`` of the ``events``, or else of a new search, with names; null if missing.
 
         Only the fixes of the few vessels concerned are read for their names.
         """
-        events = self.events().select(*PAIR, *EVENT_VALUES)
+        events = (self.events() if events is None else events).select(*PAIR, *EVENT_VALUES)
         found = ranking.top(events, self.settings.top_n).toArrow().to_pylist()
         vessels = sorted({event[side] for event in found for side in PAIR})
         names = dict(naming.first_names(self.cleaned.where(F.col("mmsi").isin(vessels))).collect())

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from keelgap.operators.cleaning import in_scope
+from keelgap.plans.detection import Detection
 from keelgap.queries import cleaning, detection
 from keelgap.queries.catalogue import QUERIES
 from keelgap.sources.daily_files import read_reports
-from tests.building import write_daily_file
+from tests.building import fix, frame, numbered, write_daily_file
 
 
 def final_plan(rows, capsys) -> str:
@@ -32,7 +33,20 @@ def test_detection_reads_once_and_sorts_each_track_once(spark, rough_dir, capsys
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"Sort \[mmsi#", plan)) == 1
     shuffles = re.findall(r"- Exchange hashpartitioning\((\w+)", plan)
-    assert shuffles == ["mmsi_a", "_tile", "_cell", "mmsi"]
+    assert shuffles == ["mmsi_a", "_tile", "_block", "_cell", "mmsi"]
+
+
+def test_mending_the_seams_of_cut_tracks_reads_and_shuffles_nothing_again(cramped, rough_dir, capsys):
+    plan = final_plan(detection.fix_history(cramped, rough_dir), capsys)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert ["mobile_type" in columns for columns in scans if "lon#" in columns] == [True, False]
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["mmsi"]
+
+
+def test_tracks_are_measured_within_the_searched_period_and_box(cramped):
+    elsewhere = [fix(1, seconds, lat=10.0) for seconds in range(500)]
+    last_year = [fix(1, seconds - 365 * 86_400) for seconds in range(500)]
+    assert Detection.over(frame(cramped, numbered(*elsewhere, *last_year))).tracks.cuts is None
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keelgap.operators import ranking
+from keelgap.operators import cleaning, ranking
 from keelgap.operators.sequencing import SLICE_ROWS_SETTING, Sequencer, track_order
 from keelgap.plans.detection import Detection
 from keelgap.queries import detection
@@ -71,7 +71,8 @@ def test_a_vessel_that_is_busy_all_month_is_cut_but_has_no_bursts(spark, data_ro
 def test_thousands_of_cuts_are_no_burden_to_the_planner(spark, rough_dir):
     finely = spark.newSession()
     finely.conf.set(SLICE_ROWS_SETTING, "1")
-    search = Detection.over(read_fixes(finely, rough_dir))
+    tracks = track_order(fixes := read_fixes(finely, rough_dir))
+    search = Detection(cleaning.remove_jumps(cleaning.in_scope(fixes), tracks), tracks)
     assert search.tracks.cuts.count > 3000
     assert_same(search.events(), Detection.over(read_fixes(spark, rough_dir)).events())
 
