@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelgap.functions import clock, rules
 from keelgap.operators.density import MAP_CELL
+from keelgap.operators.lookups import attach
 from keelgap.operators.ranking import numbered
 from keelgap.storage.workspace import materialise
 
@@ -44,23 +45,29 @@ def unusual_stretches(moving: DataFrame) -> DataFrame:
             F.expr("count(*) AS n"),
             F.expr("min(ts) AS start_ts"),
             F.expr("max(ts) AS end_ts"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("lat", "lon", "sog")),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("lat", "sog")),
+            # Longitudes are averaged as directions, which is right across the date line too.
+            *(F.expr(f"sum({part}(radians(lon))) AS {part}_lon") for part in ("sin", "cos")),
         ),
         "passages",
     )
-    alike, anyhow = (
-        passages.groupBy(*keys).agg(F.expr(f"count(DISTINCT mmsi) - 1 AS {name}"))
-        for name, keys in (("n_alike", (*MAP_CELL, "manner")), ("n_others", MAP_CELL))
+    kind = [*MAP_CELL, "manner"]
+    alike = passages.groupBy(kind).agg(
+        F.expr("count(DISTINCT mmsi) - 1 AS n_alike"), F.expr("count(*) AS n_passages")
     )
+    anyhow = passages.groupBy(*MAP_CELL).agg(F.expr("count(DISTINCT mmsi) - 1 AS n_others"))
+    votes = materialise(alike.join(anyhow, list(MAP_CELL)), "votes")
     share = f"(n_alike + {_PRIOR_VOTES} / {_MANNERS}) / (n_others + {_PRIOR_VOTES})"
     stretches = (
-        passages.join(alike.join(anyhow, list(MAP_CELL)), [*MAP_CELL, "manner"])
+        attach(passages, votes, kind, "n_passages")
         .groupBy("mmsi", "stretch")
         .agg(
             F.expr("min(start_ts) AS start_ts"),
             F.expr("max(end_ts) AS end_ts"),
             F.expr("sum(n) AS n_fixes"),
-            *(F.expr(f"sum({name}) / sum(n) AS mean_{name}") for name in ("lat", "lon", "sog")),
+            F.expr("sum(lat) / sum(n) AS mean_lat"),
+            F.expr("degrees(atan2(sum(sin_lon), sum(cos_lon))) AS mean_lon"),
+            F.expr("sum(sog) / sum(n) AS mean_sog"),
             F.expr("sum(n * n_others) / sum(n) AS n_compared"),
             # Whole millibits add up to the same in any order, which makes the ranks repeatable.
             F.expr(f"sum(n * rint(-log2({share}) * 1000)) / sum(n) / 1000 AS surprise_bits"),

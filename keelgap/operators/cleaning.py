@@ -55,6 +55,27 @@ def remove_jumps(fixes: DataFrame, tracks: Sequencer, settings: Settings = DEFAU
     return with_steps(fixes, tracks).where(~is_jump(settings)).drop(*_STEP_COLUMNS)
 
 
+def with_spikes(per_second: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``is_spike``: the track jumps to this fix and straight back, and is sound around it.
+
+    Where two ships share a number and take turns, every fix looks like that, and none counts.
+    """
+    point = ("ts", "lat", "lon")
+    linked = tracks.with_neighbours(per_second, previous=point, following=point)
+    steps = {"to": ("prev_", ""), "on": ("", "next_"), "past": ("prev_", "next_")}
+    for step, (start, end) in steps.items():
+        linked = linked.withColumns(
+            {
+                "step_km": geo.distance_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon"),
+                "dt_sec": clock.seconds_between(f"{start}ts", f"{end}ts"),
+            }
+        ).withColumn(f"jumps_{step}", is_jump(settings))
+    odd = linked.withColumn("odd", F.expr("jumps_to AND jumps_on AND NOT jumps_past"))
+    alone = tracks.with_neighbours(odd, previous=["odd"], following=["odd"])
+    kept = dict.fromkeys([*per_second.columns, *tracks.partition])
+    return alone.selectExpr(*kept, "(odd AND NOT prev_odd AND NOT next_odd) IS TRUE AS is_spike")
+
+
 def drop_service_craft(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop the fixes of craft whose work is to go alongside other ships."""
     return fixes.where(~rules.is_service_craft(settings))

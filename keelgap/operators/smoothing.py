@@ -3,8 +3,12 @@
 Vessels are modelled as keeping their velocity but for random acceleration. The state is in
 earth-centred coordinates, so the date line and the poles need no care, and since the noise is
 the same in every direction the three axes share one 2 x 2 covariance.
+
+A long track is smoothed in blocks of consecutive fixes. Each block also sees so many fixes on either
+side, however far apart in time, that the influence of any beyond them is lost in rounding.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,14 +16,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelgap.functions import clock, geo, in_task, rules, sql
+from keelgap.functions import geo, in_task, rules, sql
 from keelgap.operators.batches import Arrays, map_groups
+from keelgap.operators.sequencing import Sequencer
 from keelgap.settings import DEFAULTS, Settings
 
-# Tracks are smoothed in periods that overlap by far more than the smoother remembers. With one
-# fix per second, that bounds a group at 2,400 rows.
-_PERIOD = 30 * clock.MINUTE
-_OVERLAP = 5 * clock.MINUTE
+BLOCK_FIXES = 2048
+
+# After this many time constants, an error of metres has shrunk below the resolution of a double.
+_FORGOTTEN_AFTER = 24
 
 # Unit vectors towards east and north at a position, along x, y and z.
 _EAST = ("-sin(radians(lon))", "cos(radians(lon))", "0")
@@ -44,32 +49,46 @@ class Noise:
     # How far the velocity drifts in one second; it grows with the root of the time.
     drift: float = 0.15
 
+    @property
+    def memory(self) -> int:
+        """The fixes after which one no longer matters, at the densest rate of one per second."""
+        slowest = max(self.position / self.velocity, 2 * math.sqrt(self.position / self.drift), 1)
+        return math.ceil(_FORGOTTEN_AFTER * slowest)
+
 
 USUAL_NOISE = Noise()
 
 
 def smooth(
-    per_second: DataFrame, noise: Noise = USUAL_NOISE, settings: Settings = DEFAULTS
+    per_second: DataFrame,
+    tracks: Sequencer,
+    noise: Noise = USUAL_NOISE,
+    settings: Settings = DEFAULTS,
+    block_fixes: int = BLOCK_FIXES,
 ) -> DataFrame:
     """The estimated lat, lon, sog and cog at each fix, from the fixes before and after it.
 
-    The input has one fix per vessel and second. ``position_sd_m`` and ``speed_sd_knots`` are the
-    uncertainty per direction, and ``residual_m`` is the distance from the reported position.
+    The input has one fix per vessel and second. One that ``is_spike`` measures nothing, but gets an
+    estimate too. ``position_sd_m`` and ``speed_sd_knots`` are the uncertainty per direction, and
+    ``residual_m`` is the distance from the reported position.
     """
     along_axes = {
         name: F.expr(f"v_east * {east} + v_north * {north}")
         for name, east, north in zip(_VELOCITY, _EAST, _NORTH)
     }
+    first, last = (f"greatest(nth {sign} {noise.memory}, 0) div {block_fixes}" for sign in "-+")
     measured = (
-        per_second.withColumns(rules.credible_motion(settings))
+        tracks.with_row_number(per_second, "nth")
+        .withColumns(rules.credible_motion(settings))
         .withColumns(geo.cartesian() | geo.ground_velocity())
         .withColumns(along_axes)
-        .withColumn("period", F.explode(clock.periods_touched("ts", -_OVERLAP, _OVERLAP, _PERIOD)))
-        .selectExpr("mmsi", "period", "fix_id", "unix_seconds(ts) AS t", *_POSITION, *_VELOCITY)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .selectExpr("*", "unix_seconds(ts) AS t", f"block = nth div {block_fixes} AS is_own")
+        .select("mmsi", "block", "is_own", "is_spike", "fix_id", "t", *_POSITION, *_VELOCITY)
     )
     estimated = map_groups(
         measured,
-        keys=("mmsi", "period"),
+        keys=("mmsi", "block"),
         order=("t",),
         kernel=partial(estimate, noise=noise, max_knots=settings.jump_knots),
         schema="fix_id long, mmsi long, t long, " + ", ".join(f"{n} double" for n in _ESTIMATES),
@@ -117,7 +136,9 @@ def estimate(rows: Arrays, bounds: np.ndarray, noise: Noise, max_knots: float) -
     motion[:, 0, 1] = dt
     drift = noise.drift**2 * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
 
-    passes = _passes(position, dt, bounds, max_knots)
+    missing = rows["is_spike"].copy()
+    missing[bounds[:-1]] = False
+    passes = _passes(position, rows["t"], missing, bounds, max_knots)
     state, cov = reported.copy(), report_cov.copy()
     expected, expected_cov = np.empty_like(state), np.empty_like(cov)
     for now in passes:
@@ -126,6 +147,8 @@ def estimate(rows: Arrays, bounds: np.ndarray, noise: Noise, max_knots: float) -
         gain = expected_cov[now] @ np.linalg.inv(expected_cov[now] + report_cov[now])
         state[now] = expected[now] + gain @ (reported[now] - expected[now])
         cov[now] = gain @ report_cov[now]
+        coasting = now[missing[now]]
+        state[coasting], cov[coasting] = expected[coasting], expected_cov[coasting]
     for now in reversed(passes):
         gain = cov[now - 1] @ motion[now].mT @ np.linalg.inv(expected_cov[now])
         state[now - 1] += gain @ (state[now] - expected[now])
@@ -135,17 +158,17 @@ def estimate(rows: Arrays, bounds: np.ndarray, noise: Noise, max_knots: float) -
     spread = np.sqrt(np.diagonal(cov, axis1=1, axis2=2))
     values = (*state[:, 0].T, *state[:, 1].T, *spread.T, residual)
     result = {name: rows[name] for name in ("fix_id", "mmsi", "t")} | dict(zip(_ESTIMATES, values))
-    in_own_period = rows["t"] // _PERIOD == rows["period"]
-    return {name: column[in_own_period] for name, column in result.items()}
+    return {name: column[rows["is_own"]] for name, column in result.items()}
 
 
 def _passes(
-    position: np.ndarray, dt: np.ndarray, bounds: np.ndarray, max_knots: float
+    position: np.ndarray, t: np.ndarray, missing: np.ndarray, bounds: np.ndarray, max_knots: float
 ) -> list[np.ndarray]:
     """The rows that are second in their stretch, third, and so on. A jump starts a new stretch."""
-    step_km = np.linalg.norm(np.diff(position, axis=0, prepend=position[:1]), axis=1) / 1000
-    opens = in_task.knots(step_km, np.maximum(dt, 1)) > max_knots
+    row = np.arange(len(t))
+    trusted = np.r_[0, np.maximum.accumulate(np.where(missing, 0, row))[:-1]]
+    step_km = np.linalg.norm(position - position[trusted], axis=1) / 1000
+    opens = ~missing & (in_task.knots(step_km, np.maximum(t - t[trusted], 1)) > max_knots)
     opens[bounds[:-1]] = True
-    row = np.arange(len(dt))
     nth = row - np.maximum.accumulate(np.where(opens, row, 0))
     return np.split(np.argsort(nth, kind="stable"), np.cumsum(np.bincount(nth)))[1:-1]

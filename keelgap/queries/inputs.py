@@ -19,6 +19,13 @@ def valid_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequenc
     return cleaning.valid(fixes), track_order(fixes)
 
 
+def marked_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequencer]:
+    """The motion in each vessel's usable fixes, one per second, with ``is_spike``; and their order."""
+    valid, tracks = valid_tracks(spark, data_dir)
+    motion = valid.select("fix_id", "mmsi", "ts", "lat", "lon", "sog", "cog")
+    return cleaning.with_spikes(cleaning.one_per_second(motion, tracks), tracks), tracks
+
+
 def standard_search(spark: SparkSession, data_dir: str) -> Detection:
     """Collision detection over the fixes with the default settings."""
     return Detection.over(read_fixes(spark, data_dir))

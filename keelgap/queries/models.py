@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.learning import Learned, forecast, lanes, ship_types, unusual, verdicts
-from keelgap.queries.inputs import standard_search, valid_fixes, valid_tracks
+from keelgap.operators import cleaning
+from keelgap.queries.inputs import marked_tracks, standard_search, valid_fixes, valid_tracks
 from keelgap.sinks import figures
 from keelgap.sources.tables import read_table
 from keelgap.storage.workspace import new_folder
@@ -37,5 +38,6 @@ def learn_traffic_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_unusual_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten-minute stretches of track, ranked by how unusual they are for their waters."""
-    return unusual.unusual_stretches(standard_search(spark, data_dir).moving)
+    """Every ten minutes under way, anywhere, ranked by how unusual they are for their waters."""
+    fixes, _ = marked_tracks(spark, data_dir)
+    return unusual.unusual_stretches(cleaning.under_way(fixes.where("NOT is_spike")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.operators import cleaning, despiking, movement, simplification, smoothing
-from keelgap.queries.inputs import standard_search, valid_tracks
+from keelgap.queries.inputs import marked_tracks, standard_search, valid_tracks
 
 
 def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,5 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's estimated position and velocity, with their uncertainty, at its good fixes."""
-    valid, tracks = valid_tracks(spark, data_dir)
-    return smoothing.smooth(cleaning.remove_jumps(cleaning.one_per_second(valid, tracks), tracks))
+    """Each vessel's estimated position and velocity, with their uncertainty, whenever it is heard."""
+    return smoothing.smooth(*marked_tracks(spark, data_dir))

@@ -137,3 +137,17 @@ def test_going_against_the_traffic_is_most_unusual_however_often_one_vessel_does
     assert [mmsi for _, mmsi, _ in ranked] == [50] * 10 + [60, *range(1, 31)]
     assert ranked[10] == (11, 60, pytest.approx(math.log2(60), abs=0.001))
     assert ranked[-1][2] < 0.2
+
+
+def test_a_wrong_way_passage_on_the_date_line_ranks_first(spark, data):
+    def crossing(mmsi: int, lons: tuple, cog: float) -> list[dict]:
+        return [
+            fix(mmsi, 100 * DAY + 30 * nth, lat=-40.0, lon=lon, cog=cog, name="PILOT")
+            for nth, lon in enumerate(lons)
+        ]
+
+    eastward = [row for mmsi in range(1, 31) for row in crossing(mmsi, (179.999, -179.998), 90.0)]
+    folder = data(fixes=numbered(*eastward, *crossing(50, (-179.998, 179.999), 270.0), fix(60, 0)))
+    ranked = models.learn_unusual_movement(spark, folder)
+    assert ranked.count() == 32
+    assert_rows(ranked.where("unusual_rank = 1").select("mmsi", "mean_lon"), [(50, -179.9995)])

@@ -10,12 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from keelgap.operators import despiking, movement, simplification, smoothing
+from keelgap.operators import cleaning, despiking, movement, simplification, smoothing
 from keelgap.operators.batches import concatenate, take
 from keelgap.operators.sequencing import track_order
 from keelgap.queries import tracks
 from tests.building import at, fix, frame, metres_between, numbered, place
-from tests.comparing import ask, assert_rows, database
+from tests.comparing import ask, assert_rows, assert_same, database
 
 METRES_PER_SECOND_AT_60_KNOTS = 60 * 1852 / 3600
 
@@ -43,6 +43,20 @@ def despiked(fixes: list[dict]) -> list[tuple]:
     return judged
 
 
+def split(day: list[dict]) -> list[int]:
+    heads, numbers = {}, []
+    for row in day:
+        no = next((no for no, head in heads.items() if can_reach(head, row)), len(heads) + 1)
+        heads[no] = row
+        numbers.append(no)
+    return numbers
+
+
+def smoothed_by_block(spark, fixes: list[dict], block_fixes: int = smoothing.BLOCK_FIXES):
+    order = track_order(table := frame(spark, fixes))
+    return smoothing.smooth(cleaning.with_spikes(table, order), order, block_fixes=block_fixes)
+
+
 def thinned(track: list[dict]) -> list[dict]:
     if len(track) <= 2:
         return track
@@ -96,15 +110,42 @@ def test_splitting_shared_numbers(setting):
     valid = ask(connection, "filter_valid").to_pylist()
     expected = []
     for day in series([r for r in valid if (r["mmsi"], r["ts"].date()) in shared], daily=True):
-        heads = {}
-        for row in day:
-            no = next((no for no, head in heads.items() if can_reach(head, row)), len(heads) + 1)
-            heads[no] = row
-            expected.append((row["fix_id"], row["mmsi"], row["ts"].date(), no))
+        expected += [(r["fix_id"], r["mmsi"], r["ts"].date(), no) for r, no in zip(day, split(day))]
     assert max(row[-1] for row in expected) > 1
     assert_rows(tracks.split_shared_tracks(*setting), expected)
 
 
+@pytest.mark.parametrize("ships", [2, 5, 40])
+def test_a_day_may_be_split_into_tracks_in_several_goes(ships):
+    chance = random.Random(ships)
+    fixes = numbered(
+        *(
+            fix(1, t, 9000 * chance.randrange(ships) + chance.choice((0, 0, 40, 90)), t=t, day_no=0)
+            for t in sorted(chance.choices(range(1500), k=2500))
+        )
+    )
+    rows = {name: np.array([row[name] for row in fixes]) for name in fixes[0]}
+    numbers, heads = [], None
+    for part in (slice(1), slice(1, 1400), slice(1400, None)):
+        assigned, heads = despiking.split_step(take(rows, part), heads, max_knots=60)
+        numbers += assigned["track_no"].tolist()
+    assert numbers == split(fixes)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_slices_of_a_shared_number(cramped):
+    """A stray fix in every slice starts a track that is never forgotten, so no guess settles."""
+    context, jobs = cramped.sparkContext, []
+    for n in (600, 3000):
+        fixes = numbered(*(fix(1, t, north=0 if t % 25 else -4000 * t) for t in range(n)))
+        order = track_order(table := frame(cramped, fixes))
+        context.setJobGroup(f"split {n}", "")
+        found = despiking.split_tracks(table, order).select("fix_id", "track_no").toArrow()
+        context.setJobGroup("", "")
+        assert_rows(found, enumerate(split(fixes), 1))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"split {n}")))
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
 def test_simplification(setting):
     cleaned = ask(database(setting[1]), "cleaned_fixes").to_pylist()
     cleaned.sort(key=lambda row: row["fix_id"], reverse=True)
@@ -134,7 +175,7 @@ def test_smoothing_gets_closer_to_the_truth_and_knows_how_close(spark, origin):
         seen |= chance.choice([{}, {}, {}, {}, {"sog": 102.3}, {"cog": None}])
         fixes.append(fix(1, t, fix_id=fix_id, **seen))
 
-    smoothed = smoothing.smooth(frame(spark, fixes)).toArrow().to_pylist()
+    smoothed = smoothed_by_block(spark, fixes).toArrow().to_pylist()
 
     def error(rows: list[dict]) -> float:
         return math.sqrt(np.mean([metres_between(r, truth[r["fix_id"]]) ** 2 for r in rows]) / 2)
@@ -149,10 +190,38 @@ def test_smoothing_gets_closer_to_the_truth_and_knows_how_close(spark, origin):
 
 def test_smoothing_leaves_a_lone_fix_and_does_not_blend_across_a_jump(spark):
     fixes = numbered(fix(1, 0, sog=None), fix(2, 0), fix(2, 10, north=50_000), fix(3, 0, lat=90.0))
-    smoothed = smoothing.smooth(frame(spark, fixes)).select("fix_id", "residual_m", "position_sd_m")
+    smoothed = smoothed_by_block(spark, fixes).select("fix_id", "residual_m", "position_sd_m")
     assert_rows(smoothed, [(fix_id, 0, 8) for fix_id in range(1, 5)])
 
 
+def test_a_sparse_track_is_smoothed_alike_at_any_time_of_day(spark, data):
+    steps = [(0, 0), (360, 1800), (720, 3600)]
+    fixes = [fix(start, start + t, north, sog=None) for start in (1, 1620) for t, north in steps]
+    found = tracks.smooth_tracks(spark, data(fixes=numbered(*fixes)))
+    early, late = (found.where(f"mmsi = {mmsi}").drop("fix_id", "mmsi", "ts") for mmsi in (1, 1620))
+    assert_same(early, late)
+    assert found.where("abs(sog - 9.72) > 0.01 OR speed_sd_knots > 4").isEmpty()
+
+
+def test_a_spike_and_the_fix_after_it_are_estimated_on_the_track(spark, data):
+    fixes = [fix(1, t, north=5 * t, east=50_000 * (t == 40), sog=9.72) for t in range(0, 90, 10)]
+    found = tracks.smooth_tracks(spark, data(fixes=numbered(*fixes, *fixes))).toArrow().to_pylist()
+    assert sorted(row["fix_id"] for row in found) == list(range(1, 10))
+    assert all(metres_between(row, place(50 * (row["fix_id"] - 1))) < 0.1 for row in found)
+
+
+def test_every_second_in_which_a_vessel_is_heard_gets_an_estimate(setting):
+    expected = ask(database(setting[1]), "valid_per_second").select(["fix_id"])
+    assert_same(tracks.smooth_tracks(*setting).where("abs(lat) <= 90").select("fix_id"), expected)
+
+
+def test_smoothing_in_blocks_equals_smoothing_the_whole_track(spark):
+    chance = random.Random(5)
+    fixes = numbered(*(fix(1, t, 5 * t + chance.gauss(0, 8)) for t in range(2500)))
+    in_blocks, whole = (smoothed_by_block(spark, fixes, n).drop("cog") for n in (300, 10_000))
+    assert_same(in_blocks.drop("residual_m"), whole.drop("residual_m"))
+
+
 def test_a_straight_track_across_the_date_line_is_resampled_and_thinned_as_one(spark):
     lons = {-30: 179.998, 30: -179.996, 90: -179.99}
     fixes = frame(spark, numbered(*(fix(1, t, lon=lon) for t, lon in lons.items())))
