@@ -4,7 +4,8 @@ A change to the fixes can move contacts only on its own day and shortly after. B
 scores weeks away: a vessel's previous fix may be that old, and its last signal moves on. So two
 small tables are kept per day, the closest contact of each pair with the signs that the day
 itself shows, and each vessel's first and last moving fix. The signs that span days are derived
-from the second and added to the first whenever the pairs are scored.
+from the second and added to the first when a pair is scored. A pair is scored again only if its
+contacts or the day ends of one of its vessels have changed.
 """
 
 import math
@@ -17,10 +18,11 @@ from keelgap.functions.numbers import millimetres
 from keelgap.operators import scoring
 from keelgap.operators.contacts import PAIR, as_events, closest, find_contacts, of_first_fix
 from keelgap.operators.history import MOTION, with_changes
+from keelgap.operators.lookups import Lookup
 from keelgap.plans.detection import EVENT_VALUES, Detection
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.versioned import NO_PARTITION, VersionedTable, by_day, by_week
-from keelgap.storage.workspace import scratch
+from keelgap.storage.workspace import materialise, scratch
 
 
 class EncounterStore:
@@ -52,7 +54,15 @@ class EncounterStore:
             detection = Detection.over(self._fixes.read(needed, source), self._settings)
             _replace_days(self._daily_contacts, _daily_contacts(detection, stale), stale)
             _replace_days(self._day_ends, _day_ends(detection.moving), stale)
-            self.table.sync(self._scored_pairs(), fixes_version=source.number, settings=settings)
+            affected = self._affected_pairs(notes) if seen else None
+            self.table.sync(
+                self._scored_pairs(affected),
+                affected,
+                fixes_version=source.number,
+                contacts_version=self._daily_contacts.version().number,
+                ends_version=self._day_ends.version().number,
+                settings=settings,
+            )
 
     def _days_affected(self) -> int:
         """How many days after its own a fix can bear on a day's contacts.
@@ -64,9 +74,23 @@ class EncounterStore:
         crossing_hours = 2 * settings.area.radius_km / geo.KM_PER_NM / settings.jump_knots
         return math.ceil(crossing_hours / 24) + math.ceil(settings.contact.seconds / clock.DAY)
 
-    def _scored_pairs(self) -> DataFrame:
-        pairs = closest(self._daily_contacts.read().drop("day_no"))
-        further = _signs_across_days(self._day_ends.read())
+    def _affected_pairs(self, notes: dict) -> DataFrame | None:
+        """The pairs whose score may differ from that of the last refresh; None if any may."""
+        contacts = self._daily_contacts.changes_since(notes.get("contacts_version", 0))
+        ends = self._day_ends.changes_since(notes.get("ends_version", 0))
+        if contacts is None or ends is None:
+            return None
+        sides = self._daily_contacts.read().select(*PAIR, F.explode(F.array(*PAIR)).alias("mmsi"))
+        heard = Lookup(ends.select("mmsi").distinct(), "mmsi").join_to(sides)
+        return materialise(heard.select(*PAIR).union(contacts.select(*PAIR)).distinct(), "pairs")
+
+    def _scored_pairs(self, wanted: DataFrame | None) -> DataFrame:
+        contacts, ends = self._daily_contacts.read().drop("day_no"), self._day_ends.read()
+        if wanted is not None:
+            contacts = contacts.join(wanted, list(PAIR), "semi")
+            vessels = wanted.select(F.explode(F.array(*PAIR)).alias("mmsi")).distinct()
+            ends = ends.join(vessels, "mmsi", "semi")
+        pairs, further = closest(contacts), _signs_across_days(ends)
         for side in "ab":
             pairs = (
                 pairs.join(further.toDF(f"fix_id_{side}", "further"), f"fix_id_{side}", "left")

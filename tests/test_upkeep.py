@@ -97,6 +97,27 @@ def test_a_delivery_reaches_a_contact_two_midnights_later(spark, tmp_path):
     assert_rows(encounters.table.read().select("danger_score"), [(50 - 30,)])
 
 
+def test_a_batch_of_one_vessel_has_only_that_vessel_s_pairs_scored_again(spark, tmp_path, monkeypatch):
+    fixes = FixStore(spark, tmp_path / "fixes")
+    fixes.create(frame(spark, numbered(*(fix(mmsi, 0, 1000 * (mmsi // 2)) for mmsi in range(2, 8)))))
+    encounters = EncounterStore(fixes.table, tmp_path)
+    encounters.refresh()
+
+    scored, sync = [], encounters.table.sync
+
+    def noting(rows, scope, **notes):
+        scored.extend(rows_of(rows.select("mmsi_a", "mmsi_b")))
+        sync(rows, scope, **notes)
+
+    monkeypatch.setattr(encounters.table, "sync", noting)
+    earlier = fix(4, -DAY, fix_id=20, delivery_id=1, withdrawn=False)
+    fixes.apply(frame(spark, [earlier], "late_fixes"))
+    encounters.refresh()
+    assert scored == [(4, 5)]
+    stored = encounters.table.read().select("mmsi_a", "danger_score")
+    assert_rows(stored, [(2, 150), (4, 120), (6, 150)])
+
+
 def test_the_register_takes_overlapping_batches_in_any_order(spark, rough_dir, tmp_path):
     reports = read_table(spark, rough_dir, "static_reports")
     register = VesselRegister(spark, tmp_path)
