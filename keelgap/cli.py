@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from keelgap import session
 from keelgap.functions.geo import KM_PER_NM
-from keelgap.plans import collision_job
+from keelgap.plans import collision_job, publication
 from keelgap.plans.archive import DailyArchive
 from keelgap.plans.encounter_store import EncounterStore
 from keelgap.plans.fix_store import FixStore
@@ -19,6 +19,7 @@ from keelgap.queries.catalogue import QUERIES
 from keelgap.settings import DEFAULTS, Reach, SearchArea, Settings
 from keelgap.sources import replay
 from keelgap.sources.daily_files import read_reports
+from keelgap.sources.network_files import read_by_header
 from keelgap.sources.tables import read_parquet
 from keelgap.streaming import ingest
 from keelgap.streaming.area_counts import AreaCounts
@@ -57,7 +58,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         archive = DailyArchive(spark, options.pattern)
         reports = archive.reports(settings.first_day, settings.last_day)
     else:
-        reports = read_reports(spark, options.pattern, options.decimal_comma)
+        read = read_by_header if options.by_header else read_reports
+        reports = read(spark, options.pattern, options.decimal_comma)
     outcome = collision_job.run_on(reports, options.output, settings)
     print(f"{outcome.n_cleaned:,} fixes after cleaning")
     if not outcome.found:
@@ -67,6 +69,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a data folder's events, map layers, voyages and checked lines, with a manifest."""
+    manifest = publication.publish_all(spark, options.data_dir, options.output, _settings(options))
+    manifest.show(truncate=False)
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the daily files that are new to a typed table split by day."""
     added = DailyArchive(spark, options.output).load(options.pattern, options.decimal_comma)
@@ -90,20 +98,27 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the valid fixes of the daily files that arrive in a folder to a table."""
     ingest.watch_folder(
-        spark, options.inbox, options.output, options.every, options.decimal_comma
+        spark,
+        options.inbox,
+        options.output,
+        options.every,
+        options.decimal_comma,
+        options.batch_bytes,
     ).awaitTermination()
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current from the Parquet fixes that arrive in a folder."""
     table = _LIVE_TABLES[options.table](spark, options.output, _settings(options))
-    table.start(replay.stream_fixes(spark, options.inbox), options.every).awaitTermination()
+    arriving = replay.stream_fixes(spark, options.inbox, options.batch_bytes)
+    table.start(arriving, options.every).awaitTermination()
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep rolling counts per watch area from the Parquet fixes that arrive in a folder."""
     table = AreaCounts(spark, options.output, read_parquet(spark, options.areas, "watch_areas"))
-    table.start(replay.stream_fixes(spark, options.inbox), options.every).awaitTermination()
+    arriving = replay.stream_fixes(spark, options.inbox, options.batch_bytes)
+    table.start(arriving, options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     choices = {"table": list(_LIVE_TABLES), "name": list(QUERIES)}
     for run, arguments, groups in (
         (_report, ("pattern", "output"), [search, files]),
+        (_publish, ("data_dir", "output"), [search]),
         (_archive, ("pattern", "output"), [files]),
         (_merge, ("fixes", "deliveries", "output"), [search]),
         (_register, ("reports", "output"), []),
@@ -141,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["report"].add_argument(
         "--from-archive", action="store_true", help="the pattern is the folder of an archive"
     )
+    commands.choices["report"].add_argument(
+        "--by-header", action="store_true", help="find each file's columns by their titles"
+    )
     commands.choices["query"].add_argument("--output", help="new folder to write Parquet to")
     commands.add_parser("list", help="List the queries.")
     return parser
@@ -170,6 +189,7 @@ def _file_options() -> argparse.ArgumentParser:
 def _stream_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--every", help="such as '1 minute'; without it, stop when all is read")
+    options.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     return options
 
 

@@ -9,7 +9,7 @@ from keelgap.storage.workspace import cached
 
 
 def validate(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write and return the tables ``accepted`` and ``quarantine``; each line is in one of them.
+    """Write and return the tables ``accepted`` and ``rejected``; each line is in one of them.
 
     Accepted lines become typed fixes. Rejected ones keep their text and get a ``reason``.
     """
@@ -19,5 +19,5 @@ def validate(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
         rejected = judged.dropna(subset="reason").select("file_name", "line_no", "reason", "line")
         return (
             publish(accepted, f"{output_dir}/accepted"),
-            publish(rejected, f"{output_dir}/quarantine"),
+            publish(rejected, f"{output_dir}/rejected"),
         )

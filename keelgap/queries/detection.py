@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keelgap.operators import contacts, density, grid, naming, pairing, scoring, silence
 from keelgap.operators.contacts import MOMENT, PAIR
 from keelgap.plans.detection import EVENT_VALUES
+from keelgap.plans.publication import write_events
 from keelgap.queries.inputs import standard_search
-from keelgap.storage.versioned import publish
 from keelgap.storage.workspace import new_folder
 
 _FIX_IDS = ("fix_id_a", "fix_id_b")
@@ -82,10 +82,10 @@ def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.first_names(standard_search(spark, data_dir).cleaned)
 
 
-def top_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five likeliest collisions with names, time and place, written to a table."""
-    events = standard_search(spark, data_dir).top_events().fillna(naming.UNLISTED_NAME)
-    return publish(events.coalesce(1), new_folder(spark, "top_events")).orderBy("event_rank")
+    events = standard_search(spark, data_dir).top_events()
+    return write_events(events, output_dir or new_folder(spark, "top_events")).orderBy("event_rank")
 
 
 def top_event(spark: SparkSession, data_dir: str) -> DataFrame:

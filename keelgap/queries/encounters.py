@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.functions import clock
-from keelgap.operators import contacts, density, encounters, geometry, ranking, voyages
+from keelgap.operators import aftermath, contacts, density, encounters, geometry, ranking, voyages
 from keelgap.operators.contacts import PAIR
-from keelgap.queries.inputs import standard_search
+from keelgap.queries.inputs import standard_search, valid_tracks
 from keelgap.settings import DEFAULTS
 from keelgap.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def daily_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select("day", "day_rank", *PAIR, *_EVENT)
 
 
+def verify_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both vessels did after each encounter: fell silent, stopped, slowed or sailed on."""
+    ranked = standard_search(spark, data_dir).ranked()
+    return aftermath.outcomes(ranked, *valid_tracks(spark, data_dir))
+
+
 def established_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking without vessels of fewer than ten fixes, which are mostly relay noise."""
     search = standard_search(spark, data_dir)

@@ -1,33 +1,28 @@
 """Queries for maps: tracks around events, and traffic on a grid.
 
-Layers that grow with the data are written as tables; ``sinks.map_layers`` turns any part of
-them into GeoJSON.
+Layers that grow with the data are written as tables, below ``output_dir`` if one is given;
+``sinks.map_layers`` turns any part of them into GeoJSON.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.functions import rules
-from keelgap.operators import density, naming
+from keelgap.operators import cleaning, density, naming
 from keelgap.operators import event_tracks as tracks
 from keelgap.operators.contacts import PAIR
 from keelgap.operators.incidents import incident_vessels
+from keelgap.plans import publication
 from keelgap.plans.detection import Detection
 from keelgap.queries.inputs import standard_search, valid_fixes
 from keelgap.sources.tables import read_fixes, read_table
-from keelgap.storage.versioned import publish
-from keelgap.storage.workspace import new_folder
+from keelgap.storage.workspace import materialise, new_folder
 
-_POINT = ("fix_id", "mmsi", "label", "ts", "offset_sec", "lat", "lon", "sog", "cog", "speed_band")
-_TRACK = (*PAIR, "mmsi")
 
-
-def _encounter_vessels(search: Detection) -> DataFrame:
-    return tracks.event_vessels(search.closest_passes(), PAIR, "least(ts_a, ts_b)")
-
-
-def _encounter_fixes(search: Detection) -> DataFrame:
-    reach = search.settings.track_seconds
-    return tracks.fixes_around(_encounter_vessels(search), search.cleaned, -reach, reach)
+def _encounters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Detection]:
+    """Both vessels of every detected encounter, and the cleaned fixes of those vessels alone."""
+    passes = standard_search(spark, data_dir).closest_passes()
+    vessels = materialise(tracks.event_vessels(passes, PAIR, "least(ts_a, ts_b)"), "encounters")
+    return vessels, Detection.over(read_fixes(spark, data_dir), vessels=vessels)
 
 
 def speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,35 +31,34 @@ def speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_search(spark, data_dir).cleaned.select("fix_id", "mmsi", "sog", band)
 
 
-def event_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both vessels' fixes ten minutes around every reported incident, written as a points layer."""
     vessels = incident_vessels(read_table(spark, data_dir, "incidents"))
-    cleaned = Detection.over(read_fixes(spark, data_dir), vessels=vessels).cleaned
-    around = tracks.track_points(vessels, cleaned, naming.first_names(cleaned))
-    folder = new_folder(spark, "incident_tracks")
-    return publish(around.select("incident_id", *_POINT), f"{folder}/points")
+    search = Detection.over(read_fixes(spark, data_dir), vessels=vessels)
+    return publication.write_points(vessels, search, output_dir or new_folder(spark, "layers"))
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' fixes ten minutes around every detected encounter, labelled and coloured."""
-    search = standard_search(spark, data_dir)
-    names = naming.first_names(search.cleaned)
-    points = tracks.track_points(_encounter_vessels(search), search.cleaned, names)
-    return points.select(*PAIR, *_POINT)
+    vessels, search = _encounters(spark, data_dir)
+    points = tracks.track_points(vessels, search.cleaned, naming.first_names(search.cleaned))
+    return points.select(*PAIR, *publication.POINT)
 
 
-def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both vessels' tracks around every detected encounter, written as lines and start markers."""
-    fixes = _encounter_fixes(standard_search(spark, data_dir))
-    folder = new_folder(spark, "encounter_tracks")
-    lines = publish(tracks.track_lines(fixes, _TRACK), f"{folder}/lines")
-    publish(lines.select(*_TRACK, "start_ts", "start_lat", "start_lon"), f"{folder}/starts")
+    folder = output_dir or new_folder(spark, "layers")
+    lines, _ = publication.write_lines(*_encounters(spark, data_dir), folder)
     return lines
 
 
 def track_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vessel's track around every detected encounter begins."""
-    return tracks.track_starts(_encounter_fixes(standard_search(spark, data_dir)), _TRACK)
+    vessels, search = _encounters(spark, data_dir)
+    firsts = cleaning.one_per_second(search.cleaned, search.tracks)
+    reach = search.settings.track_seconds
+    around = tracks.fixes_around(vessels, firsts, -reach, reach)
+    return tracks.track_starts(around, publication.TRACK)
 
 
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:

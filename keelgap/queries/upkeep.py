@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelgap.operators import voyages
+from keelgap.plans import publication
 from keelgap.plans.encounter_store import EncounterStore, pair_changes
 from keelgap.plans.fix_store import FixStore
 from keelgap.plans.register import VesselRegister
 from keelgap.sources.tables import read_fixes, read_table
-from keelgap.storage.versioned import publish
 from keelgap.storage.workspace import new_folder
 
 
@@ -42,10 +42,15 @@ def vessel_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read()
 
 
-def voyage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def voyage_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored history of each vessel's declared destination, with the period of each."""
-    history = voyages.destination_history(read_table(spark, data_dir, "static_reports"))
-    return publish(history, new_folder(spark, "voyage_history"))
+    reports = read_table(spark, data_dir, "static_reports")
+    return publication.write_voyages(reports, output_dir or new_folder(spark, "voyage_history"))
+
+
+def publish_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver events, map layers, voyages and checked lines to one folder; list what lies where."""
+    return publication.publish_all(spark, data_dir, output_dir or new_folder(spark, "results"))
 
 
 def fixes_with_voyage(spark: SparkSession, data_dir: str) -> DataFrame:
