@@ -10,12 +10,13 @@ copies weighs no more than any other. Only DataFrame operations are used.
 import math
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelgap.llm import documents
 from keelgap.llm.documents import KEY
 from keelgap.llm.joins import attach, broadcast_if_small
+from keelgap.llm.sorted_arrays import split_by
 from keelgap.storage.workspace import materialise
 
 RUN_LENGTH = 2048
@@ -26,19 +27,6 @@ _RUNS_PER_PEER = 8
 _IDENTITY = """named_struct('digest', xxhash64(text), 'n_bytes', octet_length(text),
                             'sha256', unhex(sha2(text, 256))) AS identity"""
 
-_FIRST_OF_EACH_TEXT = """
-    filter(sequence(1, size(merged)), i -> i = 1 OR merged[i - 1].identity != merged[i - 2].identity)
-"""
-_ONE_ENTRY_PER_TEXT = """
-    transform(
-        transform(firsts, (first, nth) ->
-            slice(merged, first, coalesce(get(firsts, nth + 1), size(merged) + 1) - first)),
-        equals -> named_struct(
-            'identity', equals[0].identity,
-            'least', array_min(equals.least),
-            'copies', aggregate(equals.copies, 0L, (total, more) -> total + more)))
-"""
-
 Keep = Literal["smallest", "largest"]
 
 
@@ -99,7 +87,7 @@ def merge_tree(entries: DataFrame, lanes: int, rounds: int) -> DataFrame:
     runs = _merge_at(runs, f"peer % {peers}")
     for bit in range(rounds):
         runs = _merge_at(runs, f"peer & ~{1 << bit}")
-    return runs.selectExpr("inline(run)")
+    return runs.selectExpr("inline_outer(run)")
 
 
 def _merge_at(runs: DataFrame, receiver: str) -> DataFrame:
@@ -107,8 +95,16 @@ def _merge_at(runs: DataFrame, receiver: str) -> DataFrame:
     received = runs.groupBy("lane", F.expr(receiver).alias("peer")).agg(
         F.expr("sort_array(flatten(collect_list(run))) AS merged")
     )
-    return received.withColumn("firsts", F.expr(_FIRST_OF_EACH_TEXT)).selectExpr(
-        "lane", "peer", f"{_ONE_ENTRY_PER_TEXT} AS run"
+    run = F.transform(split_by("merged", "identity"), _as_one_entry)
+    return received.select("lane", "peer", run.alias("run"))
+
+
+def _as_one_entry(equals: Column) -> Column:
+    copies = F.aggregate(equals["copies"], F.lit(0).cast("long"), lambda total, more: total + more)
+    return F.struct(
+        equals[0]["identity"].alias("identity"),
+        F.array_min(equals["least"]).alias("least"),
+        copies.alias("copies"),
     )
 
 
