@@ -49,3 +49,20 @@ SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT count(*) FROM links l WHERE l.doc_id = sets.doc_id) AS n_links
 FROM sets
 """
+
+# The level at which exactly the sources before one are clamped is too low for all but the right one.
+MIX_TARGETS = f"""
+WITH sizes AS (
+    SELECT doc_id, source, len({_LOWER_CASE_WORDS}) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, 2e0 * source_size AS cap,
+           [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes GROUP BY source
+), levels AS (
+    SELECT (1.5e0 * sum(source_size) OVER () - sum(cap) OVER so_far + cap)
+           / (sum(weight) OVER () - sum(weight) OVER so_far + weight) AS level
+    FROM sources WINDOW so_far AS (ORDER BY cap / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size, least(cap, weight * (SELECT max(level) FROM levels)) AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""
