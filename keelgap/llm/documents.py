@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelgap.llm.joins import broadcast_if_small
+from keelgap.operators.lookups import broadcast_if_small
 from keelgap.storage.workspace import materialise
 
 # A word is a run of anything but ASCII white space.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from keelgap.llm import documents
 from keelgap.llm.documents import KEY
-from keelgap.llm.joins import attach, broadcast_if_small
 from keelgap.llm.sorted_arrays import split_by
+from keelgap.operators.lookups import attach, broadcast_if_small
 from keelgap.storage.workspace import materialise
 
 RUN_LENGTH = 2048

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from keelgap.llm import arrays, documents, jaccard_screen
 from keelgap.llm.divide_skip import InvertedIndex
 from keelgap.llm.documents import KEY, KEY_SCHEMA
-from keelgap.llm.joins import attach, broadcast_if_small, lookup, spread_by
 from keelgap.llm.shingles import Similarity, shingle_sets
 from keelgap.operators.components import components, with_root
+from keelgap.operators.lookups import attach, broadcast_if_small, spread_by
 from keelgap.storage.workspace import materialise
 
 BLOCK_SHINGLES = 2**17
@@ -111,9 +111,10 @@ def _shared_shingles(texts: DataFrame, candidates: DataFrame, similarity: Simila
     Sets that link share one of their first ``n_rare``. ``cluster`` is the least node that holds
     any of those, and so mostly the same for a group of near copies.
     """
-    chosen = texts.join(lookup(candidates.select(*KEY, "node", "copies"), "candidates"), KEY)
+    chosen = materialise(candidates.select(*KEY, "node", "copies"), "candidates")
     sets = (
-        chosen.select("node", "copies", "text")
+        texts.join(broadcast_if_small(chosen), KEY)
+        .select("node", "copies", "text")
         .dropDuplicates(["node"])
         .mapInArrow(
             partial(_whole_sets, similarity=similarity),

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from keelgap.llm import arrays, documents
 from keelgap.llm.documents import KEY, KEY_SCHEMA
-from keelgap.llm.joins import attach, broadcast_if_small, lookup, spread_by
 from keelgap.llm.run_index import RunLengthIndex
+from keelgap.operators.lookups import attach, broadcast_if_small, spread_by
 from keelgap.storage.workspace import materialise
 
 MIN_LENGTH = 200
@@ -70,8 +70,8 @@ def remove_repeats(
         lone.selectExpr(*KEY, "inline(arrays_zip(starts, ends)) AS (start, end)"),
         *_unmatched_windows(segments, cutters[1:], min_length, shard_bytes),
     ]
-    spared = lookup(_per_document(reduce(DataFrame.union, unique)), "windows", "size(starts)")
-    return texts.join(spared, KEY, "left").mapInArrow(
+    spared = materialise(_per_document(reduce(DataFrame.union, unique)), "unique-windows")
+    return texts.join(broadcast_if_small(spared, "size(starts)"), KEY, "left").mapInArrow(
         partial(_cut_out, window=min_length), _RESULT_SCHEMA
     )
 
