@@ -65,6 +65,7 @@ def text_chunks(
     for batch in batches:
         for rows in slices_of(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()  # Arrow would hold on to it between tasks.
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

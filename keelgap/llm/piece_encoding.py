@@ -27,7 +27,8 @@ from keelgap.storage.workspace import materialise
 
 COMMON_WORDS = 1_000_000
 
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
+_SPLIT_BYTES = 2**18
 _WORDS_AT_ONCE = 2**17
 
 Batches = Iterable[pa.RecordBatch]
@@ -74,24 +75,27 @@ def decode(encoded: DataFrame, model: PieceModel, into: str = "text") -> DataFra
     cannot tell from a space. A null list is empty, control ids give nothing, an id that the model
     lacks is its unknown piece, and bytes that are no UTF-8 give U+FFFD.
     """
+    spellings = [surface.hex() for surface in model.surfaces()]
+    by_id = F.split(F.lit(",".join(spellings)), ",")
+    unknown = F.lit(spellings[model.unknown_id])
+    spelled = F.transform("ids", lambda id_: F.coalesce(F.get(by_id, id_), unknown))
+    text = F.make_valid_utf8(F.unhex(F.concat_ws("", spelled)).cast("string"))
     adds_space = model.processor().normalize("a").startswith(SPACE)
-
-    @F.arrow_udf("string")
-    def text_of(ids: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
-        chunks = arrays.slices_of(sizes, _WORDS_AT_ONCE)
-        return pa.concat_arrays([model.texts(ids[rows], adds_space) for rows in chunks])
-
-    return encoded.withColumn(into, text_of("ids"))
+    return encoded.withColumn(into, F.regexp_replace(text, r"\A ", "") if adds_space else text)
 
 
 def _split(batches: Batches, model: PieceModel):
     """Each chunk of documents, with its words dictionary-encoded and their number per text."""
     normalise = model.processor().normalize
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-        raw = chunk["text"].cast(pa.binary())
-        words, lengths = model.words(pa.array((normalise(text.as_py()) for text in raw), pa.binary()))
-        yield chunk, words.dictionary_encode(), lengths
+        parts = [
+            model.words(pa.array(map(normalise, part["text"].cast(pa.binary()).to_pylist())))
+            for part in arrays.text_chunks([chunk], _SPLIT_BYTES)
+        ]
+        words, lengths = zip(*parts, strict=True)
+        encoded = pa.concat_arrays(words).dictionary_encode()
+        del parts, words
+        yield chunk, encoded, np.concatenate(lengths)
 
 
 def _count(batches: Batches, model: PieceModel) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from keelgap.llm import arrays
@@ -26,13 +25,12 @@ class PieceModel:
 
     ``table`` has each ``piece`` with its ``id`` and ``score``, and the limits ``prefix_lost`` and
     ``suffix_lost`` of :func:`merge_history`, which are empty for a unigram model. ``joinable`` tells
-    the pairs of bytes between which a word may go on, and ``surfaces`` holds the bytes of each id.
+    the pairs of bytes between which a word may go on.
     """
 
     serialised: bytes
     table: pa.Table
     joinable: np.ndarray
-    surfaces: pa.Array
     unknown_id: int
     first_byte_id: int | None
 
@@ -76,7 +74,6 @@ class PieceModel:
             serialised=serialised,
             table=pa.table(list(map(list, zip(*rows, strict=True))), schema=schema),
             joinable=joinable,
-            surfaces=pa.array([_surface(model, id_) for id_ in every_id], pa.binary()),
             unknown_id=model.unk_id(),
             first_byte_id=next(filter(model.is_byte, every_id), None),
         )
@@ -85,6 +82,11 @@ class PieceModel:
         """The model's own processor, for its rules of normalisation."""
         return SentencePieceProcessor(model_proto=self.serialised)
 
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id decodes to."""
+        model = self.processor()
+        return [_surface(model, id_) for id_ in range(model.get_piece_size())]
+
     def words(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts wherever no piece can lie across; give all words and how many each text has."""
         data, bounds = arrays.flat_bytes(normalised)
@@ -101,18 +103,6 @@ class PieceModel:
         words = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
         return words, np.diff(np.searchsorted(cuts, bounds))
 
-    def texts(self, encoded: pa.Array, adds_space: bool) -> pa.Array:
-        """Decode lists of ids; ``adds_space`` says whether normalising puts one before a text."""
-        ids = pc.list_flatten(encoded).fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
-        lengths = pc.list_value_length(encoded).fill_null(0).to_numpy()
-        data, bounds = arrays.flat_bytes(self.surfaces.take(ids))
-        texts = (
-            data[first:last].tobytes().decode(errors="replace").removeprefix(" " * adds_space)
-            for first, last in pairwise(bounds[arrays.bounds_of(lengths)].tolist())
-        )
-        return pa.array(texts, pa.string())
-
 
 def merge_history(piece: str, scores: dict[str, float]) -> tuple[list[float], list[float]] | None:
     """By length, the score of the merge at which BPE loses each prefix and suffix of a piece.
