@@ -8,7 +8,9 @@
 5. A task indexes one block and answers a bounded share of its queries with DivideSkip. It returns
    counts and a spanning forest, never the pairs.
 
-No link is lost and no candidate is capped. Shingles are compared by 64-bit hashes.
+No link is lost and no candidate is capped. Shingles are compared by 64-bit hashes. Counting the
+links of a class means comparing all its different texts, if in many tasks. Where only the classes
+are wanted, texts that are connected already are spared that, and a huge class costs linear time.
 """
 
 import hashlib
@@ -40,35 +42,40 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def jaccard_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     The component is the smallest id that links lead to, the row's own included, and ``n_links``
     counts the other rows that it links with directly. A text without words, null among them, links
     with nothing. Repeated rows link with each other. A null id passes links on, but names a
     component only if there is no other.
     """
-    classes = _classes(docs, similarity, block_shingles)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = _classes(docs, similarity, count_links, block_shingles)
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each component of :func:`jaccard_classes`, one row with the smallest id, all columns kept."""
-    return documents.remove(docs, _classes(docs, similarity, BLOCK_SHINGLES))
+    """Of each component of :func:`jaccard_classes`, one whole row with the smallest id."""
+    return documents.remove(docs, _classes(docs, similarity, False, BLOCK_SHINGLES))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, similarity: Similarity, count_links: bool, block_shingles: int
+) -> DataFrame:
     texts = documents.keyed(docs)
     members, candidates = _screen(texts, similarity)
     sets = _in_blocks(_shared_shingles(texts, candidates, similarity), block_shingles)
-    found = materialise(_search(sets, similarity, block_shingles), "link-forests")
+    search = _BlockSearch(sets, similarity, block_shingles)
+    found = search.all_links() if count_links else search.connecting_links()
 
     per_node = found.groupBy("node").agg(
         F.sum("n_links").alias("to_other_sets"), F.max("copies").alias("n_rows")
     )
-    roots = components(found.where("node != root").select("node", "root"))
-    linked = materialise(with_root(per_node, roots, "node"), "linked-sets")
+    linked = materialise(_with_roots(per_node, found), "linked-sets")
     placed = attach(members, linked, ["node"], "n_rows").selectExpr(
         "doc_id",
         *KEY,
@@ -77,7 +84,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
         "coalesce(root, node) AS root",
         "struct(doc_id IS NULL AS anonymous, doc, variant) AS precedence",
     )
-    leaders = placed.groupBy("root").agg(F.min("precedence").alias("leader"), F.count("*").alias("n"))
+    leaders = placed.groupBy("root").agg(
+        F.min("precedence").alias("leader"), F.count("*").alias("n")
+    )
     leaders = materialise(leaders.where("n > 1"), "class-leaders")
     return attach(placed, leaders, ["root"], "n").selectExpr(
         "*",
@@ -157,49 +166,88 @@ def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _visits(sets: DataFrame) -> DataFrame:
-    """Each ``node`` with the higher blocks, as ``target``, that hold one of its rarest shingles."""
-    rare = sets.selectExpr("node", "block", "explode(slice(shingles, 1, n_rare)) AS shingle")
-    held = rare.groupBy("shingle", "block").agg(F.collect_list("node").alias("nodes"))
-    targets = rare.selectExpr("shingle", "block AS target").distinct()
-    return (
-        held.join(targets, "shingle")
-        .where("block < target")
-        .groupBy("block", "target")
-        .agg(F.expr("array_distinct(flatten(collect_list(nodes))) AS nodes"))
-        .selectExpr("explode(nodes) AS node", "target")
-    )
+def _with_roots(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return with_root(rows, components(found.where("node != root").select("node", "root")), "node")
 
 
-def _search(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Per task and linked ``node``: a ``root`` that it connects to, and the links counted there."""
-    abroad = _visits(sets).groupBy("node").agg(F.collect_list("target").alias("targets"))
-    abroad = broadcast_if_small(materialise(abroad, "visits"), "size(targets)")
-    queries = sets.join(abroad, "node", "left").selectExpr(
-        "*", "explode(array_append(coalesce(targets, array()), block)) AS target"
-    )
-    loads = queries.groupBy("target").agg(
-        F.ceil(F.sum("weight") / (2 * block_shingles)).alias("shares"), F.count("*").alias("n")
-    )
-    loads = materialise(loads, "block-loads")
-    asking = attach(queries, loads, ["target"], "n").selectExpr(
-        "target", "pmod(hash(node), shares) AS share", *_SET_COLUMNS
-    )
-    indexed = (
-        sets.withColumnRenamed("block", "target")
-        .join(broadcast_if_small(loads), "target")
-        .selectExpr("target", "explode(sequence(0, shares - 1)) AS share", "cluster", *_SET_COLUMNS)
-    )
+class _BlockSearch:
+    """Searches of sets in blocks.
+
+    A result has, per task and linked ``node``, a ``root`` that it connects to and the ``n_links``
+    counted there.
+    """
+
+    def __init__(self, sets: DataFrame, similarity: Similarity, block_shingles: int) -> None:
+        self._sets, self._similarity, self._block_shingles = sets, similarity, block_shingles
+        self._rare = sets.selectExpr("node", "block", "explode(slice(shingles, 1, n_rare)) shingle")
+        self._holders = self._rare.selectExpr("shingle", "block AS target").distinct()
+        self._at_home = sets.selectExpr("node", "block AS target")
+
+    def all_links(self) -> DataFrame:
+        """Every link once: a node visits its own block, and the higher ones that may hold one."""
+        return self._search(self._at_home.union(_visits(self._rare, self._holders, "<")))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to connect every class.
+
+        A visit to the lowest block that may hold a link connects most of a class. Two nodes that
+        are still apart cannot both be in the largest group that holds a shingle, so only the nodes
+        outside that group need to visit all its blocks.
+        """
+        least = F.min("target").alias("target")
+        lowest = _visits(self._rare, self._holders.groupBy("shingle").agg(least), "!=")
+        found = self._search(self._at_home.union(lowest.groupBy("node").agg(least)))
+
+        rooted = _with_roots(self._rare, found)
+        majorities = (
+            rooted.groupBy("shingle", "root")
+            .count()
+            .groupBy("shingle")
+            .agg(F.expr("max(struct(count, root)) AS largest"), F.sum("count").alias("n"))
+        )
+        contested = materialise(majorities.where("largest.count < n"), "contested-shingles")
+        outsiders = attach(rooted, contested, ["shingle"], "n").where("root != largest.root")
+        return found.union(self._search(_visits(outsiders, self._holders, "!=")))
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        """Answer the visits to each ``target`` block, in as many shares as keep a task bounded."""
+        tours = materialise(visits.groupBy("node").agg(F.expr("collect_list(target) tour")), "tours")
+        touring = self._sets.join(broadcast_if_small(tours, "size(tour)"), "node")
+        queries = touring.withColumn("target", F.explode("tour"))
+        shares = F.ceil(F.sum("weight") / (2 * self._block_shingles)).alias("shares")
+        loads = materialise(queries.groupBy("target").agg(shares, F.count("*").alias("n")), "loads")
+        asking = attach(queries, loads, ["target"], "n").selectExpr(
+            "target", "pmod(hash(node), shares) AS share", *_SET_COLUMNS
+        )
+        indexed = (
+            self._sets.withColumnRenamed("block", "target")
+            .join(broadcast_if_small(loads), "target")
+            .selectExpr("target", "explode(sequence(0, shares - 1)) share", "cluster", *_SET_COLUMNS)
+        )
+        task, similarity = ("target", "share"), self._similarity
+        asking, indexed = (
+            spread_by(side, *task).toDF(*side.columns).groupBy(*task) for side in (asking, indexed)
+        )
+        found = asking.cogroup(indexed).applyInArrow(
+            lambda asked, block: _search_block(asked, block, similarity),
+            "node long, root long, copies long, n_links long",
+        )
+        return materialise(found, "link-forests")
+
 
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(asked, block, similarity)
+def _visits(rare: DataFrame, holders: DataFrame, order: str) -> DataFrame:
+    """Each ``node`` with the ``target`` blocks that hold a ``rare`` shingle of it.
 
-    task = ("target", "share")
-    asking, indexed = (spread_by(side, *task).toDF(*side.columns) for side in (asking, indexed))
+    Its own block must compare to them as ``order`` says. Nodes are matched a block at a time.
+    """
     return (
-        asking.groupBy(*task)
-        .cogroup(indexed.groupBy(*task))
-        .applyInArrow(search, "node long, root long, copies long, n_links long")
+        rare.groupBy("shingle", "block")
+        .agg(F.collect_list("node").alias("nodes"))
+        .join(holders, "shingle")
+        .where(f"block {order} target")
+        .groupBy("block", "target")
+        .agg(F.expr("array_distinct(flatten(collect_list(nodes))) AS nodes"))
+        .selectExpr("explode(nodes) AS node", "target")
     )
 
 

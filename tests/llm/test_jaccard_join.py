@@ -102,7 +102,8 @@ def test_odd_rows_and_the_exact_threshold(spark, odd_rows):
     assert_rows(jaccard_classes(documents(spark, odd_rows), Similarity(4, 0.85)), expected)
 
 
-def test_a_large_class_a_long_chain_and_a_common_passage_across_many_blocks(cramped):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_class_a_long_chain_and_a_common_passage_across_many_blocks(cramped, count_links):
     chance = random.Random(2)
     hot, passage, drift = words(chance, 80), words(chance, 50), words(chance, 400)
     texts = [
@@ -112,8 +113,8 @@ def test_a_large_class_a_long_chain_and_a_common_passage_across_many_blocks(cram
         *(words(chance, 30) for _ in range(30)),
     ]
     rows = list(enumerate(" ".join(text) for text in chance.sample(texts, len(texts))))
-    found = jaccard_classes(documents(cramped, rows), block_shingles=8000)
-    assert_rows(found, by_comparing(rows, Similarity()))
+    found = jaccard_classes(documents(cramped, rows), count_links=count_links, block_shingles=8000)
+    assert_rows(found, [row[: 3 + count_links] for row in by_comparing(rows, Similarity())])
 
 
 def test_dropping_leaves_one_whole_row_per_class(spark, odd_rows):
