@@ -102,7 +102,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hash_spans(data, bounds[:-1], np.diff(bounds))
 
 
-def token_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The starts and lengths of the runs of ``inside`` bytes, and how many runs each text has."""
     continues = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])

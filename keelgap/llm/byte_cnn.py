@@ -1,4 +1,4 @@
-"""A convolutional network over bytes: embeddings, filters of several widths, max pooling, softmax."""
+"""A convolutional network over bytes: filters of several widths, max pooling and a softmax."""
 
 from dataclasses import dataclass
 
@@ -43,7 +43,7 @@ class ByteCnn:
         self.weights = {name: values.astype(np.float32) for name, values in drawn.items()}
 
     def windows(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A row of symbols for each span of ``data``, padded so that every filter fits everywhere."""
+        """A row of symbols for each span of ``data``, padded so that all filters fit anywhere."""
         offsets = np.arange(self.shape.window + self._span - 1)
         symbols = data.take(starts[:, None] + offsets, mode="clip").astype(np.intp)
         symbols[offsets >= lengths[:, None]] = PADDING
@@ -94,4 +94,5 @@ class ByteCnn:
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(peaks + self.weights["filter_bias"], 0)
-        return pooled, softmax(pooled @ self.weights["output"] + self.weights["output_bias"], axis=1)
+        logits = pooled @ self.weights["output"] + self.weights["output_bias"]
+        return pooled, softmax(logits, axis=1)

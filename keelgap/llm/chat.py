@@ -90,16 +90,19 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         """One token for each square patch, whole or not."""
-        across, down = (F.ceil(_size(part[side]) / self.patch_pixels) for side in ("width", "height"))
+        across = F.ceil(_size(part["width"]) / self.patch_pixels)
+        down = F.ceil(_size(part["height"]) / self.patch_pixels)
         return self.attachment("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
         """Tokens in proportion to the duration."""
-        return self.attachment("audio", part, F.ceil(_size(part["seconds"]) * self.tokens_per_second))
+        seconds = _size(part["seconds"])
+        return self.attachment("audio", part, F.ceil(seconds * self.tokens_per_second))
 
     def visit_document(self, part: Column) -> Column:
         """A fixed number of tokens for each page."""
-        return self.attachment("document", part, F.ceil(_size(part["pages"])) * self.tokens_per_page)
+        pages = F.ceil(_size(part["pages"]))
+        return self.attachment("document", part, pages * self.tokens_per_page)
 
     @staticmethod
     def attachment(kind: str, part: Column, n_tokens: Column) -> Column:
@@ -182,7 +185,7 @@ def format_conversations(
         "array_compact(entries.span) AS loss_spans",
         "flatten(entries.attachments) AS attachments",
     ).withColumn(
-        "attachment_tokens", F.expr("aggregate(attachments.n_tokens, 0L, (sum, more) -> sum + more)")
+        "attachment_tokens", F.expr("aggregate(attachments.n_tokens, 0L, (sum, n) -> sum + n)")
     )
 
 

@@ -90,7 +90,7 @@ class Prediction:
         self._unsort[order] = self._each
         self._classes, self._members = classes[order], members[order]
         bounds = [*arrays.run_starts(self._classes).tolist(), len(order)]
-        self._groups = [(self._classes[first], slice(first, last)) for first, last in pairwise(bounds)]
+        self._groups = [(self._classes[at], slice(at, end)) for at, end in pairwise(bounds)]
 
         extended = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
         extended[:, :, :-1] = states.transpose(0, 2, 1)
@@ -106,11 +106,12 @@ class Prediction:
         return np.log(np.maximum(chance, 1e-300))[self._unsort].reshape(self._shape)
 
     def backward(self) -> tuple[np.ndarray, Weights]:
-        """The gradients of the summed loss by the states and by the output weights. Call it last."""
+        """The gradients of the summed loss by the states and the output weights. Call it last."""
         by_class, by_member = self._of_class, self._of_member
         by_class[self._classes, self._each] -= 1
         by_member[self._members, self._each] -= 1
-        slopes = {"class": by_class @ self._states, "member": np.zeros_like(self._weights["member"])}
+        slopes = {"class": by_class @ self._states}
+        slopes["member"] = np.zeros_like(self._weights["member"])
         by_state = by_class.T @ self._weights["class"]
         for name, rows in self._groups:
             slopes["member"][name] = by_member[:, rows] @ self._states[rows]

@@ -96,10 +96,11 @@ def _classes(
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row with its ``node`` and that node's ``copies``, and a row of each node that may link."""
+    """Every row with its ``node`` and its ``copies``, and one row of each node that may link."""
     summaries = texts.mapInArrow(
         partial(_summarise, similarity=similarity),
-        f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, sample array<long>, spare long",
+        f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest binary, "
+        "sample array<long>, spare long",
     )
     rows = materialise(summaries.withColumn("row", F.monotonically_increasing_id()), "samples")
     equal = rows.where("n_shingles > 0").groupBy("digest")
@@ -211,7 +212,8 @@ class _BlockSearch:
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """Answer the visits to each ``target`` block, in as many shares as keep a task bounded."""
-        tours = materialise(visits.groupBy("node").agg(F.expr("collect_list(target) tour")), "tours")
+        tours = visits.groupBy("node").agg(F.collect_list("target").alias("tour"))
+        tours = materialise(tours, "tours")
         touring = self._sets.join(broadcast_if_small(tours, "size(tour)"), "node")
         queries = touring.withColumn("target", F.explode("tour"))
         shares = F.ceil(F.sum("weight") / (2 * self._block_shingles)).alias("shares")
@@ -222,7 +224,8 @@ class _BlockSearch:
         indexed = (
             self._sets.withColumnRenamed("block", "target")
             .join(broadcast_if_small(loads), "target")
-            .selectExpr("target", "explode(sequence(0, shares - 1)) share", "cluster", *_SET_COLUMNS)
+            .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+            .select("target", "share", "cluster", *_SET_COLUMNS)
         )
         task, similarity = ("target", "share"), self._similarity
         asking, indexed = (

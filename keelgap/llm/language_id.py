@@ -34,7 +34,7 @@ class LanguageModel:
     network: ByteCnn
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's likeliest language as ``lang_pred``, and its share of the votes as ``score``."""
+        """Each text's likeliest language, ``lang_pred``, and its share of the votes, ``score``."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         legible = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if self.languages and len(legible):
@@ -90,7 +90,9 @@ def train(
     return LanguageModel(tuple(languages), network)
 
 
-def identify(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """For every row: the columns to ``carry``, ``lang_pred``, and a ``score`` from 0 to 1.
 
     Nothing but the text is looked at. One that is null or has no letter is ``und`` with a score of

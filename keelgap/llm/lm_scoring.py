@@ -96,8 +96,10 @@ def score_documents(
     vocabulary = _vocabulary(counts, shape, common_tokens)
     weights = _train(texts.where("NOT held_out"), vocabulary, shape, seed)
 
-    partly = texts.mapInArrow(partial(_score, vocabulary=vocabulary, weights=weights), _PARTIAL_SCHEMA)
-    partly = materialise(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    scored = texts.mapInArrow(
+        partial(_score, vocabulary=vocabulary, weights=weights), _PARTIAL_SCHEMA
+    )
+    partly = materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rest = (
         partly.selectExpr("row", "explode(uncommon) AS token")
         .join(counts.select("token", "count"), "token")
@@ -141,7 +143,8 @@ def _vocabulary(counts: DataFrame, shape: Architecture, common_tokens: int) -> V
         tokens[ending], types[ending] = totals
     word_counts = words["count"].to_numpy()
 
-    others = most_frequent(counts, "anywhere", common_tokens).where(is_other).select("token", "count")
+    others = most_frequent(counts, "anywhere", common_tokens).where(is_other)
+    others = others.select(words.column_names)
     common = pa.concat_tables([words, others.toArrow().cast(words.schema)]).combine_chunks()
     return Vocabulary(
         common=counts.sparkSession.sparkContext.broadcast(common),

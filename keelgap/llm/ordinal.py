@@ -42,7 +42,9 @@ class OrdinalModel:
         return sigmoid(examples.times(self.weights)[:, None] - self.thresholds)
 
 
-def fit(examples: Examples, grades: np.ndarray, counts: np.ndarray, n_features: int) -> OrdinalModel:
+def fit(
+    examples: Examples, grades: np.ndarray, counts: np.ndarray, n_features: int
+) -> OrdinalModel:
     """Fit ``grades`` from 0, each example ``counts`` times, with sparse, non-negative weights.
 
     As no weight is negative, adding features to an example never lowers its grade.
@@ -70,7 +72,7 @@ def gradients(free: Weights, examples: Examples, grades: np.ndarray, counts: np.
     # P(grade) = reaches * (1 - exceeds) * (1 - exp(-gap)), whose logarithm is safe to derive.
     by_gap = 1 / np.expm1(np.diff(edges).clip(1e-9, 500))[grades]
     by_lower, by_upper = counts * (1 - reaches + by_gap), counts * (-exceeds - by_gap)
-    by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(grades, grades + 1), np.append(by_lower, by_upper), len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1]
     by_step[1:] *= sigmoid(free["steps"][1:])
     by_score = -(by_lower + by_upper)

@@ -50,7 +50,7 @@ SELECT doc_id, len(shingles) AS n_shingles,
 FROM sets
 """
 
-# The level at which exactly the sources before one are clamped is too low for all but the right one.
+# Clamping exactly the sources before one gives a level that is too low for all but the right one.
 MIX_TARGETS = f"""
 WITH sizes AS (
     SELECT doc_id, source, len({_LOWER_CASE_WORDS}) AS size FROM documents

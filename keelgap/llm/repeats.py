@@ -42,7 +42,7 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 _RANGE_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
 _SEGMENT_SCHEMA = f"{KEY_SCHEMA}, start long, copies long, anchor long, text binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -50,7 +50,7 @@ Batches = Iterable[pa.RecordBatch]
 def remove_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
+    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of a text in UTF-8 is removed if it lies in ``min_length`` bytes that also start anywhere
     else, in the same text or another; all occurrences go. Spans are maximal, from ``start`` up to
@@ -182,7 +182,8 @@ def _segments(stretches: Batches, cutter: Cutter) -> Iterator[pa.RecordBatch]:
         for found in cutter.cut(data, bounds):
             firsts = bounds[found.row] + found.start
             lasts = bounds[found.row] + found.end + cutter.window - 1
-            texts = [data[a:b].tobytes() for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True)]
+            spans = zip(firsts.tolist(), lasts.tolist(), strict=True)
+            texts = [data[first:last].tobytes() for first, last in spans]
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(found.row) for name in KEY},

@@ -75,7 +75,8 @@ class RunLengthIndex:
         transform = symbols[suffixes - 1]
         first_row = run_starts(transform)
         last_row = np.append(first_row[1:], len(text)) - 1
-        heads, first_sample, last_sample = transform[first_row], suffixes[first_row], suffixes[last_row]
+        heads = transform[first_row]
+        first_sample, last_sample = suffixes[first_row], suffixes[last_row]
 
         # Stepping back lays the runs out by symbol; runs of one symbol become neighbours there.
         by_symbol = np.argsort(heads.astype(np.min_scalar_type(heads.max())), kind="stable")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def split_by(array: str, field: str) -> Column:
     """Cut a non-empty, sorted array of structs into one array for each value of ``field``."""
     firsts = f"""
-        filter(sequence(1, size({array})), i -> i = 1 OR {array}[i - 1].{field} != {array}[i - 2].{field})
+        filter(sequence(1, size({array})),
+               i -> i = 1 OR {array}[i - 1].{field} != {array}[i - 2].{field})
     """
     # As the argument of a function the positions are found once, and not again for each element.
     return F.expr(

@@ -128,7 +128,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, lengths, n_terms = arrays.token_spans(_term_bytes(data), bounds)
     terms = arrays.hash_spans(data, starts, lengths)
     stems = arrays.hash_spans(data, starts, np.minimum(lengths, _STEM_BYTES))
-    return arrays.distinct_within(np.column_stack([terms, stems]).ravel().view(np.int64), 2 * n_terms)
+    both = np.column_stack([terms, stems]).ravel().view(np.int64)
+    return arrays.distinct_within(both, 2 * n_terms)
 
 
 def _term_bytes(data: np.ndarray) -> np.ndarray:
@@ -177,7 +178,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _graded_flags(matrix: Examples, flags: np.ndarray, counts: np.ndarray, n_features: int):
-    """Grade 2 for the flagged texts with more abusive terms than the median of them, else the flag."""
+    """Grade 2 for the flagged texts with more abusive terms than their median, else the flag."""
     in_flagged = np.bincount(matrix.feature, (counts * flags)[matrix.row], n_features)
     in_any = np.bincount(matrix.feature, counts[matrix.row], n_features)
     n_abusive = matrix.times(in_flagged >= _ABUSIVE_SHARE * in_any)

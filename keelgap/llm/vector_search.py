@@ -80,7 +80,7 @@ def _in_blocks(rows: DataFrame, block: str, block_components: int) -> tuple[Data
     stored = materialise(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     components = stored.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
     blocks = max(1, math.ceil(components / block_components))
-    return stored.withColumn(block, F.expr(f"CAST(pmod(xxhash64(vec_id), {blocks}) AS INT)")), blocks
+    return stored.withColumn(block, F.expr(f"int(pmod(xxhash64(vec_id), {blocks}))")), blocks
 
 
 def _to_each(rows: DataFrame, block: str, blocks: int) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import runs_python, with_clashing_columns
 
 TURN = "conv_id long, turn long, role string"
-PART = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
+PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
 
 
 def formatted(spark, rows: list[tuple], **options):
@@ -61,12 +61,14 @@ def test_typed_parts_become_placeholders_and_attachments_in_order(spark, capsys)
 
 def test_any_text_and_role_come_back_and_forge_no_marker(spark):
     chance = random.Random(1)
-    bits = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "s>", "|role|>", "INST]", "$1", "\n", "🚢", "a"]
+    bits = [*chat.CONTROL_STRINGS, "/s>", "s>", "|role|>", "INST]", "$1", *"<[\\\n🚢a"]
 
     def tricky() -> str:
         return "".join(chance.choices(bits, k=chance.randint(0, 8)))
 
-    talks = [[(chance.choice(["assistant", tricky()]), tricky()) for _ in range(6)] for _ in range(300)]
+    talks = [
+        [(chance.choice(["assistant", tricky()]), tricky()) for _ in range(6)] for _ in range(300)
+    ]
     rows = [(nth, turn, *said) for nth, talk in enumerate(talks) for turn, said in enumerate(talk)]
     records = formatted(spark, chance.sample(rows, len(rows)))
     assert read_back(records) == [

@@ -55,7 +55,7 @@ def test_a_text_in_a_third_of_the_rows_over_many_partitions_and_lanes(cramped):
 
 def test_equal_digests_merge_only_if_they_are_verified(spark):
     entries = spark.range(60).selectExpr(
-        "named_struct('digest', 7L, 'n_bytes', id % 2, 'sha256', binary(string(id % 3))) AS identity",
+        "struct(7L AS digest, id % 2 AS n_bytes, binary(string(id % 3)) AS sha256) AS identity",
         "id AS origin",
         "id AS identifier",
     )

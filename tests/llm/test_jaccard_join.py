@@ -61,7 +61,8 @@ def test_the_search_finds_the_sets_with_the_needed_overlap(sets, query, needed,
 def test_the_screen_passes_sets_that_only_just_link(held_by):
     similarity = Similarity(threshold=held_by.count("=") / len(held_by))
     sets = [[at for at, holder in enumerate(held_by) if holder in (own, "=")] for own in "ab"]
-    samples, spare = jaccard_screen.samples(np.concatenate(sets), np.array(list(map(len, sets))), similarity)
+    sizes = np.array(list(map(len, sets)))
+    samples, spare = jaccard_screen.samples(np.concatenate(sets), sizes, similarity)
     one, other = map(set, samples.to_pylist())
     assert len(one - other) <= spare[0] and len(other - one) <= spare[1]
 

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from keelgap.llm import language_id, queries, training
 from keelgap.llm.byte_cnn import Architecture, ByteCnn
@@ -25,7 +24,9 @@ def speech(chance: random.Random, language: str, n: int) -> str:
 def labelled() -> list[tuple]:
     chance = random.Random(1)
     spoken = chance.choices(list(SYLLABLES), [20, 2, 1], k=400)
-    rows = [(nth, speech(chance, lang, chance.randint(3, 400)), lang) for nth, lang in enumerate(spoken)]
+    rows = [
+        (nth, speech(chance, lang, chance.randint(3, 400)), lang) for nth, lang in enumerate(spoken)
+    ]
     return [*rows, (400, "abc", None), (401, None, "mute"), (402, "123", "digits")]
 
 
@@ -51,12 +52,14 @@ def test_unseen_texts_odd_rows_and_the_whole_of_a_long_one(spark, model):
     chance = random.Random(2)
     rows = [(nth, speech(chance, lang, 8)) for nth, lang in enumerate(SYLLABLES)]
     rows += [(3, speech(chance, "up", 200_000) + speech(chance, "down", 400_000))]
-    rows += [(None, "0 " * 5000 + speech(chance, "far", 5)), (4, None), (5, ""), *[(6, "1 + 2 → 3")] * 2]
+    rows += [(None, "0 " * 5000 + speech(chance, "far", 5))]
+    rows += [(4, None), (5, ""), *[(6, "1 + 2 → 3")] * 2]
     found = language_id.identify(documents(spark, rows), model)
     spoken = ["up", "down", "far", "down", "far", "und", "und", "und", "und"]
     assert model.languages == ("down", "far", "up")
-    assert_rows(found.select("doc_id", "lang_pred"), [(row[0], lang) for row, lang in zip(rows, spoken)])
-    assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in rows_of(found))
+    assert_rows(found.select("doc_id", "lang_pred"), zip([row[0] for row in rows], spoken))
+    for _, lang, score in rows_of(found):
+        assert score == 0 if lang == "und" else 0.5 < score <= 1
 
 
 def test_the_model_does_not_depend_on_ids_order_or_partitioning(cramped, labelled, model):
@@ -81,6 +84,7 @@ def test_nothing_to_learn_from_or_to_identify(spark, model):
 
 def test_the_query_is_accurate_on_its_held_out_fifth(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    found = queries.languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
-    n, accuracy = found.where("held_out").selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
+    truth = queries.read_table(spark, folder, "documents")
+    found = queries.languages(spark, folder).where("held_out").join(truth, "doc_id")
+    n, accuracy = found.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert 150 < n < 250 and accuracy > 0.97

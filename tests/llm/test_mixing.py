@@ -37,7 +37,8 @@ def test_a_budget_beyond_all_caps_and_sources_without_weight_or_words(spark):
     rows = [(1, "a b", "a"), (2, "a", "unlisted"), (3, "a", "zero"), (4, None, "empty")]
     weights = weighted(spark, a=1, zero=0, empty=5, absent=9)
     found = mixing.allocate(corpus(spark, rows), weights, Recipe(budget=10, max_epochs=3))
-    assert_rows(per_source(found), [("a", 6, 6), ("unlisted", 0, 0), ("zero", 0, 0), ("empty", 0, 0)])
+    unused = [(source, 0, 0) for source in ("unlisted", "zero", "empty")]
+    assert_rows(per_source(found), [("a", 6, 6), *unused])
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
@@ -61,7 +62,8 @@ def test_sources_come_within_half_a_document_whatever_the_partitioning(spark, cr
     found = allocated(corpus(spark, skewed))
     totals = rows_of(per_source(found))
     assert all(abs(taken - target) <= 10 for _, target, taken in totals)
-    assert sum(target for _, target, _ in totals) == pytest.approx(1.2 * found.agg(F.sum("size")).first()[0])
+    [words] = found.agg(F.sum("size")).first()
+    assert sum(target for _, target, _ in totals) == pytest.approx(1.2 * words)
     assert_rows(found.where("doc_id IS NULL OR doc_id < 0").select("size"), [(2,), (0,)])
     assert_same(found, allocated(corpus(cramped, skewed[::-1]).repartition(7)))
     assert rows_of(found) != rows_of(allocated(corpus(spark, skewed), seed=1))

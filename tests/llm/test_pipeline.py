@@ -54,8 +54,11 @@ def test_all_stages_but_the_last_keep_whole_rows(stages):
 
 
 def test_the_mix_has_half_as_many_words_again_and_all_of_it_is_encoded(stages):
-    before, mixed = (rows_of(stages[n].select("doc_id", "text")) for n in ("jaccard_join", "source_mix"))
-    words_before, words_after = (sum(len((t or "").split()) for _, t in rows) for rows in (before, mixed))
+    before = rows_of(stages["jaccard_join"].select("doc_id", "text"))
+    mixed = rows_of(stages["source_mix"].select("doc_id", "text"))
+    words_before, words_after = (
+        sum(len((text or "").split()) for _, text in rows) for rows in (before, mixed)
+    )
     assert words_after == pytest.approx(1.5 * words_before, abs=150)
     assert max(ids(stages["source_mix"]).values()) == 2
     encode = PieceModel.load().processor().encode

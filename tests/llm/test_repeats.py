@@ -27,7 +27,9 @@ def flat(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def by_counting(rows: list[tuple], length: int) -> list[tuple]:
     """Each row's id, bytes, edges of the removed spans, and what is kept."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for of_text in windows for window in of_text)
     expected = []
     for (doc_id, _), text, of_text in zip(rows, texts, windows):
@@ -57,7 +59,7 @@ def test_suffixes_are_sorted(symbols, scale):
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     suffixes = [string[at:] for string in strings for at in range(len(string))]
     expected = [
-        max((len(commonprefix([own, other])) for j, other in enumerate(suffixes) if j != i), default=0)
+        max(len(commonprefix([own, other])) for other in (b"", *suffixes[:i], *suffixes[i + 1 :]))
         for i, own in enumerate(suffixes)
     ]
     index = RunLengthIndex.build(*flat(strings))

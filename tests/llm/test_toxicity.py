@@ -37,7 +37,8 @@ def test_the_gradient_is_that_of_the_likelihood():
     free = {"weights": random.normal(size=6), "steps": random.normal(size=3)}
 
     def loss() -> float:
-        exceeds = OrdinalModel(free["weights"], ordinal.thresholds_of(free["steps"])).exceeds(examples)
+        fitted = OrdinalModel(free["weights"], ordinal.thresholds_of(free["steps"]))
+        exceeds = fitted.exceeds(examples)
         shares = -np.diff(exceeds, axis=1, prepend=1.0, append=0.0)
         return -counts @ np.log(shares[np.arange(40), grades])
 
@@ -60,18 +61,21 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
     docs = documents(spark, rows)
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "verdict"), [(id_, "verdict") for id_ in (1, 2, None, 3, 5, 5)])
+    staying = [(doc_id, "verdict") for doc_id in (1, 2, None, 3, 5, 5)]
+    assert_rows(kept.select("doc_id", "verdict"), staying)
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
 @pytest.mark.parametrize("given", [[], [(1, 0)]], ids=["no labels", "only clean ones"])
 def test_with_nothing_to_learn_every_text_is_clean(spark, given):
     docs = documents(spark, [(1, "zwuzz")])
-    assert_rows(toxicity.score(docs, toxicity.train(docs, labels(spark, given))), [(1, 0, 0, 0, False)])
+    blank = toxicity.train(docs, labels(spark, given))
+    assert_rows(toxicity.score(docs, blank), [(1, 0, 0, 0, False)])
 
 
 def test_flags_are_graded_and_held_out_ones_are_found(spark, data_root):
-    docs, flags = (queries.read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels"))
+    docs = queries.read_table(spark, f"{data_root}/sf0.1", "documents")
+    flags = queries.read_table(spark, f"{data_root}/sf0.1", "labels")
     graded = flags.selectExpr("doc_id", "toxic AS grade")
     learned = toxicity.train(docs, graded.where("doc_id % 4 > 0"))
     held_out = graded.where("doc_id % 4 = 0").toDF("doc_id", "flag")

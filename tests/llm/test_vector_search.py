@@ -18,7 +18,7 @@ def table(session, rows: list[tuple]):
     return with_clashing_columns(small_table(session, rows, "vec_id long, vector array<long>"))
 
 
-@given(st.lists(st.tuples(st.integers(-300, 300), st.integers(-300, 300)), min_size=1), st.integers(1, 9))
+@given(st.lists(st.tuples(*[st.integers(-300, 300)] * 2), min_size=1), st.integers(1, 9))
 def test_segment_statistics_never_overstate_a_distance(components, length):
     pair = np.array(components).T
     one, other = segment_statistics(pair, length)
@@ -33,10 +33,11 @@ def test_many_blocks_with_a_third_of_the_vectors_equal(cramped, metric):
     expected = []
     for query in range(0, 600, 20):
         own = vectors[query]
-        scores = vectors @ own if metric == "inner_product" else -np.square(vectors - own).sum(axis=1)
+        scores = -np.square(vectors - own).sum(axis=1) if metric == "euclidean" else vectors @ own
         best = sorted((-int(score), id_) for id_, score in enumerate(scores) if id_ != query)[:7]
         expected += [(query, rank, id_, -score) for rank, (score, id_) in enumerate(best, 1)]
-    assert_rows(top_k(rows.where("vec_id % 20 = 0"), rows, 7, metric, block_components=300), expected)
+    found = top_k(rows.where("vec_id % 20 = 0"), rows, 7, metric, block_components=300)
+    assert_rows(found, expected)
 
 
 def test_few_pairs_are_scored_exactly(monkeypatch):
@@ -71,7 +72,8 @@ def test_odd_vectors(spark):
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     given_vectors = [[-0.001, 0.999], [float("nan")], [float("-inf")], [None], None]
     rows = small_table(spark, [(vector,) for vector in given_vectors], "v array<float>")
-    assert [v for (v,) in rows.select(quantise(F.col("v"), 256)).collect()] == [[-1, 255]] + [None] * 4
+    found = [vector for (vector,) in rows.select(quantise(F.col("v"), 256)).collect()]
+    assert found == [[-1, 255], None, None, None, None]
 
 
 def test_no_queries_or_no_candidates(spark):
