@@ -29,7 +29,8 @@ def outcomes(
     """
     vessels = event_vessels(ranked, (*PAIR, "event_rank"), "collision_ts")
     theirs = Lookup(vessels.select("mmsi").distinct(), "mmsi").join_to(valid)
-    speeds = theirs.withColumns(rules.credible_motion(settings)).select("mmsi", "ts", "fix_id", "sog")
+    credible = theirs.withColumns(rules.credible_motion(settings))
+    speeds = credible.select("mmsi", "ts", "fix_id", "sog")
     last_heard = Lookup(speeds.groupBy("mmsi").agg(F.max("ts").alias("last_ts")), "mmsi")
     reach = settings.track_seconds
     medians = (

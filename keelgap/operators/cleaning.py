@@ -55,7 +55,9 @@ def remove_jumps(fixes: DataFrame, tracks: Sequencer, settings: Settings = DEFAU
     return with_steps(fixes, tracks).where(~is_jump(settings)).drop(*_STEP_COLUMNS)
 
 
-def with_spikes(per_second: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS) -> DataFrame:
+def with_spikes(
+    per_second: DataFrame, tracks: Sequencer, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``is_spike``: the track jumps to this fix and straight back, and is sound around it.
 
     Where two ships share a number and take turns, every fix looks like that, and none counts.

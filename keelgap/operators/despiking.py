@@ -154,6 +154,6 @@ def _follow(head: np.ndarray, points: np.ndarray, max_knots: float) -> Iterator[
 
 
 def _reaches(earlier: np.ndarray, later: np.ndarray, max_knots: float) -> np.ndarray:
-    """Whether points of time, latitude and longitude are in reach; a step lasts a second at least."""
+    """Whether points of time and position are in reach; a step lasts a second at least."""
     km = in_task.distances_km(*earlier[1:], *later[1:])
     return in_task.knots(km, np.maximum(later[0] - earlier[0], 1)) <= max_knots

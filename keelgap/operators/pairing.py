@@ -158,7 +158,8 @@ def _marks_in_shards(rows: DataFrame, seats: dict[str, str]) -> DataFrame:
     shards = _marks(sizes, {f"_shard{kind}": kind for kind in seats}, order="_shard")
     shifted = {}
     for kind in seats:
-        shifted |= {f"{kind}_{mark}": f"_shard{kind}_from + {kind}_{mark}" for mark in ("from", "to")}
+        for mark in ("from", "to"):
+            shifted[f"{kind}_{mark}"] = f"_shard{kind}_from + {kind}_{mark}"
         shifted[f"{kind}_end"] = f"_shard{kind}_end"
     within = _marks(dealt.join(shards, shard), seats, shard)
     return within.withColumns({name: F.expr(value) for name, value in shifted.items()})

@@ -4,7 +4,7 @@ Vessels are modelled as keeping their velocity but for random acceleration. The
 earth-centred coordinates, so the date line and the poles need no care, and since the noise is
 the same in every direction the three axes share one 2 x 2 covariance.
 
-A long track is smoothed in blocks of consecutive fixes. Each block also sees so many fixes on either
+A long track is smoothed in blocks of consecutive fixes. A block also sees so many fixes on either
 side, however far apart in time, that the influence of any beyond them is lost in rounding.
 """
 

@@ -36,7 +36,8 @@ def publish_all(
         outputs["points"] = write_points(incidents, search, output_dir)
         encounters = event_tracks.event_vessels(events, PAIR, "collision_ts")
         outputs["lines"], outputs["starts"] = write_lines(encounters, search, output_dir)
-        outputs["voyages"] = write_voyages(read_table(spark, data_dir, "static_reports"), output_dir)
+        reports = read_table(spark, data_dir, "static_reports")
+        outputs["voyages"] = write_voyages(reports, output_dir)
         lines = read_table(spark, data_dir, "report_lines")
         outputs["accepted"], outputs["rejected"] = validation.validate(lines, output_dir)
     entries = (_manifest_entry(name, stored) for name, stored in outputs.items())

@@ -20,7 +20,7 @@ def valid_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequenc
 
 
 def marked_tracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequencer]:
-    """The motion in each vessel's usable fixes, one per second, with ``is_spike``; and their order."""
+    """The usable fixes, one per vessel and second and with ``is_spike``; and their order."""
     valid, tracks = valid_tracks(spark, data_dir)
     motion = valid.select("fix_id", "mmsi", "ts", "lat", "lon", "sog", "cog")
     return cleaning.with_spikes(cleaning.one_per_second(motion, tracks), tracks), tracks

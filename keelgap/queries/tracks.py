@@ -45,5 +45,5 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's estimated position and velocity, with their uncertainty, whenever it is heard."""
+    """Each vessel's estimated position and velocity, with their uncertainty, whenever heard."""
     return smoothing.smooth(*marked_tracks(spark, data_dir))

@@ -29,7 +29,8 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("join", ["counted", "salted"])
 def test_the_links_of_a_giant_component_find_their_root_in_many_tasks(unmerged, join):
-    links = unmerged.range(0, 40_000, 1, 32).selectExpr("id AS node", "if(id % 10 = 0, id, 0) AS root")
+    nodes = unmerged.range(0, 40_000, 1, 32)
+    links = nodes.selectExpr("id AS node", "if(id % 10 = 0, id, 0) AS root")
     roots = materialise(links.groupBy("root").count().where("root % 20 = 0"), "roots")
     if join == "counted":
         joined = attach(links, roots, ["root"], "count")
@@ -45,7 +46,7 @@ def test_a_cell_of_twenty_thousand_vessels_is_copied_into_tiles_by_many_tasks(sp
 
 
 @pytest.mark.parametrize("query", [approaches.nearest_vessel, approaches.predicted_approach])
-def test_a_crowd_of_ordinary_vessels_is_noticed_and_lined_up_in_shards(cramped, data, query, capsys):
+def test_a_crowd_of_vessels_is_noticed_and_lined_up_in_shards(cramped, data, query, capsys):
     crowd = (fix(mmsi, mmsi % 50, 7 * mmsi, cog=float(mmsi)) for mmsi in range(1, 300))
     folder = data(fixes=numbered(*crowd))
     tracks, found = standard_search(cramped, folder).tracks, query(cramped, folder)

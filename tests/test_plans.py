@@ -36,7 +36,7 @@ def test_detection_reads_once_and_sorts_each_track_once(spark, rough_dir, capsys
     assert shuffles == ["mmsi_a", "_tile", "_block", "_cell", "mmsi"]
 
 
-def test_mending_the_seams_of_cut_tracks_reads_and_shuffles_nothing_again(cramped, rough_dir, capsys):
+def test_mending_the_seams_of_cut_tracks_reads_nothing_again(cramped, rough_dir, capsys):
     plan = final_plan(detection.fix_history(cramped, rough_dir), capsys)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert ["mobile_type" in columns for columns in scans if "lon#" in columns] == [True, False]

@@ -60,7 +60,8 @@ def test_disk_use_stays_flat_and_another_run_s_files_are_left_alone(spark, table
     def files() -> set[Path]:
         return set(Path(table.path).rglob("*.parquet"))
 
-    earlier_run, later, counts = files(), VersionedTable(spark, table.path, F.expr("key div 10")), []
+    earlier_run, counts = files(), []
+    later = VersionedTable(spark, table.path, F.expr("key div 10"))
     later.replace(rows(spark, (1, 0), (11, 0)), [0, 1])
     for n in range(1, versioned.KEPT_VERSIONS + 3):
         later.replace(rows(spark, (1, n)), [0])

@@ -97,9 +97,10 @@ def test_a_delivery_reaches_a_contact_two_midnights_later(spark, tmp_path):
     assert_rows(encounters.table.read().select("danger_score"), [(50 - 30,)])
 
 
-def test_a_batch_of_one_vessel_has_only_that_vessel_s_pairs_scored_again(spark, tmp_path, monkeypatch):
+def test_a_batch_of_one_vessel_has_only_its_pairs_scored_again(spark, tmp_path, monkeypatch):
     fixes = FixStore(spark, tmp_path / "fixes")
-    fixes.create(frame(spark, numbered(*(fix(mmsi, 0, 1000 * (mmsi // 2)) for mmsi in range(2, 8)))))
+    three_pairs = (fix(mmsi, 0, 1000 * (mmsi // 2)) for mmsi in range(2, 8))
+    fixes.create(frame(spark, numbered(*three_pairs)))
     encounters = EncounterStore(fixes.table, tmp_path)
     encounters.refresh()
 
