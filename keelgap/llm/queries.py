@@ -1,12 +1,12 @@
 """The operators with production settings, as functions of a session and a data folder.
 
-The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``.
+The folder holds the Parquet tables ``documents``, ``labels``, ``embeddings`` and ``conversations``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelgap.llm import language_id, mixing, piece_encoding, toxicity, vector_search
+from keelgap.llm import chat, language_id, mixing, piece_encoding, toxicity, vector_search
 from keelgap.llm.exact_dedup import exact_duplicates
 from keelgap.llm.jaccard_join import jaccard_classes
 from keelgap.llm.lm_scoring import score_documents
@@ -35,6 +35,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text, with the spans of what the assistant said."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a recurrent model of nine tenths of the corpus."""
     return score_documents(read_table(spark, data_dir, "documents"), held_out(10))
