@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelgap.llm import arrays
 from keelgap.llm.shingles import Similarity
@@ -49,8 +48,11 @@ def count_unshared(sets: DataFrame, n_shingles: int) -> DataFrame:
     packed = sets.select("node", "sample").mapInArrow(
         partial(_pack, buckets=buckets), "bucket long, shingles array<long>, nodes array<long>"
     )
-    counts = packed.groupBy("bucket").applyInArrow(_count_bucket, "node long, unshared long")
-    return counts.groupBy("node").agg(F.sum("unshared").alias("unshared"))
+    counts = packed.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_bucket(bucket, buckets),
+        "bucket long, nodes array<long>, counts array<long>",
+    )
+    return counts.groupBy("bucket").applyInArrow(_add_counts, "node long, unshared long")
 
 
 def _sole_holders(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,20 +67,28 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
     for batch in batches:
         for rows in arrays.slices_of(batch["sample"].value_lengths().to_numpy(), _SHINGLES_AT_ONCE):
             shingles, lengths = arrays.unlist(batch["sample"][rows])
-            shingles, nodes = _sole_holders(shingles, batch["node"][rows].to_numpy().repeat(lengths))
-            bucket = shingles % buckets
-            order = np.lexsort((nodes, bucket))  # Equal nodes side by side compress well.
-            used, counts = np.unique(bucket, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "bucket": used,
-                    "shingles": arrays.lists(shingles[order], counts),
-                    "nodes": arrays.lists(nodes[order], counts),
-                }
-            )
-
-
-def _count_bucket(bucket: pa.Table) -> pa.Table:
-    _, nodes = _sole_holders(arrays.unlist(bucket["shingles"])[0], arrays.unlist(bucket["nodes"])[0])
+            holders = batch["node"][rows].to_numpy().repeat(lengths)
+            shingles, nodes = _sole_holders(shingles, holders)
+            order = np.argsort(nodes)  # Equal nodes side by side compress well.
+            yield _in_buckets(buckets, shingles=shingles[order], nodes=nodes[order])
+
+
+def _in_buckets(buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack columns into one row of arrays for each bucket of the first of them."""
+    bucket = arrays.scramble(next(iter(columns.values())).view(np.uint64)).view(np.int64) % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    used, counts = np.unique(bucket, return_counts=True)
+    packed = {name: arrays.lists(values[order], counts) for name, values in columns.items()}
+    return pa.record_batch({"bucket": used} | packed)
+
+
+def _count_bucket(bucket: pa.Table, buckets: int) -> pa.Table:
+    _, nodes = _sole_holders(*(arrays.unlist(bucket[name])[0] for name in ("shingles", "nodes")))
     nodes, counts = np.unique(nodes[nodes != _SEVERAL], return_counts=True)
-    return pa.table({"node": nodes, "unshared": counts})
+    return pa.table(_in_buckets(buckets, nodes=nodes, counts=counts))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    flat = pa.table({name: arrays.unlist(bucket[name])[0] for name in ("nodes", "counts")})
+    totals = flat.group_by("nodes", use_threads=False).aggregate([("counts", "sum")])
+    return totals.rename_columns({"nodes": "node", "counts_sum": "unshared"})
