@@ -70,7 +70,8 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataF
 
 
 def _draw(recipe: Recipe) -> str:
-    return f"shiftrightunsigned(xxhash64({recipe.seed}L, CAST(doc_id AS BIGINT), {TEXT}), 2) AS draw"
+    hashed = f"xxhash64({recipe.seed}L, CAST(doc_id AS BIGINT), {TEXT})"
+    return f"shiftrightunsigned({hashed}, 2) AS draw"
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -79,7 +80,7 @@ def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each source its target, its ``whole`` epochs, and the draw below which one more is due."""
+    """Each source's target, its ``whole`` epochs, and the draw below which one more is due."""
     totals = sizes.groupBy("pool").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
     )
