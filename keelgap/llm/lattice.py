@@ -1,42 +1,54 @@
 """Segmenting words relationally: substrings joined to the pieces, and Viterbi folded over them.
 
-For a unigram model the best path is the one with the highest sum of scores. A BPE model defines
-its result by merges instead, but a path is that result exactly if no two neighbours on it would be
-merged otherwise (Berglund and van der Merwe, 2023). That is a rule about transitions, so the same
-fold obeys it: a piece may not follow another if some edge across their border is merged before the
-suffix of the one and the prefix of the other that it consists of are lost.
+The fold takes a word's edges by their end and then by their length, and keeps the best path to
+each position. An edge replaces the best path to its end so far if the model prefers it:
+
+* A unigram model prefers the higher sum of scores.
+* A BPE model prefers an edge if merging would form it: its right half must be the last piece of
+  that best path, and its left half must be free when its turn comes, which the last piece of the
+  best path to the seam tells. So the path is exactly the one that merging pair by pair leads to.
 """
 
+import math
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelgap.llm.pieces import PieceModel
-from keelgap.llm.sorted_arrays import split_by
+from keelgap.llm.pieces import MergeRule, PieceModel
+
+# A task sorts the edges of about so many words at most, which it can do without spilling.
+_WORDS_PER_TASK = 12_000
+_FEWEST_WORDS_PER_TASK = 1000
 
 # How far below the worst piece an unknown character scores, as in SentencePiece.
 _UNKNOWN_PENALTY = 10
 
-_MAY_FOLLOW = """
-    edge.start = 0 OR size(filter(edge.prefix_lost, (lost, nth) ->
-        lost < float('inf') AND exists(lattice[edge.start + nth], across ->
-            across.start < edge.start
-            AND across.score >= lost
-            AND across.score > get(best[edge.start].suffix_lost, edge.start - across.start - 1)))) = 0
-"""
-# best[n] describes the best path over the first n characters by its last piece.
-_VITERBI = f"""
+# best[n] is the last edge of the best path over n characters.
+_VITERBI = """
     aggregate(
-        lattice,
-        array(named_struct('total', 0D, 'length', 0, 'id', int(NULL), 'suffix_lost', array(0F))),
-        (best, arriving) -> array_append(best, array_max(transform(
-            filter(arriving, edge -> {_MAY_FOLLOW}),
-            edge -> named_struct(
-                'total', best[edge.start].total + edge.score,
-                'length', edge.stop - edge.start,
-                'id', edge.id,
-                'suffix_lost', edge.suffix_lost)))))
+        edges,
+        array({start}),
+        (best, edge) -> if(
+            edge.length = 1 OR {is_preferred},
+            concat(slice(best, 1, edge.stop), array({kept})),
+            best),
+        best -> {finish})
 """
+_TOTAL = "best[edge.stop - edge.length].total + edge.score"
+_UNIGRAM = {
+    "start": "named_struct('length', 0, 'id', int(NULL), 'total', 0D)",
+    "is_preferred": f"{_TOTAL} >= best[edge.stop].total",
+    "kept": f"named_struct('length', edge.length, 'id', edge.id, 'total', {_TOTAL})",
+}
+_BPE = {
+    "start": "edges[0]",
+    "is_preferred": """edge.right = best[edge.stop].length
+        AND best[edge.stop - edge.right].place >= edge.first_place
+        AND best[edge.stop - edge.right].place <= edge.last_place""",
+    "kept": "edge",
+}
+
 _BACKTRACK = """
     aggregate(
         sequence(size(best) - 1, 1),
@@ -47,41 +59,51 @@ _BACKTRACK = """
         path -> path.ids)
 """
 _BYTES_OF_CHARACTER = """
-    transform(regexp_extract_all(hex(substr(word, n, 1)), '..', 0),
+    transform(regexp_extract_all(hex(substr(row.word, n, 1)), '..', 0),
               digits -> {first_byte_id} + CAST(conv(digits, 16, 10) AS INT))
 """
 
 
-def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the piece ``ids`` of the non-empty, normalised ``word`` to every row.
+def segment(words: DataFrame, model: PieceModel, key: str, n_words: int) -> DataFrame:
+    """Add the piece ``ids`` of the non-empty, normalised ``word`` to about ``n_words`` rows.
 
-    If the rows are partitioned by any of their columns, nothing is shuffled.
+    The rows are shuffled once, by ``key``, and stay partitioned by it. Edges are never shuffled.
     """
-    longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
-    unknown_score = pc.min(model.table["score"]).as_py() - _UNKNOWN_PENALTY
-    if model.first_byte_id is None:
-        unknown = f"array({model.unknown_id})"
-    else:
-        unknown = _BYTES_OF_CHARACTER.format(first_byte_id=model.first_byte_id)
-
+    spark = words.sparkSession
+    busy = min(spark.sparkContext.defaultParallelism, n_words // _FEWEST_WORDS_PER_TASK)
+    tasks = max(1, busy, math.ceil(n_words / _WORDS_PER_TASK))
     # A rising number as the first key lets the grouping find its input sorted already.
-    numbered = words.select(F.monotonically_increasing_id().alias("word_number"), "*")
+    numbered = words.repartition(tasks, key).withColumn("number", F.monotonically_increasing_id())
+
+    longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
     substrings = (
         numbered.withColumn("stop", F.expr("explode(sequence(1, length(word)))"))
-        .withColumn("start", F.expr(f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))"))
-        .withColumn("piece", F.expr("substr(word, start + 1, stop - start)"))
+        .withColumn("length", F.expr(f"explode(sequence(1, least(stop, {longest})))"))
+        .withColumn("piece", F.expr("substr(word, stop - length + 1, length)"))
     )
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop - start = 1")
-    edge = F.expr(
-        f"""struct(stop, start, id, coalesce(score, CAST({unknown_score} AS FLOAT)) AS score,
-                   coalesce(prefix_lost, array()) AS prefix_lost,
-                   coalesce(suffix_lost, array()) AS suffix_lost)"""
+    unknown_score = pc.min(model.table["score"]).as_py() - _UNKNOWN_PENALTY
+    rule = MergeRule._fields if model.is_bpe else ["score"]
+    edges = (
+        substrings.join(F.broadcast(spark.createDataFrame(model.table)), "piece", "left")
+        .where("id IS NOT NULL OR length = 1")
+        .fillna(unknown_score, ["score"])
+        .selectExpr(
+            "number",
+            key,
+            f"struct(stop, length, id, {', '.join(rule)}) AS edge",
+            f"if(stop = 1, struct({', '.join(words.columns)}), NULL) AS row",
+        )
     )
-    return (
-        edges.groupBy(*numbered.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .withColumn("lattice", split_by("edges", "stop"))
-        .withColumn("best", F.expr(_VITERBI))
-        .select(*words.columns, F.expr(_BACKTRACK.format(unknown=unknown)).alias("ids"))
+    lattices = edges.groupBy("number", key).agg(
+        F.expr("sort_array(collect_list(edge)) AS edges"), F.expr("collect_list(row)[0] AS row")
     )
+    return lattices.selectExpr("row.*", f"{_best_path(model)} AS ids")
+
+
+def _best_path(model: PieceModel) -> str:
+    if model.first_byte_id is None:
+        unknown = f"array({model.unknown_id})"
+    else:
+        unknown = _BYTES_OF_CHARACTER.format(first_byte_id=model.first_byte_id)
+    rule = _BPE if model.is_bpe else _UNIGRAM
+    return _VITERBI.format(**rule, finish=_BACKTRACK.format(unknown=unknown))

@@ -22,7 +22,6 @@ from keelgap.llm.documents import DOC_ID, TEXT
 from keelgap.llm.lattice import segment
 from keelgap.llm.pieces import SPACE, PieceModel
 from keelgap.llm.training import most_frequent
-from keelgap.operators.lookups import spread_by
 from keelgap.storage.workspace import materialise
 
 COMMON_WORDS = 1_000_000
@@ -45,20 +44,22 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text")
     counts = texts.select("text").mapInArrow(partial(_count, model=model), "word string, n long")
     counts = materialise(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    common = segment(spread_by(most_frequent(counts, "n", common_words), "word"), model).toArrow()
+    n_words, n_occurrences = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    frequent = most_frequent(counts, "n", common_words)
+    common = segment(frequent, model, "word", min(n_words, common_words)).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words, ids = (
         docs.sparkSession.sparkContext.broadcast(common[name].combine_chunks())
         for name in ("word", "ids")
     )
 
-    packed = texts.mapInArrow(
+    # In a fixed order, a task that is run again cuts its chunks as it did before.
+    packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_pack, model=model, common=words),
-        "origin int, chunk long, slot int, word string, bundle binary",
+        "chunk long, slot int, word string, bundle binary",
     )
-    # All that one task packed goes to one task, so a repeated task may cut its chunks differently.
     return (
-        segment(spread_by(packed, "origin"), model)
+        segment(packed, model, "chunk", n_occurrences - pc.sum(common["n"], min_count=0).as_py())
         .sortWithinPartitions("chunk", "slot")
         .select("chunk", "bundle", "ids")
         .mapInArrow(
@@ -126,7 +127,6 @@ def _pack(batches: Batches, model: PieceModel, common: Broadcast) -> Iterator[pa
         slots = np.arange(len(uncommon) + 1, dtype=np.int32)
         yield pa.record_batch(
             {
-                "origin": np.full_like(slots, origin),
                 "chunk": np.full(len(slots), origin << 32 | nth),
                 "slot": slots,
                 "word": pa.concat_arrays([uncommon, pa.array([SPACE])]),

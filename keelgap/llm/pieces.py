@@ -2,9 +2,11 @@
 
 import math
 import os
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,35 @@ SPACE = "▁"
 MAX_WORD_BYTES = 2**14
 
 
+class MergeRule(NamedTuple):
+    """When BPE forms a piece from its two halves, of which the ``right`` one has this length.
+
+    The left half must be the last piece of the text before the seam, or a suffix that this piece
+    takes in only later. Pieces have their ``place`` in an order in which all those are neighbours,
+    from ``first_place`` to ``last_place``.
+    """
+
+    right: int
+    place: int
+    first_place: int
+    last_place: int
+
+
+_TABLE = pa.schema(
+    {"piece": "string", "id": "int32", "score": "float"} | dict.fromkeys(MergeRule._fields, "int32")
+)
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What encoding and decoding need of a unigram or BPE model.
 
-    ``table`` has each ``piece`` with its ``id`` and ``score``, and the limits ``prefix_lost`` and
-    ``suffix_lost`` of :func:`merge_history`, which are empty for a unigram model. ``joinable`` tells
-    the pairs of bytes between which a word may go on.
+    ``table`` has each ``piece`` with its ``id``, ``score`` and, if ``is_bpe``, the fields of its
+    :class:`MergeRule`. ``joinable`` tells the pairs of bytes between which a word may go on.
     """
 
     serialised: bytes
+    is_bpe: bool
     table: pa.Table
     joinable: np.ndarray
     unknown_id: int
@@ -51,20 +72,12 @@ class PieceModel:
         # The scores of a BPE model are ranks, where those of a unigram model are log-probabilities.
         is_bpe = all(score.is_integer() for score in scores.values())
         rows = [
-            (piece, id_, score, *history)
+            {"piece": piece, "id": id_, "score": score}
             for id_, (piece, score) in zip(ids, scores.items(), strict=True)
-            if (history := merge_history(piece, scores) if is_bpe else ([], []))
         ]
-        limits = pa.list_(pa.float32())
-        schema = pa.schema(
-            {
-                "piece": pa.string(),
-                "id": pa.int32(),
-                "score": pa.float32(),
-                "prefix_lost": limits,
-                "suffix_lost": limits,
-            }
-        )
+        if is_bpe:
+            rules = merge_rules(scores)
+            rows = [row | rules[row["piece"]]._asdict() for row in rows if row["piece"] in rules]
         joinable = np.zeros((256, 256), bool)
         joinable[:, 0x80:0xC0] = True  # These bytes continue a character.
         for piece in scores:
@@ -72,7 +85,8 @@ class PieceModel:
                 joinable[pair] = True
         return cls(
             serialised=serialised,
-            table=pa.table(list(map(list, zip(*rows, strict=True))), schema=schema),
+            is_bpe=is_bpe,
+            table=pa.Table.from_pylist(rows, _TABLE),
             joinable=joinable,
             unknown_id=model.unk_id(),
             first_byte_id=next(filter(model.is_byte, every_id), None),
@@ -104,27 +118,36 @@ class PieceModel:
         return words, np.diff(np.searchsorted(cuts, bounds))
 
 
-def merge_history(piece: str, scores: dict[str, float]) -> tuple[list[float], list[float]] | None:
-    """By length, the score of the merge at which BPE loses each prefix and suffix of a piece.
-
-    One that is never a symbol is lost from the start, at infinity, and the whole piece never is.
-    The result is ``None`` if merging does not lead to the piece at all.
-    """
-    symbols = list(piece)
-    prefix_lost = [math.inf] * (len(piece) - 1) + [-math.inf]
-    suffix_lost = prefix_lost.copy()
+def merge_rules(scores: dict[str, float]) -> dict[str, MergeRule]:
+    """The rule of each piece that merging can lead to at all."""
+    growths = {piece: growth for piece in scores if (growth := _growth(piece, scores))}
+    # Sorted by their growth, a piece is followed by those that take it in, the latest first.
+    order = sorted(growths.values())
+    rules = {}
+    for piece, growth in growths.items():
+        place = bisect_left(order, growth)
+        if len(piece) == 1:
+            rules[piece] = MergeRule(0, place, 0, 0)
+        else:
+            right, score = growth[-3:-1]
+            left = growths[piece.removesuffix(right)]
+            first, beyond = bisect_left(order, left), bisect_left(order, (*left, score))
+            rules[piece] = MergeRule(len(right), place, first, beyond - 1)
+    return rules
+
+
+def _growth(piece: str, scores: dict[str, float]) -> tuple | None:
+    """A piece's last character, then the score and result of each merge that extends it."""
+    symbols, growth, lowest = list(piece), (piece[-1],), math.inf
     while len(symbols) > 1:
         offers = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-        score = max(offers)
-        if score == -math.inf:
+        at, lowest = offers.index(max(offers)), min(lowest, max(offers))
+        if lowest == -math.inf:
             return None
-        at = offers.index(score)
-        if at == 0:
-            prefix_lost[len(symbols[0]) - 1] = score
-        if at == len(offers) - 1:
-            suffix_lost[len(symbols[-1]) - 1] = score
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return prefix_lost, suffix_lost
+        if at == len(symbols) - 1:
+            growth += (lowest, symbols[-1])
+    return growth
 
 
 def _surface(model: SentencePieceProcessor, id_: int) -> bytes:

@@ -34,10 +34,11 @@ def made_up_unigram_model(scores: dict[str, float]) -> PieceModel:
 @pytest.mark.parametrize("common_words", [0, 50, 10**6])
 def test_odd_texts_get_the_library_s_ids_and_come_back(spark, model, common_words):
     chance = random.Random(1)
-    bits = [" ", "  ", "\n", "\t", "\0", "the", "ing", "=", "--", "a", "é", "ß", "漢", "🚢", "𓀀", "<s>", "1"]
+    bits = ["  ", "the", "ing", "--", "<s>", *" \n\t\0=aéß漢🚢𓀀1"]
     rows = [(nth, "".join(chance.choices(bits, k=chance.randint(1, 40)))) for nth in range(200)]
     rows += [(200 + n, f"{' ' * n}x{'=' * n}{'a' * n}") for n in range(70)]
-    rows += [rows[0], (None, "no id"), (-1, None), (-2, ""), (-3, prose(chance, 600).replace(" ", ""))]
+    rows += [rows[0], (None, "no id"), (-1, None), (-2, "")]
+    rows += [(-3, prose(chance, 600).replace(" ", ""))]
     encoded = materialise(piece_encoding.encode(documents(spark, rows), model, common_words), "ids")
     ids = model.processor().encode([text or "" for _, text in rows])
     assert_rows(encoded, [(doc_id, len(own), own) for (doc_id, _), own in zip(rows, ids)])
@@ -53,7 +54,8 @@ def test_a_unigram_model_takes_the_likeliest_path_and_joins_unknown_characters(s
     encoded = piece_encoding.encode(documents(spark, rows), model, common_words=100)
     # Paths with the same pieces in another order tie, and the library lets rounding decide.
     library = model.processor()
-    expected = [(nth, sorted(ids := library.encode(text)), library.decode(ids)) for nth, text in rows]
+    paths = [library.encode(text) for _, text in rows]
+    expected = [(nth, sorted(ids), library.decode(ids)) for nth, ids in enumerate(paths)]
     found = piece_encoding.decode(encoded, model)
     assert_rows(found.selectExpr("doc_id", "sort_array(ids)", "text"), expected)
 
@@ -66,13 +68,15 @@ def test_very_long_texts_and_unbroken_runs_come_back(spark, model):
 
 def test_decoding_odd_ids(spark, model):
     lone_byte = model.first_byte_id + 0xC3
-    rows = small_table(spark, [(None,), ([1, 2],), ([lone_byte],), ([-1, 10**6, None],)], "ids array<int>")
+    odd = [None, [1, 2], [lone_byte], [-1, 10**6, None]]
+    rows = small_table(spark, [(ids,) for ids in odd], "ids array<int>")
     texts = [row.text for row in piece_encoding.decode(rows, model).collect()]
     assert texts == ["", "", "�", "⁇  ⁇  ⁇ "]
 
 
 def test_the_lattice_runs_no_python(spark, model, capsys):
-    assert not runs_python(lattice.segment(spark.sql("SELECT 'sail' AS word"), model), capsys)
+    words = spark.sql("SELECT 'sail' AS word")
+    assert not runs_python(lattice.segment(words, model, "word", 1), capsys)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no text"])
