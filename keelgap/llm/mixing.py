@@ -119,7 +119,7 @@ def _water_level(sources: DataFrame, budget: float) -> float:
 
 
 def _cutoffs(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Find the bucket of draws in which a source reaches what is ``wanted``, then search only it."""
+    """Find the bucket of draws in which a source reaches what is ``wanted``, then search it."""
     bucketed = sizes.withColumn("bucket", F.expr(f"draw div {_BUCKET_WIDTH}"))
     buckets = bucketed.groupBy("pool", "bucket").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("pool").orderBy("bucket")) - F.col("words")
