@@ -6,7 +6,7 @@ that are not common go through the lattice beside their bundle. So no row is eve
 occurrence of a common word, and the corpus is shuffled once, at about a third of its size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,13 +33,18 @@ _WORDS_AT_ONCE = 2**17
 Batches = Iterable[pa.RecordBatch]
 
 
-def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS, decoded: bool = False
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens`` and the ``ids`` that SentencePiece gives its text.
 
     An empty or null text has no ids, control strings are ordinary text, and unknown characters
     become bytes if the model has pieces for them. Repeated rows each give a row. Only near the
     cuts in an unbroken run of over ``pieces.MAX_WORD_BYTES`` can the ids differ from
     SentencePiece's; they decode to the same text there too. User-defined symbols are not forced.
+
+    With ``decoded``, the ids are turned back into a ``text`` at once, which is cheaper than a
+    later :func:`decode`.
     """
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text")
     counts = texts.select("text").mapInArrow(partial(_count, model=model), "word string, n long")
@@ -58,13 +63,15 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
         partial(_pack, model=model, common=words),
         "chunk long, slot int, word string, bundle binary",
     )
+    n_uncommon = n_occurrences - pc.sum(common["n"], min_count=0).as_py()
+    decoder = model.decoder() if decoded else None
     return (
-        segment(packed, model, "chunk", n_occurrences - pc.sum(common["n"], min_count=0).as_py())
+        segment(packed, model, "chunk", n_uncommon)
         .sortWithinPartitions("chunk", "slot")
         .select("chunk", "bundle", "ids")
         .mapInArrow(
-            partial(_unpack, unknown_id=model.unknown_id, common=ids),
-            "doc_id long, n_tokens long, ids array<int>",
+            partial(_unpack, unknown_id=model.unknown_id, common=ids, decoder=decoder),
+            "doc_id long, n_tokens long, ids array<int>" + ", text string" * decoded,
         )
     )
 
@@ -76,21 +83,22 @@ def decode(encoded: DataFrame, model: PieceModel, into: str = "text") -> DataFra
     cannot tell from a space. A null list is empty, control ids give nothing, an id that the model
     lacks is its unknown piece, and bytes that are no UTF-8 give U+FFFD.
     """
-    spellings = [surface.hex() for surface in model.surfaces()]
-    by_id = F.split(F.lit(",".join(spellings)), ",")
-    unknown = F.lit(spellings[model.unknown_id])
-    spelled = F.transform("ids", lambda id_: F.coalesce(F.get(by_id, id_), unknown))
-    text = F.make_valid_utf8(F.unhex(F.concat_ws("", spelled)).cast("string"))
-    adds_space = model.processor().normalize("a").startswith(SPACE)
-    return encoded.withColumn(into, F.regexp_replace(text, r"\A ", "") if adds_space else text)
+    decoder = model.decoder()
+
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        chunks = arrays.slices_of(pc.list_value_length(ids).fill_null(0).to_numpy(), _WORDS_AT_ONCE)
+        return pa.concat_arrays([decoder(ids[rows]) for rows in chunks])
+
+    return encoded.withColumn(into, text_of("ids"))
 
 
 def _split(batches: Batches, model: PieceModel):
     """Each chunk of documents, with its words dictionary-encoded and their number per text."""
-    normalise = model.processor().normalize
+    normalise = model.normaliser()
     for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
         parts = [
-            model.words(pa.array(map(normalise, part["text"].cast(pa.binary()).to_pylist())))
+            model.words(normalise(part["text"]))
             for part in arrays.text_chunks([chunk], _SPLIT_BYTES)
         ]
         words, lengths = zip(*parts, strict=True)
@@ -135,14 +143,17 @@ def _pack(batches: Batches, model: PieceModel, common: Broadcast) -> Iterator[pa
         )
 
 
-def _unpack(batches: Batches, unknown_id: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    batches: Batches, unknown_id: int, common: Broadcast, decoder: Callable | None
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.whole_runs(batches, "chunk"):
         first = 0
         for last in np.flatnonzero(batch["bundle"].is_valid()).tolist():
             bundle = pa.BufferReader(batch["bundle"][last].as_buffer())
             docs = pq.ParquetFile(bundle).read(use_threads=False)
             own = batch["ids"][first:last].cast(common.value.type)
-            yield from _spell_out(docs, pa.concat_arrays([common.value, own]), unknown_id)
+            for rows in _spell_out(docs, pa.concat_arrays([common.value, own]), unknown_id):
+                yield rows.append_column("text", decoder(rows["ids"])) if decoder else rows
             first = last + 1
 
 

@@ -3,13 +3,16 @@
 import math
 import os
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from keelgap.llm import arrays
@@ -96,10 +99,20 @@ class PieceModel:
         """The model's own processor, for its rules of normalisation."""
         return SentencePieceProcessor(model_proto=self.serialised)
 
-    def surfaces(self) -> list[bytes]:
-        """The bytes that each id decodes to."""
+    def normaliser(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their normalised form, in Arrow if that only marks spaces."""
+        normalise = self.processor().normalize
+        probe = f"  {''.join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))}  "
+        if normalise(probe) == SPACE + probe.replace(" ", SPACE):
+            return _mark_spaces
+        return lambda texts: pa.array(map(normalise, texts.cast(pa.binary()).to_pylist()))
+
+    def decoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from lists of ids to their texts."""
         model = self.processor()
-        return [_surface(model, id_) for id_ in range(model.get_piece_size())]
+        surfaces = pa.array([_surface(model, id_) for id_ in range(model.get_piece_size())])
+        added = " " * model.normalize("a").startswith(SPACE)
+        return partial(_decode, surfaces=surfaces, unknown_id=self.unknown_id, added=added)
 
     def words(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts wherever no piece can lie across; give all words and how many each text has."""
@@ -150,6 +163,23 @@ def _growth(piece: str, scores: dict[str, float]) -> tuple | None:
     return growth
 
 
+def _mark_spaces(texts: pa.Array) -> pa.Array:
+    marked = pc.binary_replace_slice(pc.replace_substring(texts, " ", SPACE), 0, 0, SPACE)
+    return pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, marked)
+
+
+def _decode(encoded: pa.Array, surfaces: pa.Array, unknown_id: int, added: str) -> pa.Array:
+    ids = pc.list_flatten(encoded).fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
+    data, bounds = arrays.flat_bytes(surfaces.take(ids))
+    lengths = pc.list_value_length(encoded).fill_null(0).to_numpy()
+    texts = (
+        data[first:last].tobytes().decode(errors="replace").removeprefix(added)
+        for first, last in pairwise(bounds[arrays.bounds_of(lengths)].tolist())
+    )
+    return pa.array(texts, pa.string())
+
+
 def _surface(model: SentencePieceProcessor, id_: int) -> bytes:
     piece = model.id_to_piece(id_)
     if model.is_byte(id_):

@@ -54,11 +54,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the digest of the text that they decode to."""
-    model = PieceModel.load()
-    encoded = piece_encoding.encode(read_table(spark, data_dir, "documents"), model)
-    return piece_encoding.decode(encoded, model).selectExpr(
-        *encoded.columns, "sha2(text, 256) AS decoded_sha256"
-    )
+    docs = read_table(spark, data_dir, "documents")
+    encoded = piece_encoding.encode(docs, PieceModel.load(), decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
