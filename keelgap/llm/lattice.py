@@ -21,9 +21,6 @@ from keelgap.llm.pieces import MergeRule, PieceModel
 _WORDS_PER_TASK = 12_000
 _FEWEST_WORDS_PER_TASK = 1000
 
-# How far below the worst piece an unknown character scores, as in SentencePiece.
-_UNKNOWN_PENALTY = 10
-
 # best[n] is the last edge of the best path over n characters.
 _VITERBI = """
     aggregate(
@@ -81,12 +78,11 @@ def segment(words: DataFrame, model: PieceModel, key: str, n_words: int) -> Data
         .withColumn("length", F.expr(f"explode(sequence(1, least(stop, {longest})))"))
         .withColumn("piece", F.expr("substr(word, stop - length + 1, length)"))
     )
-    unknown_score = pc.min(model.table["score"]).as_py() - _UNKNOWN_PENALTY
     rule = MergeRule._fields if model.is_bpe else ["score"]
     edges = (
         substrings.join(F.broadcast(spark.createDataFrame(model.table)), "piece", "left")
         .where("id IS NOT NULL OR length = 1")
-        .fillna(unknown_score, ["score"])
+        .fillna(model.unknown_score, ["score"])
         .selectExpr(
             "number",
             key,

@@ -39,9 +39,8 @@ def encode(
     """For every row: ``doc_id``, ``n_tokens`` and the ``ids`` that SentencePiece gives its text.
 
     An empty or null text has no ids, control strings are ordinary text, and unknown characters
-    become bytes if the model has pieces for them. Repeated rows each give a row. Only near the
-    cuts in an unbroken run of over ``pieces.MAX_WORD_BYTES`` can the ids differ from
-    SentencePiece's; they decode to the same text there too. User-defined symbols are not forced.
+    become bytes if the model has pieces for them. Repeated rows each give a row. An unbroken run
+    may be of any length: it is cut only between its pieces. User-defined symbols are not forced.
 
     With ``decoded``, the ids are turned back into a ``text`` at once, which is cheaper than a
     later :func:`decode`.

@@ -16,13 +16,17 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from keelgap.llm import arrays
+from keelgap.llm.long_words import WordCutter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 
-# The lattice of a word is one row, so a word that nothing else ends is cut after so many bytes.
+# The lattice of a word is one row, so a word of more bytes than this is cut between its pieces.
 MAX_WORD_BYTES = 2**14
 
+# How far below the worst piece an unknown character scores, as in SentencePiece.
+_UNKNOWN_PENALTY = 10
+
 
 class MergeRule(NamedTuple):
     """When BPE forms a piece from its two halves, of which the ``right`` one has this length.
@@ -95,6 +99,11 @@ class PieceModel:
             first_byte_id=next(filter(model.is_byte, every_id), None),
         )
 
+    @property
+    def unknown_score(self) -> float:
+        """The score of a character that is no piece."""
+        return pc.min(self.table["score"]).as_py() - _UNKNOWN_PENALTY
+
     def processor(self) -> SentencePieceProcessor:
         """The model's own processor, for its rules of normalisation."""
         return SentencePieceProcessor(model_proto=self.serialised)
@@ -122,9 +131,9 @@ class PieceModel:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         if len(overlong := np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)):
-            for word in overlong:
-                for cut in range(cuts[word] + MAX_WORD_BYTES, cuts[word + 1], MAX_WORD_BYTES):
-                    is_cut[next(at for at in range(cut, 0, -1) if data[at] >> 6 != 2)] = True
+            cutter = WordCutter(self.table, self.is_bpe, self.unknown_score)
+            for first, last in zip(cuts[overlong], cuts[overlong + 1], strict=True):
+                is_cut[first + cutter.cuts(data[first:last])] = True
             cuts = np.flatnonzero(is_cut)
         offsets = pa.py_buffer(cuts.astype(np.int32))
         words = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))

@@ -66,6 +66,23 @@ def test_very_long_texts_and_unbroken_runs_come_back(spark, model):
     assert_rows(piece_encoding.decode(encoded, model).select("doc_id", "text"), rows)
 
 
+def test_unbroken_runs_of_any_length_get_the_library_s_ids(spark, model):
+    chance, length = random.Random(3), 3 * pieces.MAX_WORD_BYTES + 1
+    runs = ["=" * length, "x" + "a" * length, " " * length, "the" * length, "нас" * length]
+    runs += ["".join(chance.choices(letters, k=length)) for letters in ("aeinrst", "аеностѯ")]
+    rows = [(nth, f"before {run} after") for nth, run in enumerate(runs)]
+    paths = model.processor().encode([text for _, text in rows])
+    expected = [(nth, len(ids), ids) for nth, ids in enumerate(paths)]
+    assert_rows(piece_encoding.encode(documents(spark, rows), model, common_words=20), expected)
+
+
+def test_a_unigram_model_cuts_a_long_run_only_between_its_pieces(spark):
+    model = made_up_unigram_model({"▁": -2.5, "a": -4.25, "b": -4.5, "c": -4.75, "abc": -3.5})
+    text = "c" + "abc" * pieces.MAX_WORD_BYTES
+    ids = model.processor().encode(text)
+    assert_rows(piece_encoding.encode(documents(spark, [(1, text)]), model), [(1, len(ids), ids)])
+
+
 def test_decoding_odd_ids(spark, model):
     lone_byte = model.first_byte_id + 0xC3
     odd = [None, [1, 2], [lone_byte], [-1, 10**6, None]]
