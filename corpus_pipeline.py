@@ -10,7 +10,7 @@ from keelgap.llm import mixing, piece_encoding, queries, toxicity
 from keelgap.llm.exact_dedup import drop_exact_duplicates
 from keelgap.llm.jaccard_join import drop_near_duplicates
 from keelgap.llm.pieces import PieceModel
-from keelgap.storage.workspace import materialise
+from keelgap.storage.workspace import new_folder, scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
+    """Apply all stages to the folder's documents, writing each result to the shared folder.
+
+    Only those results stay there: what a stage stores along the way is removed when it ends.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        result = new_folder(spark, name)
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
