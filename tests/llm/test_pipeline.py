@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +67,16 @@ def test_the_mix_has_half_as_many_words_again_and_all_of_it_is_encoded(stages):
     assert_rows(stages["sentencepiece"].select("doc_id", "ids"), expected)
 
 
+def test_a_run_leaves_one_readable_result_per_stage_and_nothing_else(spark, tmp_path):
+    rows = [(1, "the ship sails", "a"), (2, "the ship sails", "a"), (3, "a calm sea", "b")]
+    folder = write_folder(spark, tmp_path, rows, [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert ids(corpus_pipeline.run(spark, folder)) == Counter([2, 2, 3])
+    left = [path.name.rpartition("-")[0] for path in set(shared.iterdir()) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
     assert (encoded.columns, encoded.count()) == (["doc_id", "n_tokens", "ids"], 0)
