@@ -19,6 +19,7 @@ from keelgap.storage.workspace import materialise
 
 HORIZON_SECONDS = (300, 330)
 
+_TRACK = ("fix_id", "mmsi", "ts", "lat", "lon", "sog", "cog")
 _CASE_EVERY = 10 * clock.MINUTE
 _CELLS_PER_DEGREE = 50
 _SECTOR_DEG = 30
@@ -29,6 +30,7 @@ _MIN_CASES = 4
 
 def forecast_cases(moving: DataFrame) -> DataFrame:
     """One fix per vessel and ten minutes, with the position ``horizon_sec`` later."""
+    moving = materialise(moving.select(*_TRACK), "moving")
     starts = (
         moving.where(rules.has_course())
         .groupBy("mmsi", clock.period_no("ts", _CASE_EVERY))

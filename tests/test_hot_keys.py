@@ -10,6 +10,7 @@ from keelgap.queries.inputs import standard_search
 from keelgap.storage.workspace import materialise
 from tests.building import fix, frame, numbered
 from tests.comparing import ask, assert_same, database
+from tests.measuring import shuffles
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,17 @@ def test_the_links_of_a_giant_component_find_their_root_in_many_tasks(unmerged,
     assert_same(joined, links.join(roots, "root", "left").select(joined.columns))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_large_lookup_is_copied_only_for_its_hot_keys(unmerged, hot_key):
+    nodes = unmerged.range(0, 40_000, 1, 32)
+    links = nodes.selectExpr("id AS node", f"if(id % 10 = 0, id, {hot_key}) AS root")
+    roots = unmerged.range(20_000).selectExpr("id AS root", "-id AS label")
+    joined = Lookup(roots, "root").join_to(links, "left")
+    assert 60_000 <= sum(shuffle.rows for shuffle in shuffles(joined)) < 60_100
+    assert largest_share(joined) < 0.4
+    assert_same(joined, links.join(roots, "root", "left"))
+
+
 def test_a_cell_of_twenty_thousand_vessels_is_copied_into_tiles_by_many_tasks(spark):
     placed = spark.range(20_000).selectExpr("id AS mmsi", "id div 20000 AS _cell")
     assert largest_share(pairing.tiles(placed)) < 2 / 8
