@@ -29,7 +29,7 @@ def interpolated_approach(
 ) -> DataFrame:
     """Each pair's least distance at the same instant, as both move evenly from fix to fix."""
     legs, salt = guard_crowds(_legs(moving, tracks), tracks)
-    tiled = tiles(_place_legs(legs, within_m), salt=salt)
+    tiled = tiles(_place_legs(legs, within_m), salt=salt, tasks=tracks.tasks)
     together = join_tiles(tiled, "t0_a <= t1_b AND t0_b <= t1_a").selectExpr(
         "*", "greatest(t0_a, t0_b) AS since", "least(t1_a, t1_b) AS until"
     )
@@ -124,7 +124,8 @@ def predicted_approach(
     apart_east = geo.metres_east("fix_lon_a", "fix_lon_b", "(fix_lat_a + fix_lat_b) / 2")
     apart_north = geo.metres_north("fix_lat_a", "fix_lat_b")
     ahead, salt = guard_crowds(ahead, tracks)
-    relative = close_pairs(ahead, Reach(LOOKOUT_M * _PLANE_ALLOWANCE, 0), salt=salt).withColumns(
+    lookout = Reach(LOOKOUT_M * _PLANE_ALLOWANCE, 0)
+    relative = close_pairs(ahead, lookout, salt=salt, tasks=tracks.tasks).withColumns(
         {
             "east": apart_east + F.expr("v_east_b * left_b - v_east_a * left_a"),
             "north": apart_north + F.expr("v_north_b * left_b - v_north_a * left_a"),
@@ -175,7 +176,7 @@ def nearest_vessels(moving: DataFrame, tracks: Sequencer, within_m: float = LOOK
     latest = last_per_minute(moving, tracks).selectExpr("mmsi", "minute_ts AS ts", "lat", "lon")
     latest, salt = guard_crowds(latest, tracks)
     sightings = (
-        close_pairs(latest, Reach(within_m, 0), salt=salt)
+        close_pairs(latest, Reach(within_m, 0), salt=salt, tasks=tracks.tasks)
         .withColumn("mm", millimetres("dist_m"))
         .selectExpr("*", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, other)")
         .selectExpr("mmsi", "ts_a AS ts", "struct(mm, other, dist_m) AS seen")

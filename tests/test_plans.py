@@ -5,11 +5,15 @@ import re
 import pytest
 
 from keelgap.operators.cleaning import in_scope
+from keelgap.operators.lookups import TASK_ROWS_SETTING
+from keelgap.operators.sequencing import SLICE_ROWS_SETTING
 from keelgap.plans.detection import Detection
 from keelgap.queries import cleaning, detection
 from keelgap.queries.catalogue import QUERIES
 from keelgap.sources.daily_files import read_reports
 from tests.building import fix, frame, numbered, write_daily_file
+from tests.comparing import ask, assert_same, database
+from tests.measuring import shuffles
 
 
 def final_plan(rows, capsys) -> str:
@@ -18,6 +22,26 @@ def final_plan(rows, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def with_small_tasks(spark, slice_rows: int = 10**3):
+    """A session that has two shuffle partitions, and room for 150 fixes in a task."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "2")
+    other.conf.set(TASK_ROWS_SETTING, "150")
+    other.conf.set(SLICE_ROWS_SETTING, str(slice_rows))
+    return other
+
+
+def sailing_in_pairs(n_vessels: int) -> list[dict]:
+    """150 fixes a vessel; every hour two of them set out side by side."""
+    return numbered(
+        *(
+            fix(nth + 1, nth // 2 * 3600 + 10 * step, north=50 * step, east=nth % 2 * 40)
+            for nth in range(n_vessels)
+            for step in range(150)
+        )
+    )
+
+
 def test_period_and_box_reach_the_scan_and_unused_columns_stay_unread(spark, rough_dir, capsys):
     cleaning.moving_fixes(spark, rough_dir).explain("formatted")
     plan = capsys.readouterr().out
@@ -36,6 +60,25 @@ def test_detection_reads_once_and_sorts_each_track_once(spark, rough_dir, capsys
     assert shuffles == ["mmsi_a", "_tile", "_block", "_cell", "mmsi"]
 
 
+def test_more_fixes_are_searched_in_more_tasks_without_more_shuffles(spark, data):
+    n_vessels = spark.sparkContext.defaultParallelism + 4
+    folder = data(fixes=sailing_in_pairs(n_vessels))
+    found = QUERIES["encounter_geometry"](with_small_tasks(spark), folder)
+    assert [shuffle.partitions for shuffle in shuffles(found)] == [2, *[n_vessels] * 4]
+    assert_same(found, ask(database(folder), "encounter_geometry"))
+
+
+@pytest.mark.parametrize("slice_rows", [60, 2000], ids=["bursts", "no bursts"])
+@pytest.mark.parametrize(
+    "name", ["scored_pairs", "area_top_events", "stationary_near_hits", "nearest_vessel"]
+)
+def test_searches_in_small_tasks_find_the_same(name, slice_rows, spark, rough_dir):
+    found = QUERIES[name](with_small_tasks(spark, slice_rows), rough_dir)
+    [tiles] = [shuffle for shuffle in shuffles(found) if shuffle.key == "_tile"]
+    assert tiles.partitions > 2
+    assert_same(found, ask(database(rough_dir), name))
+
+
 def test_mending_the_seams_of_cut_tracks_reads_nothing_again(cramped, rough_dir, capsys):
     plan = final_plan(detection.fix_history(cramped, rough_dir), capsys)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
