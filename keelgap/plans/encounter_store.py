@@ -22,7 +22,7 @@ from keelgap.operators.lookups import Lookup
 from keelgap.plans.detection import EVENT_VALUES, Detection
 from keelgap.settings import DEFAULTS, Settings
 from keelgap.storage.versioned import NO_PARTITION, VersionedTable, by_day, by_week
-from keelgap.storage.workspace import materialise, scratch
+from keelgap.storage.workspace import materialise, materialise_together, scratch
 
 
 class EncounterStore:
@@ -52,8 +52,11 @@ class EncounterStore:
         needed = {day - earlier for day in stale for earlier in spread}
         with scratch(self._fixes.spark):
             detection = Detection.over(self._fixes.read(needed, source), self._settings)
-            _replace_days(self._daily_contacts, _daily_contacts(detection, stale), stale)
-            _replace_days(self._day_ends, _day_ends(detection.moving), stale)
+            contacts, ends = materialise_together(
+                _daily_contacts(detection, stale), _day_ends(detection.moving), label="days"
+            )
+            _replace_days(self._daily_contacts, contacts, stale)
+            _replace_days(self._day_ends, ends, stale)
             affected = self._affected_pairs(notes) if seen else None
             self.table.sync(
                 self._scored_pairs(affected),

@@ -16,7 +16,8 @@ class FixStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, by_day())
+        # A vessel's fixes repeat most of their values, so side by side they compress far better.
+        self.table = VersionedTable(spark, path, by_day(), order=("mmsi", "ts"))
 
     def create(self, fixes: DataFrame) -> None:
         """Fill the store with the fixes as first received; does nothing if that has been done."""

@@ -1,10 +1,11 @@
 """What Spark shuffles to compute a result."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Shuffle(NamedTuple):
@@ -31,3 +32,18 @@ def _shuffles_below(node) -> Iterator[Shuffle]:
         yield Shuffle(key, layout.numPartitions(), moved)
     for nth in range(node.children().size()):
         yield from _shuffles_below(node.children().apply(nth))
+
+
+def rows_shuffled_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run ``action``, and tell how many rows each of its stages wrote to a shuffle."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [jvm_context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages]

@@ -68,6 +68,14 @@ def test_more_fixes_are_searched_in_more_tasks_without_more_shuffles(spark, data
     assert_same(found, ask(database(folder), "encounter_geometry"))
 
 
+def test_a_large_search_copies_fixes_to_neighbouring_cells_after_their_shuffle(spark, data):
+    fixes = sailing_in_pairs(12)
+    found = detection.score_components(with_small_tasks(spark), data(fixes=fixes))
+    *_, to_cells, to_tracks = shuffles(found)
+    assert to_tracks.rows == len(fixes)
+    assert len(fixes) <= to_cells.rows <= 1.25 * len(fixes)
+
+
 @pytest.mark.parametrize("slice_rows", [60, 2000], ids=["bursts", "no bursts"])
 @pytest.mark.parametrize(
     "name", ["scored_pairs", "area_top_events", "stationary_near_hits", "nearest_vessel"]

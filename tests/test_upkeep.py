@@ -10,6 +10,7 @@ from keelgap.queries import plain_sql, upkeep
 from keelgap.sources.tables import read_fixes, read_table
 from tests.building import fix, frame, numbered
 from tests.comparing import ask, assert_rows, assert_same, database, replace_fixes, rows_of
+from tests.measuring import rows_shuffled_by_stage
 from tests.stopping import stopped_at_write
 
 DAY = 86_400
@@ -57,6 +58,19 @@ def test_the_refresh_equals_searching_everything_again(setting):
     assert_rows(upkeep.refresh_ranked_pairs(session, folder), expected)
 
 
+def test_fixes_are_stored_by_track_and_a_refresh_shuffles_them_once(spark, tmp_path):
+    moored = [fix(9 - seconds % 3, seconds, north=5000, sog=0.0) for seconds in range(300)]
+    rows = numbered(*moored, fix(1, 0), fix(2, 0, north=10))
+    fixes = FixStore(spark, tmp_path / "fixes")
+    fixes.create(frame(spark, rows))
+    stored = fixes.read().select("mmsi", "ts").collect()
+    assert stored == sorted(stored)
+
+    encounters = EncounterStore(fixes.table, tmp_path)
+    assert rows_shuffled_by_stage(spark, encounters.refresh).count(len(rows)) == 1
+    assert_rows(encounters.table.read().select("mmsi_a", "mmsi_b"), [(1, 2)])
+
+
 def test_a_delivery_weeks_away_changes_scores_without_rewriting_their_days(spark, tmp_path):
     def deliver(delivery_id: int, fix_id: int, row: dict, withdrawn: bool = False) -> list[tuple]:
         before = encounters.table.read()
