@@ -4,6 +4,9 @@ The commonest words of the corpus, up to a fixed number, are segmented once and
 chunk of documents is then packed into a *bundle* that names its words by number, and the words
 that are not common go through the lattice beside their bundle. So no row is ever made for an
 occurrence of a common word, and the corpus is shuffled once, at about a third of its size.
+
+A word is as common as the number of chunks that hold it, for each of those would segment it once.
+Nothing is saved on a word of a single chunk, so it is never broadcast, however small the corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -47,10 +50,11 @@ def encode(
     """
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text")
     counts = texts.select("text").mapInArrow(partial(_count, model=model), "word string, n long")
-    counts = materialise(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_words, n_occurrences = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-    frequent = most_frequent(counts, "n", common_words)
-    common = segment(frequent, model, "word", min(n_words, common_words)).toArrow()
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("chunks"))
+    counts = materialise(counts, "word-counts")
+    n_shared, n_uses = counts.selectExpr("count_if(chunks > 1)", "coalesce(sum(chunks), 0)").first()
+    frequent = most_frequent(counts.where("chunks > 1"), "chunks", common_words)
+    common = segment(frequent, model, "word", min(n_shared, common_words)).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words, ids = (
         docs.sparkSession.sparkContext.broadcast(common[name].combine_chunks())
@@ -62,7 +66,7 @@ def encode(
         partial(_pack, model=model, common=words),
         "chunk long, slot int, word string, bundle binary",
     )
-    n_uncommon = n_occurrences - pc.sum(common["n"], min_count=0).as_py()
+    n_uncommon = n_uses - pc.sum(common["chunks"], min_count=0).as_py()
     decoder = model.decoder() if decoded else None
     return (
         segment(packed, model, "chunk", n_uncommon)

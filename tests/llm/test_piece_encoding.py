@@ -11,6 +11,7 @@ from keelgap.llm.pieces import PieceModel
 from keelgap.storage.workspace import materialise, small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import answer, documents, prose, runs_python
+from tests.measuring import shuffles
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,16 @@ def test_a_unigram_model_cuts_a_long_run_only_between_its_pieces(spark):
     assert_rows(piece_encoding.encode(documents(spark, [(1, text)]), model), [(1, len(ids), ids)])
 
 
+def test_shuffled_words_grow_in_step_with_a_corpus_that_outgrows_the_common_words(spark, model):
+    def shuffled_rows(n_documents: int) -> int:
+        chance = random.Random(4)
+        rows = [(nth, prose(chance, 20)) for nth in range(n_documents)]
+        [by_chunk] = shuffles(piece_encoding.encode(documents(spark, rows), model, 1500))
+        return by_chunk.rows
+
+    assert shuffled_rows(150) < 6 * shuffled_rows(30)
+
+
 def test_decoding_odd_ids(spark, model):
     lone_byte = model.first_byte_id + 0xC3
     odd = [None, [1, 2], [lone_byte], [-1, 10**6, None]]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Shuffle(NamedTuple):
-    """A shuffle's first key, the partitions that it fills and the rows that it moves."""
+    """A shuffle's first key, if any, the partitions that it fills and the rows that it moves."""
 
-    key: str
+    key: str | None
     partitions: int
     rows: int
 
@@ -27,9 +27,9 @@ def _shuffles_below(node) -> Iterator[Shuffle]:
         node = node.plan()
     if node.nodeName() == "Exchange":
         layout = node.outputPartitioning()
-        key = re.search(r"\((\w+)", layout.toString())[1]
+        key = re.search(r"\((\w+)", layout.toString())
         moved = node.metrics().apply("shuffleRecordsWritten").value()
-        yield Shuffle(key, layout.numPartitions(), moved)
+        yield Shuffle(key and key[1], layout.numPartitions(), moved)
     for nth in range(node.children().size()):
         yield from _shuffles_below(node.children().apply(nth))
 
